@@ -66,25 +66,24 @@ def running_balance(logs: DataFrame, bucket: str = "1 day") -> DataFrame:
     )
     rows = rows.withColumn("__bucket", F.window("log_time", bucket).getField("start"))
     totals = rows.groupBy("product_id", "__bucket").agg(
-        F.coalesce(F.sum("quantity_change"), F.lit(0)).cast("bigint").alias("__bucket_total")
+        F.sum("quantity_change").cast("bigint").alias("__bucket_total")
     )
     before = totals.select(
         "product_id",
         "__bucket",
-        F.coalesce(
-            F.sum("__bucket_total").over(
-                Window.partitionBy("product_id").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
+        F.sum("__bucket_total").over(
+            Window.partitionBy("product_id").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
         ).alias("__before"),
     )
     tiebreak = [F.col(c).asc_nulls_last() for c in rows.columns if c not in ("product_id", "__bucket", "log_time", "log_id")]
     order = [F.col("log_time").asc(), F.col("log_id").asc_nulls_last(), *tiebreak]
     inside = Window.partitionBy("product_id", "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    with_inside = rows.withColumn(
-        "__inside", F.coalesce(F.sum("quantity_change").over(inside), F.lit(0)).cast("bigint")
+    with_inside = rows.withColumn("__inside", F.sum("quantity_change").over(inside).cast("bigint"))
+    # Like SQL SUM, the balance is NULL until the product has a non-NULL change.
+    balance = F.when(
+        F.col("__before").isNotNull() | F.col("__inside").isNotNull(),
+        F.coalesce(F.col("__before"), F.lit(0)) + F.coalesce(F.col("__inside"), F.lit(0)),
     )
     return with_inside.join(before, ["product_id", "__bucket"]).select(
-        "log_id", "product_id", "log_time", "quantity_change",
-        (F.col("__before") + F.col("__inside")).cast("bigint").alias("balance"),
+        "log_id", "product_id", "log_time", "quantity_change", balance.cast("bigint").alias("balance"),
     )
