@@ -20,7 +20,7 @@ def parse_date(value, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to date, strictly: four-digit year, two-digit month and day,
     a real calendar date and nothing else.  Anything else gives NULL."""
     text = as_col(value)
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, F.lit(fmt)))
+    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, fmt))
 
 
 def parse_timestamp(value) -> Column:

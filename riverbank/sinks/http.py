@@ -3,22 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 
 
-def _chunks(rows: Iterable, size: int) -> Iterator[list]:
-    chunk = []
-    for row in rows:
-        chunk.append(row)
-        if len(chunk) >= size:
-            yield chunk
-            chunk = []
-    if chunk:
-        yield chunk
-
-
 def encode_rows(rows: list, columns: list[str]) -> str:
     """JSON Lines body: one object per row, NULL as JSON null.
 
@@ -38,11 +26,22 @@ def post_json_rows(df: DataFrame, transport, table: str, chunk_rows: int = 1000)
     """
     columns = df.columns
 
+    def encode(rows: list, names: list[str]) -> str:
+        # Same as encode_rows, kept inside the closure so executors need
+        # nothing but the standard library.
+        return "\n".join(json.dumps(dict(zip(names, r)), default=str, ensure_ascii=False) for r in rows)
+
     def send(partition):
         session = transport.open() if hasattr(transport, "open") else transport
         try:
-            for chunk in _chunks(partition, chunk_rows):
-                session.insert(table, encode_rows(chunk, columns))
+            chunk = []
+            for row in partition:
+                chunk.append(tuple(row))
+                if len(chunk) >= chunk_rows:
+                    session.insert(table, encode(chunk, columns))
+                    chunk = []
+            if chunk:
+                session.insert(table, encode(chunk, columns))
         finally:
             if hasattr(session, "close") and session is not transport:
                 session.close()
