@@ -34,6 +34,9 @@ FORECAST_SCHEMA = StructType([
 LANDING_SCHEMA = "request_id bigint, params string, fetched_at timestamp, body string"
 OBSERVATION_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm"
 REPEAT_WINDOW_SECONDS = 60
+# Landed JSON keeps timestamps to the microsecond (Spark's default drops
+# them to milliseconds).
+TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def successful(responses: DataFrame, endpoint: str) -> DataFrame:
@@ -49,7 +52,7 @@ def land_snapshot(rows: DataFrame, path: str) -> bool:
     snapshot stays.  Returns whether it was replaced."""
     if rows.isEmpty():
         return False
-    rows.write.mode("overwrite").json(path)
+    rows.write.mode("overwrite").option("timestampFormat", TIMESTAMP_TEXT).json(path)
     return True
 
 
@@ -93,7 +96,8 @@ def load_weather(spark: SparkSession, responses: DataFrame, landing_path: str, t
     """
     fetched = successful(responses, "forecast").select("request_id", "params", "fetched_at", "body")
     land_snapshot(fetched, landing_path)
-    landed = read_json_documents(spark, landing_path, LANDING_SCHEMA, multiline=False)
+    landed = read_json_documents(spark, landing_path, LANDING_SCHEMA, multiline=False,
+                                 options={"timestampFormat": TIMESTAMP_TEXT})
     rows = flatten_forecasts(landed)
     return append_or_create(weather_location(rows) if locations_only else rows, table)
 
@@ -218,7 +222,7 @@ def weather_latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     path = run_dir(spark, "weather_snapshot")
     land_snapshot(latest_snapshots(responses(spark, source_dir)), path)
     return read_json_documents(spark, path, "params string, fetched_at timestamp, request_id bigint, body string",
-                               multiline=False)
+                               multiline=False, options={"timestampFormat": TIMESTAMP_TEXT})
 
 
 def weather_hourly_by_location(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,14 +42,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, sep: str
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: StructType | str,
-                        multiline: bool = True) -> DataFrame:
+                        multiline: bool = True, options: dict[str, str] | None = None) -> DataFrame:
     """Read JSON under a (possibly partial) nested schema.
 
     Undeclared fields are ignored.  ``multiline=True`` suits one
     pretty-printed document per file (only the first document of a file is
     read); use ``multiline=False`` for JSON Lines, one record per line.
     """
-    return spark.read.schema(schema).option("multiLine", multiline).json(path)
+    return spark.read.schema(schema).option("multiLine", multiline).options(**(options or {})).json(path)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -38,12 +38,12 @@ def normalize(value):
         return value.normalize()
     if isinstance(value, (bytes, bytearray)):
         return bytes(value)
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, dict):
-        return tuple(sorted((k, normalize(v)) for k, v in value.items()))
+        return tuple(sorted(((k, normalize(v)) for k, v in value.items()), key=lambda kv: str(kv[0])))
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
     return value
 
 
