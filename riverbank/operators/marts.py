@@ -53,18 +53,39 @@ def category_daily_sales(details: DataFrame, status: str = COMPLETED) -> DataFra
     )
 
 
-def product_sales_summary(details: DataFrame, status: str = COMPLETED) -> DataFrame:
+def product_sales_summary(details: DataFrame, status: str = COMPLETED, names: DataFrame | None = None) -> DataFrame:
     """Per product: completed orders, units sold and revenue.
 
-    Name and category are taken with ``max`` so that a product id repeated
-    in its table still gives one deterministic row.
+    With ``names`` (``product_id, product_name, category_name``, one row per
+    product) the lines are aggregated on the numeric columns only and the
+    names attached to the much smaller result, so the shuffle never carries
+    text.  Without it, names are taken from the lines with ``max``, so a
+    product id repeated in its table still gives one deterministic row.
     """
-    return with_status(details, status).groupBy("product_id").agg(
-        F.max("product_name").alias("product_name"),
-        F.max("category_name").alias("category_name"),
+    lines = with_status(details, status)
+    measures = [
         F.count_distinct("order_id").alias("orders"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("item_total").cast(REVENUE_TYPE).alias("revenue"),
+    ]
+    if names is None:
+        return lines.groupBy("product_id").agg(
+            F.max("product_name").alias("product_name"), F.max("category_name").alias("category_name"), *measures
+        )
+    totals = lines.groupBy("product_id").agg(*measures)
+    return totals.join(names, "product_id").select(
+        "product_id", "product_name", "category_name", "orders", "units", "revenue"
+    )
+
+
+def product_names(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """One row per product id with its name and category name (the largest,
+    should an id repeat), from the same inner joins as order details."""
+    joined = products.select("product_id", "product_name", "category_id").join(
+        categories.select("category_id", "category_name"), "category_id"
+    )
+    return joined.groupBy("product_id").agg(
+        F.max("product_name").alias("product_name"), F.max("category_name").alias("category_name")
     )
 
 

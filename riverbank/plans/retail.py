@@ -153,14 +153,20 @@ def category_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.category_daily_sales(_details(spark, source_dir))
 
 
+def _product_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    details = _details(spark, source_dir)
+    names = marts.product_names(spark.table("stg_products"), spark.table("stg_categories"))
+    return marts.product_sales_summary(details, names=names)
+
+
 def product_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed orders, units and revenue per product."""
-    return marts.product_sales_summary(_details(spark, source_dir))
+    return _product_summary(spark, source_dir)
 
 
 def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five best-selling products by revenue in each category."""
-    return marts.top_products_per_category(marts.product_sales_summary(_details(spark, source_dir)), 5)
+    return marts.top_products_per_category(_product_summary(spark, source_dir), 5)
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
