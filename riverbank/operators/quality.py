@@ -153,19 +153,45 @@ def failure_count(df: DataFrame, check: Check) -> DataFrame:
 def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
     """One row per check: ``check, column, failures, status``.
 
-    The per-check counts are one-row aggregates combined with a union, so
-    the report is a single distributed job.
+    Checks that can share a pass over ``df`` do: every not-null check is one
+    column of a single aggregate, and the unique and duplicate-count checks
+    of a column come from one grouping by that column.  Relationship checks
+    are one anti-join each.  The one-row results are combined with a union,
+    so the report is a single job with at most 2 + (relationship checks)
+    scans of the table.
     """
+    frames: list[tuple[DataFrame, list[int]]] = []
+
+    nn = [i for i, c in enumerate(checks) if c.kind == "not_null"]
+    if nn:
+        frames.append((df.agg(*[F.count_if(F.col(checks[i].column).isNull()).alias(f"c{i}") for i in nn]), nn))
+    keyed_columns = sorted({c.column for c in checks if c.kind in ("unique", "no_duplicates")})
+    for column in keyed_columns:
+        idx = [i for i, c in enumerate(checks) if c.column == column and c.kind in ("unique", "no_duplicates")]
+        per_key = df.groupBy(column).agg(F.count(F.lit(1)).alias("__rows"), F.count(column).alias("__values"))
+        aggs = []
+        for i in idx:
+            if checks[i].kind == "unique":
+                aggs.append(F.count_if(F.col(column).isNotNull() & (F.col("__rows") > 1)).alias(f"c{i}"))
+            else:
+                aggs.append(F.count_if(F.col("__values") > 1).alias(f"c{i}"))
+        frames.append((per_key.agg(*aggs), idx))
+    for i, check in enumerate(checks):
+        if check.kind == "relationships":
+            frames.append((failure_count(df, check).select(F.col("failures").alias(f"c{i}")), [i]))
+        elif check.kind not in ("not_null", "unique", "no_duplicates"):
+            raise ValueError(f"unknown check kind {check.kind!r}")
+
     rows = []
-    for check in checks:
-        count = failure_count(df, check).select(
-            F.lit(check.label).alias("check"),
-            F.lit(check.column).alias("column"),
-            F.coalesce(F.col("failures").cast("bigint"), F.lit(0).cast("bigint")).alias("failures"),
-        )
-        rows.append(
-            count.withColumn(
-                "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit(check.severity))
-            )
-        )
-    return reduce(DataFrame.unionByName, rows)
+    for frame, idx in frames:
+        for i in idx:
+            check = checks[i]
+            count = F.coalesce(F.col(f"c{i}").cast("bigint"), F.lit(0).cast("bigint"))
+            rows.append((i, frame.select(
+                F.lit(check.label).alias("check"),
+                F.lit(check.column).alias("column"),
+                count.alias("failures"),
+                F.when(count == 0, F.lit("pass")).otherwise(F.lit(check.severity)).alias("status"),
+            )))
+    rows.sort(key=lambda item: item[0])
+    return reduce(DataFrame.unionByName, [frame for _, frame in rows])
