@@ -182,16 +182,20 @@ def run_checks(df: DataFrame, checks: list[Check]) -> DataFrame:
         elif check.kind not in ("not_null", "unique", "no_duplicates"):
             raise ValueError(f"unknown check kind {check.kind!r}")
 
+    # Each shared aggregate yields all of its checks' rows at once (one
+    # branch per aggregate), then the rows are put back in declared order.
     rows = []
     for frame, idx in frames:
+        entries = []
         for i in idx:
             check = checks[i]
             count = F.coalesce(F.col(f"c{i}").cast("bigint"), F.lit(0).cast("bigint"))
-            rows.append((i, frame.select(
+            entries.append(F.struct(
+                F.lit(i).alias("position"),
                 F.lit(check.label).alias("check"),
                 F.lit(check.column).alias("column"),
                 count.alias("failures"),
                 F.when(count == 0, F.lit("pass")).otherwise(F.lit(check.severity)).alias("status"),
-            )))
-    rows.sort(key=lambda item: item[0])
-    return reduce(DataFrame.unionByName, [frame for _, frame in rows])
+            ))
+        rows.append(frame.select(F.explode(F.array(*entries)).alias("r")).select("r.*"))
+    return reduce(DataFrame.unionByName, rows).orderBy("position").drop("position")
