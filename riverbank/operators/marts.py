@@ -42,6 +42,45 @@ def daily_sales(details: DataFrame, status: str = COMPLETED, distinct_orders: bo
     )
 
 
+def daily_sales_from_tables(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame,
+                            item_key: str = "order_id", status: str = COMPLETED,
+                            distinct_orders: bool = True) -> DataFrame:
+    """The daily sales mart straight from the staged tables, equal to
+    ``daily_sales(order_details(...))`` but with the order lines reduced to
+    one row per order key before they meet the orders.
+
+    Each line is weighted by how many (product, category) rows its product
+    matches (the inner joins would repeat it that often; 0 drops it), then
+    lines are summed per order key with a partial aggregate in every task.
+    The result is already partitioned by the order key, so joining the
+    orders shuffles only the orders side, and the join input is one row per
+    order instead of one per line.
+    """
+    matches = products.select("product_id", "category_id").join(
+        categories.select("category_id"), "category_id"
+    ).groupBy("product_id").agg(F.count(F.lit(1)).alias("__w"))
+    weighted = items.select(F.col(item_key).alias("__key"), "product_id", "quantity", "unit_price").join(
+        matches, "product_id"
+    )
+    per_order = weighted.groupBy("__key").agg(
+        F.sum(F.col("quantity") * F.col("__w")).alias("__items"),
+        F.sum(F.col("quantity") * F.col("unit_price") * F.col("__w")).alias("__revenue"),
+        F.sum("__w").alias("__lines"),
+    )
+    heads = with_status(orders, status).select("order_id", "order_date")
+    joined = heads.join(per_order, heads["order_id"] == per_order["__key"])
+    order_count = F.count_distinct("order_id") if distinct_orders else F.sum("__lines")
+    agg = joined.groupBy(utc_date("order_date").alias("sales_date")).agg(
+        order_count.cast("bigint").alias("order_count"),
+        F.sum("__items").cast("bigint").alias("total_items_sold"),
+        F.sum("__revenue").cast(REVENUE_TYPE).alias("total_revenue"),
+    )
+    return agg.select(
+        "sales_date", "order_count", "total_items_sold", "total_revenue",
+        round_half_up_ratio("total_revenue", "order_count").alias("avg_order_value"),
+    )
+
+
 def category_daily_sales(details: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Daily sales split by category name (names compared as stored)."""
     return with_status(details, status).groupBy(

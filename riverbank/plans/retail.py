@@ -137,14 +137,21 @@ def order_details_as_written_table(spark: SparkSession, source_dir: str, namespa
 def daily_sales_table(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
     """Daily sales mart over order details, written as a rebuilt table."""
     namespace = namespace or fresh_namespace(spark, "retail")
-    mart = marts.daily_sales(_details(spark, source_dir))
+    staged = publish_all_staging(spark, source_dir)
+    mart = marts.daily_sales_from_tables(
+        staged["stg_orders"], staged["stg_order_items"], staged["stg_products"], staged["stg_categories"]
+    )
     return publish_table(mart, f"{namespace}.daily_sales")
 
 
 def daily_sales_as_written_table(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
     """Daily sales as the original model computes it: literal join, row counts."""
     namespace = namespace or fresh_namespace(spark, "retail")
-    mart = marts.daily_sales(_details(spark, source_dir, item_key="order_item_id"), distinct_orders=False)
+    staged = publish_all_staging(spark, source_dir)
+    mart = marts.daily_sales_from_tables(
+        staged["stg_orders"], staged["stg_order_items"], staged["stg_products"], staged["stg_categories"],
+        item_key="order_item_id", distinct_orders=False,
+    )
     return publish_table(mart, f"{namespace}.daily_sales_as_written")
 
 
