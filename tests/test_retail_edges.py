@@ -141,3 +141,21 @@ def test_freshness_thresholds(spark, hours, status):
         assert row.max_loaded_at is None and row.age_seconds is None
     else:
         assert row.age_seconds == hours * 3600
+
+
+def test_warehouse_rerun_changes_nothing(spark, sf0001):
+    from riverbank.plans import retail
+
+    namespace = fresh_namespace(spark, "t")
+    first = retail.retail_warehouse_build(spark, sf0001, namespace=namespace)
+    tables = ["stg_customers", "stg_categories_merge", "daily_sales", "orders_quality_report"]
+    before = {t: sorted(map(tuple, spark.table(f"{namespace}.{t}").collect()), key=str) for t in tables}
+    details_before = spark.table(f"{namespace}.order_details").drop("_loaded_at").collect()
+    retail.retail_warehouse_build(spark, sf0001, namespace=namespace)
+    after = {t: sorted(map(tuple, spark.table(f"{namespace}.{t}").collect()), key=str) for t in tables}
+    assert before == after
+    details_after = spark.table(f"{namespace}.order_details").drop("_loaded_at").collect()
+    assert sorted(map(tuple, details_before), key=str) == sorted(map(tuple, details_after), key=str)
+    assert len(first.columns) == 5
+    loaded = spark.table(f"{namespace}.order_details").select("_loaded_at").distinct().count()
+    assert loaded == 1

@@ -134,3 +134,21 @@ def test_fan_out_counts_each_route(spark, odd_dir, scratch):
     metrics.flush()
     got = {r.sink: r.rows for r in read_metrics(spark, f"{scratch}/metrics").collect()}
     assert got == {"raw": batch.count(), "validated": sensors.validated_readings(batch).count()}
+
+
+def test_stateful_reports_on_a_stream_equal_the_batch(spark, odd_dir, scratch):
+    messages = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
+    land(messages, f"{scratch}/topic")
+    source = TopicSource(path=f"{scratch}/topic", max_per_trigger=CAP)
+    from riverbank.streaming.topic import read_topic
+
+    for name, build in (("minute_stats", lambda df: sensors.minute_stats(sensors.validated_readings(df))),
+                        ("latest", lambda df: sensors.latest_reading(
+                            sensors.validated_readings(df, ["partition", "offset", "timestamp"])))):
+        query = (build(read_topic(spark, source)).writeStream.outputMode("complete").format("memory")
+                 .queryName(f"state_{name}").option("checkpointLocation", f"{scratch}/cp_{name}")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+        streamed = spark.table(f"state_{name}")
+        expected = build(messages)
+        assert streamed.exceptAll(expected).isEmpty() and expected.exceptAll(streamed).isEmpty()
