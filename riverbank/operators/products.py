@@ -87,3 +87,36 @@ def running_balance(logs: DataFrame, bucket: str = "1 day") -> DataFrame:
     return with_inside.join(before, ["product_id", "__bucket"]).select(
         "log_id", "product_id", "log_time", "quantity_change", balance.cast("bigint").alias("balance"),
     )
+
+
+def first_negative_balance(balances: DataFrame) -> DataFrame:
+    """Per product, the first movement after which its running balance is
+    below zero: ``product_id, log_id, log_time, balance``.
+
+    ``min(struct(log_time, log_id, ...))`` over the negative rows is a
+    partial aggregate per task, so a busy product is reduced before the
+    shuffle.
+    """
+    negative = balances.filter(F.col("balance") < 0)
+    first = negative.groupBy("product_id").agg(
+        F.min(F.struct(F.col("log_time"), F.col("log_id"), F.col("balance"))).alias("__f")
+    )
+    return first.select(
+        "product_id", F.col("__f.log_id").alias("log_id"), F.col("__f.log_time").alias("log_time"),
+        F.col("__f.balance").alias("balance"),
+    )
+
+
+def rating_distribution(reviews: DataFrame) -> DataFrame:
+    """Per product: reviews with each rating 1 to 5, out-of-range ratings
+    and missing ratings (one pass, a partial aggregate per task)."""
+    rating = F.col("rating")
+    return (
+        reviews.filter(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            *[F.count_if(rating == k).alias(f"rating_{k}") for k in range(1, 6)],
+            F.count_if(rating.isNotNull() & ~rating.between(1, 5)).alias("out_of_range"),
+            F.count_if(rating.isNull()).alias("missing"),
+        )
+    )

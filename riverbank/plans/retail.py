@@ -345,6 +345,18 @@ def inventory_running_balance(spark: SparkSession, source_dir: str) -> DataFrame
     return products.running_balance(stg_inventory_logs(spark, source_dir))
 
 
+def inventory_negative_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose stock balance goes below zero, with the first movement
+    that took it there."""
+    return products.first_negative_balance(products.running_balance(stg_inventory_logs(spark, source_dir)))
+
+
+def reviews_rating_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per product: how many reviews gave each rating, and how many ratings
+    are out of range or missing."""
+    return products.rating_distribution(stg_reviews(spark, source_dir))
+
+
 def daily_distinct_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders and approximate distinct customers per day."""
     use_utc(spark)

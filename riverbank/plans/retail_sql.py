@@ -310,3 +310,22 @@ SELECT log_id, product_id, "timestamp" AS log_time, quantity_change,
 FROM raw_inventory_logs
 WHERE product_id IS NOT NULL AND "timestamp" IS NOT NULL
 """
+
+INVENTORY_NEGATIVE_STOCK_SQL = f"""
+WITH b AS ({INVENTORY_RUNNING_BALANCE_SQL})
+SELECT product_id, log_id, log_time, balance FROM b WHERE balance < 0
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY log_time, log_id, balance) = 1
+"""
+
+REVIEWS_RATING_DISTRIBUTION_SQL = """
+SELECT product_id,
+       CAST(count(*) FILTER (WHERE rating = 1) AS BIGINT) AS rating_1,
+       CAST(count(*) FILTER (WHERE rating = 2) AS BIGINT) AS rating_2,
+       CAST(count(*) FILTER (WHERE rating = 3) AS BIGINT) AS rating_3,
+       CAST(count(*) FILTER (WHERE rating = 4) AS BIGINT) AS rating_4,
+       CAST(count(*) FILTER (WHERE rating = 5) AS BIGINT) AS rating_5,
+       CAST(count(*) FILTER (WHERE rating IS NOT NULL AND NOT rating BETWEEN 1 AND 5) AS BIGINT) AS out_of_range,
+       CAST(count(*) FILTER (WHERE rating IS NULL) AS BIGINT) AS missing
+FROM raw_reviews WHERE product_id IS NOT NULL
+GROUP BY product_id
+"""

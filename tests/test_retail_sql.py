@@ -45,6 +45,9 @@ CASES = [
     ("product_stock_ledger", retail.product_stock_ledger, retail_sql.PRODUCT_STOCK_LEDGER_SQL, ()),
     ("inventory_running_balance", retail.inventory_running_balance, retail_sql.INVENTORY_RUNNING_BALANCE_SQL, ()),
     ("retail_warehouse_build", retail.retail_warehouse_build, retail_sql.DAILY_SALES_SQL, ()),
+    ("inventory_negative_stock", retail.inventory_negative_stock, retail_sql.INVENTORY_NEGATIVE_STOCK_SQL, ()),
+    ("reviews_rating_distribution", retail.reviews_rating_distribution,
+     retail_sql.REVIEWS_RATING_DISTRIBUTION_SQL, ()),
 ]
 
 
