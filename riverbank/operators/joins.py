@@ -20,7 +20,7 @@ def order_details(orders: DataFrame, items: DataFrame, products: DataFrame,
 
     ``item_key`` is the item column matched against ``orders.order_id``:
     ``order_id`` (the items' foreign key, the default) or ``order_item_id``
-    (the literal join of the original model).  Every matching combination
+    (a literal match on the item's own id).  Every matching combination
     gives a row, exactly like SQL inner joins; NULL keys never match.
 
     Plan shape: products are joined to categories first (both small), the

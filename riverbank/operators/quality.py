@@ -50,7 +50,7 @@ def unique(df: DataFrame, column: str, count_name: str = "records") -> DataFrame
 
 
 def duplicate_counts(df: DataFrame, column: str) -> DataFrame:
-    """The hand-written uniqueness test: ``count(column)`` per group above 1.
+    """Per-key uniqueness test: ``count(column)`` per group above 1.
 
     NULL forms its own group; its count of non-NULL values is 0, so it never
     fails.  The key itself is not returned.
@@ -116,7 +116,7 @@ class Check:
     """One declared test of a table.
 
     ``kind`` is ``not_null``, ``unique``, ``relationships`` or
-    ``no_duplicates`` (the hand-written count test).  ``severity`` is
+    ``no_duplicates`` (the per-key count test).  ``severity`` is
     ``error`` or ``warn``.  ``parent`` and ``parent_column`` are used by
     ``relationships``.
     """

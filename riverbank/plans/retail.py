@@ -128,7 +128,7 @@ def order_details_table(spark: SparkSession, source_dir: str, namespace: str | N
 
 
 def order_details_as_written_table(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
-    """Order details as the original model joins them (order id against item id)."""
+    """Order details on the literal key match: order id against order item id."""
     namespace = namespace or fresh_namespace(spark, "retail")
     details = _details(spark, source_dir, item_key="order_item_id")
     return publish_table(details, f"{namespace}.order_details_as_written")
@@ -145,7 +145,7 @@ def daily_sales_table(spark: SparkSession, source_dir: str, namespace: str | Non
 
 
 def daily_sales_as_written_table(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
-    """Daily sales as the original model computes it: literal join, row counts."""
+    """Daily sales on the literal key match, counting joined rows as orders."""
     namespace = namespace or fresh_namespace(spark, "retail")
     staged = publish_all_staging(spark, source_dir)
     mart = marts.daily_sales_from_tables(
@@ -203,7 +203,7 @@ def orders_unique_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_duplicate_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The hand-written uniqueness test of orders: counts without the ids."""
+    """The per-key uniqueness test of orders: counts without the ids."""
     return quality.duplicate_counts(stg_orders(spark, source_dir), "order_id")
 
 
