@@ -17,6 +17,7 @@ from riverbank.functions.scalars import hour_start, is_json_object, utc_date
 from riverbank.session import fresh_namespace, run_dir, use_utc
 from riverbank.sinks.tables import append_table, publish_table
 from riverbank.sources.files import read_json_documents, read_source
+from riverbank.sources.http import fetch_json
 
 RESPONSES_TABLE = "api_responses"
 # The declared part of a forecast document; other fields are ignored.
@@ -102,6 +103,21 @@ def load_weather(spark: SparkSession, responses: DataFrame, landing_path: str, t
     return append_or_create(weather_location(rows) if locations_only else rows, table)
 
 
+def fetch_and_load_weather(spark: SparkSession, requests: DataFrame, transport, responses_path: str,
+                           landing_path: str, table: str, locations_only: bool = False) -> DataFrame:
+    """The whole weather flow: fetch every request once, land the responses,
+    then load the serving table from the landed copy.
+
+    ``requests`` holds ``request_id, endpoint, url, params``; the fetch runs
+    on the executors (one transport session per partition) and its result
+    is written to ``responses_path`` before anything reads it, so no later
+    action fetches again.
+    """
+    fetched = fetch_json(requests, transport).withColumn("fetched_at", F.current_timestamp())
+    fetched.write.mode("append").option("timestampFormat", TIMESTAMP_TEXT).parquet(responses_path)
+    return load_weather(spark, spark.read.parquet(responses_path), landing_path, table, locations_only)
+
+
 def latest_snapshots(responses: DataFrame) -> DataFrame:
     """Per location (``params``): its latest successful forecast payload.
 

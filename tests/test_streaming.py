@@ -152,3 +152,51 @@ def test_stateful_reports_on_a_stream_equal_the_batch(spark, odd_dir, scratch):
         streamed = spark.table(f"state_{name}")
         expected = build(messages)
         assert streamed.exceptAll(expected).isEmpty() and expected.exceptAll(streamed).isEmpty()
+
+
+class RecordedWeather:
+    """Made-up forecast endpoint for the test: answers from a fixed table of
+    bodies keyed by the request's params."""
+
+    def __init__(self, bodies: dict):
+        self.bodies = bodies
+
+    def get(self, request: dict):
+        body = self.bodies.get(request["params"])
+        return (200, body, None) if body is not None else (404, None, "HTTP 404")
+
+
+def test_weather_flow_fetches_once_and_loads(spark, scratch):
+    from riverbank.plans import weather
+    from riverbank.session import fresh_namespace
+
+    doc = {"latitude": 1.5, "longitude": 2.5, "timezone": "UTC", "elevation": 10,
+           "current_weather_units": {"time": "iso8601"},
+           "current_weather": {"time": "2025-03-01T10:00", "temperature": 3.5, "windspeed": 7.0, "weathercode": 1}}
+    transport = RecordedWeather({"latitude=1.5&longitude=2.5&current_weather=true": json.dumps(doc, indent=2)})
+    requests = spark.createDataFrame(
+        [(1, "forecast", "https://api.example/v1/forecast", "latitude=1.5&longitude=2.5&current_weather=true"),
+         (2, "forecast", "https://api.example/v1/forecast", "latitude=9&longitude=9&current_weather=true")],
+        "request_id bigint, endpoint string, url string, params string",
+    )
+    table = f"{fresh_namespace(spark, 't')}.weather"
+    rows = weather.fetch_and_load_weather(spark, requests, transport, f"{scratch}/responses", f"{scratch}/landing",
+                                          table).collect()
+    assert [(r.request_id, r.latitude, r.format_time, r.time, r.temperature) for r in rows] == [
+        (1, 1.5, "iso8601", "2025-03-01T10:00", 3.5)]
+    statuses = sorted((r.request_id, r.status) for r in spark.read.parquet(f"{scratch}/responses").collect())
+    assert statuses == [(1, 200), (2, 404)]
+
+
+def test_published_stream_decodes_back(spark, odd_dir, scratch):
+    from riverbank.sinks.topics import stream_messages
+    from riverbank.streaming.topic import read_topic
+
+    messages = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
+    land(messages, f"{scratch}/topic")
+    encoded = sensors.encode(sensors.validated_readings(read_topic(spark, TopicSource(path=f"{scratch}/topic"))))
+    stream_messages(encoded, f"{scratch}/cp", destination=f"{scratch}/published")
+    back = sensors.validated_readings(
+        spark.read.parquet(f"{scratch}/published").select(F.col("value").cast("binary").alias("value")))
+    expected = sensors.validated_readings(messages)
+    assert back.exceptAll(expected).isEmpty() and expected.exceptAll(back).isEmpty()
