@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from riverbank.sinks.tables import publish_table, replace_table_from, append_table
 
@@ -114,12 +115,17 @@ def incremental_merge(spark: SparkSession, source: DataFrame, table: str, key: s
         return publish_table(source, table)
     target = spark.table(table)
     mark = high_water_mark(target, cursor, floor)
-    changes = rows_after(source, cursor, mark).dropDuplicates()
-    check_unique_keys(changes, key)
-    if changes.isEmpty():
-        return target
-    merged = merge_rows(target, changes, key, update_columns)
-    return replace_table_from(spark, merged, table)
+    # The change set is used three times (conflict check, emptiness, merge);
+    # keep it rather than recompute it from the source each time.
+    changes = rows_after(source, cursor, mark).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        check_unique_keys(changes, key)
+        if changes.isEmpty():
+            return target
+        merged = merge_rows(target, changes, key, update_columns)
+        return replace_table_from(spark, merged, table)
+    finally:
+        changes.unpersist()
 
 
 def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from riverbank.operators import customers as customer_ops
 from riverbank.operators import incremental, marts, orders as order_ops, products, quality
@@ -321,11 +322,16 @@ def upsert_latest(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
     latest per order, replace or extend the table."""
     target = spark.table(table)
     mark = incremental.high_water_mark(target, "updated_at", MERGE_FLOOR)
-    changes = incremental.latest_versions(incremental.rows_after(raw, "updated_at", mark), "order_id", "updated_at")
-    if changes.isEmpty():
-        return target
-    merged = incremental.merge_rows(target, changes, "order_id")
-    return replace_table_from(spark, merged, table)
+    changes = incremental.latest_versions(
+        incremental.rows_after(raw, "updated_at", mark), "order_id", "updated_at"
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if changes.isEmpty():
+            return target
+        merged = incremental.merge_rows(target, changes, "order_id")
+        return replace_table_from(spark, merged, table)
+    finally:
+        changes.unpersist()
 
 
 # ---------------------------------------------------------------- other reports

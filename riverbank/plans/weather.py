@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from riverbank.functions.scalars import hour_start, is_json_object, utc_date
+from riverbank.operators.filters import json_array_rows
 from riverbank.session import fresh_namespace, run_dir, use_utc
 from riverbank.sinks.tables import append_table, publish_table
 from riverbank.sources.files import read_json_documents, read_source
@@ -205,11 +206,7 @@ def ticker_rows(responses: DataFrame) -> DataFrame:
     Elements become text-to-text maps: numbers as written, nested values as
     their JSON text.  Bodies that are not arrays give no rows.
     """
-    ok = successful(responses, "ticker").filter(F.json_array_length("body").isNotNull())
-    elements = F.from_json(F.col("body"), "array<map<string,string>>")
-    return ok.select("request_id", F.posexplode(elements).alias("pos", "element")).select(
-        "request_id", F.col("pos").cast("int").alias("pos"), "element"
-    )
+    return json_array_rows(successful(responses, "ticker"), "body", keep=["request_id"])
 
 
 # ---------------------------------------------------------------- jobs
