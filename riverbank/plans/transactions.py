@@ -135,12 +135,19 @@ def create_monthly_table(spark: SparkSession, name: str, replace: bool = False)
     )
 
 
-def append_by_month(typed: DataFrame, table: str) -> None:
+def append_by_month(typed: DataFrame, table: str, files_per_month: int | None = None) -> None:
     """Append typed rows, each into the partition of its month.
 
-    Rows without a date go to the NULL partition.
+    Rows without a date go to the NULL partition.  By default every task
+    writes the months it holds (no shuffle).  ``files_per_month`` instead
+    shuffles rows by month and a hash of the row into that many groups, so
+    each month gets at most that many files and a busy month is still
+    written by several tasks.
     """
     with_month = typed.select(*[c for c, _ in TABLE_COLUMNS], month_start("dt").alias(MONTH_COLUMN))
+    if files_per_month:
+        spread = F.pmod(F.xxhash64(*[c for c, _ in TABLE_COLUMNS]), F.lit(files_per_month))
+        with_month = with_month.repartition(F.col(MONTH_COLUMN), spread)
     with_month.write.mode("append").insertInto(table)
 
 
@@ -156,7 +163,8 @@ def read_month(spark: SparkSession, table: str, month: dt.date) -> DataFrame:
     )
 
 
-def load_transactions(spark: SparkSession, csv_path: str, raw_path: str, table: str) -> tuple[DataFrame, dict]:
+def load_transactions(spark: SparkSession, csv_path: str, raw_path: str, table: str,
+                      files_per_month: int | None = None) -> tuple[DataFrame, dict]:
     """The whole load: CSV, raw Parquet landing, typing, checks, append.
 
     Returns the typed rows (read back from the landed Parquet) and the load
@@ -170,5 +178,5 @@ def load_transactions(spark: SparkSession, csv_path: str, raw_path: str, table:
     if report["longest_text"] is not None and report["longest_text"] > TEXT_LIMIT:
         raise LoadRejected(f"a text value has {report['longest_text']} characters, above {TEXT_LIMIT}")
     create_monthly_table(spark, table)
-    append_by_month(typed, table)
+    append_by_month(typed, table, files_per_month)
     return typed, report

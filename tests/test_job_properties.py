@@ -151,3 +151,15 @@ def test_month_read_prunes_partitions(spark):
     plan = out.getvalue()
     assert "PartitionFilters: [isnotnull(dt_month" in plan and "2024-03-01" in plan
     assert [r.dt for r in month.collect()] == [dt.date(2024, 3, 15)]
+
+
+def test_spread_monthly_append_keeps_every_row(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="run-")
+    spark.read.parquet(f"{sf0001}/card_transactions.parquet").write.option("header", True).csv(f"{root}/csv")
+    table = f"{fresh_namespace(spark, 't')}.transactions"
+    typed, report = tx.load_transactions(spark, f"{root}/csv", f"{root}/raw", table, files_per_month=3)
+    stored = spark.table(table).drop(tx.MONTH_COLUMN)
+    assert stored.exceptAll(typed).isEmpty() and typed.exceptAll(stored).isEmpty()
+    assert report["total_rows"] == report["with_date"] + report["without_date"] == stored.count()
+    files = spark.table(table).select(F.input_file_name().alias("f"), tx.MONTH_COLUMN).distinct()
+    assert files.groupBy(tx.MONTH_COLUMN).count().agg(F.max("count")).first()[0] <= 3
