@@ -200,3 +200,17 @@ def test_published_stream_decodes_back(spark, odd_dir, scratch):
         spark.read.parquet(f"{scratch}/published").select(F.col("value").cast("binary").alias("value")))
     expected = sensors.validated_readings(messages)
     assert back.exceptAll(expected).isEmpty() and expected.exceptAll(back).isEmpty()
+
+
+def test_latest_readings_stream_keeps_the_current_state(spark, odd_dir, scratch):
+    messages = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
+    topic = f"{scratch}/topic"
+    land(messages.filter(F.col("partition") < 3), topic)
+    paths = stream_jobs.StreamPaths(f"{scratch}/job")
+    source = TopicSource(path=topic, max_per_trigger=CAP)
+    stream_jobs.run_latest_readings(spark, source, paths)
+    land(messages.filter(F.col("partition") >= 3), topic)
+    stream_jobs.run_latest_readings(spark, source, paths)
+    state = spark.read.parquet(paths.sink("latest").path)
+    expected = sensors.latest_reading(sensors.validated_readings(messages, ["partition", "offset", "timestamp"]))
+    assert state.exceptAll(expected).isEmpty() and expected.exceptAll(state).isEmpty()
