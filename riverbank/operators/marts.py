@@ -42,19 +42,16 @@ def daily_sales(details: DataFrame, status: str = COMPLETED, distinct_orders: bo
     )
 
 
-def daily_sales_from_tables(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame,
-                            item_key: str = "order_id", status: str = COMPLETED,
-                            distinct_orders: bool = True) -> DataFrame:
-    """The daily sales mart straight from the staged tables, equal to
-    ``daily_sales(order_details(...))`` but with the order lines reduced to
-    one row per order key before they meet the orders.
+def order_line_totals(items: DataFrame, products: DataFrame, categories: DataFrame,
+                      item_key: str = "order_id") -> DataFrame:
+    """Order lines reduced to one row per order key: ``__key`` and the
+    items, revenue and number of detail rows the key contributes.
 
     Each line is weighted by how many (product, category) rows its product
-    matches (the inner joins would repeat it that often; 0 drops it), then
-    lines are summed per order key with a partial aggregate in every task.
-    The result is already partitioned by the order key, so joining the
-    orders shuffles only the orders side, and the join input is one row per
-    order instead of one per line.
+    matches, which is how often the inner joins of the order details would
+    repeat it (0 drops it).  The sums run as a partial aggregate in every
+    task, and the result comes out partitioned by the order key, so a join
+    with the orders on that key shuffles only the orders side.
     """
     matches = products.select("product_id", "category_id").join(
         categories.select("category_id"), "category_id"
@@ -62,13 +59,26 @@ def daily_sales_from_tables(orders: DataFrame, items: DataFrame, products: DataF
     weighted = items.select(F.col(item_key).alias("__key"), "product_id", "quantity", "unit_price").join(
         matches, "product_id"
     )
-    per_order = weighted.groupBy("__key").agg(
+    return weighted.groupBy("__key").agg(
         F.sum(F.col("quantity") * F.col("__w")).alias("__items"),
         F.sum(F.col("quantity") * F.col("unit_price") * F.col("__w")).alias("__revenue"),
         F.sum("__w").alias("__lines"),
     )
-    heads = with_status(orders, status).select("order_id", "order_date")
-    joined = heads.join(per_order, heads["order_id"] == per_order["__key"])
+
+
+def _completed_with_totals(orders: DataFrame, totals: DataFrame, status: str, columns: list[str]) -> DataFrame:
+    heads = with_status(orders, status).select("order_id", *columns)
+    return heads.join(totals, heads["order_id"] == totals["__key"])
+
+
+def daily_sales_from_tables(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame,
+                            item_key: str = "order_id", status: str = COMPLETED,
+                            distinct_orders: bool = True) -> DataFrame:
+    """The daily sales mart straight from the staged tables, equal to
+    ``daily_sales(order_details(...))`` but joining the orders with one row
+    per order key (:func:`order_line_totals`) instead of one per line."""
+    joined = _completed_with_totals(orders, order_line_totals(items, products, categories, item_key), status,
+                                    ["order_date"])
     order_count = F.count_distinct("order_id") if distinct_orders else F.sum("__lines")
     agg = joined.groupBy(utc_date("order_date").alias("sales_date")).agg(
         order_count.cast("bigint").alias("order_count"),
@@ -81,6 +91,34 @@ def daily_sales_from_tables(orders: DataFrame, items: DataFrame, products: DataF
     )
 
 
+def customer_order_summary_from_tables(orders: DataFrame, items: DataFrame, products: DataFrame,
+                                       categories: DataFrame, status: str = COMPLETED) -> DataFrame:
+    """:func:`customer_order_summary` over per-order line totals."""
+    joined = _completed_with_totals(orders, order_line_totals(items, products, categories), status,
+                                    ["order_date", "customer_id"])
+    return joined.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("__revenue").cast(REVENUE_TYPE).alias("revenue"),
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
+    )
+
+
+def segment_monthly_revenue_from_tables(orders: DataFrame, items: DataFrame, products: DataFrame,
+                                        categories: DataFrame, customers: DataFrame,
+                                        status: str = COMPLETED) -> DataFrame:
+    """:func:`segment_monthly_revenue` over per-order line totals."""
+    joined = _completed_with_totals(orders, order_line_totals(items, products, categories), status,
+                                    ["order_date", "customer_id"])
+    segments = customers.select("customer_id", F.col("customer_segment").alias("segment"))
+    return joined.join(segments, "customer_id", "left").groupBy(
+        month_start("order_date").alias("month"), "segment"
+    ).agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("__revenue").cast(REVENUE_TYPE).alias("revenue"),
+    )
+
+
 def category_daily_sales(details: DataFrame, status: str = COMPLETED) -> DataFrame:
     """Daily sales split by category name (names compared as stored)."""
     return with_status(details, status).groupBy(

@@ -179,13 +179,19 @@ def top_products_per_category(spark: SparkSession, source_dir: str) -> DataFrame
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Completed orders, revenue, first and last order per customer."""
-    return marts.customer_order_summary(_details(spark, source_dir))
+    st = publish_all_staging(spark, source_dir)
+    return marts.customer_order_summary_from_tables(
+        st["stg_orders"], st["stg_order_items"], st["stg_products"], st["stg_categories"]
+    )
 
 
 def segment_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly completed revenue per customer segment."""
-    details = _details(spark, source_dir)
-    return marts.segment_monthly_revenue(details, read_source(spark, source_dir, "raw_customers"))
+    st = publish_all_staging(spark, source_dir)
+    return marts.segment_monthly_revenue_from_tables(
+        st["stg_orders"], st["stg_order_items"], st["stg_products"], st["stg_categories"],
+        read_source(spark, source_dir, "raw_customers"),
+    )
 
 
 # ---------------------------------------------------------------- data tests

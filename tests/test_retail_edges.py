@@ -159,3 +159,22 @@ def test_warehouse_rerun_changes_nothing(spark, sf0001):
     assert len(first.columns) == 5
     loaded = spark.table(f"{namespace}.order_details").select("_loaded_at").distinct().count()
     assert loaded == 1
+
+
+def test_per_order_marts_equal_the_detail_marts(spark, odd_dir):
+    from riverbank.plans import retail
+
+    st = retail.publish_all_staging(spark, odd_dir)
+    tables = (st["stg_orders"], st["stg_order_items"], st["stg_products"], st["stg_categories"])
+    details = order_details(*tables)
+    customers = spark.read.parquet(f"{odd_dir}/raw_customers.parquet")
+    pairs = [
+        (marts.daily_sales_from_tables(*tables), marts.daily_sales(details)),
+        (marts.daily_sales_from_tables(*tables, item_key="order_item_id", distinct_orders=False),
+         marts.daily_sales(order_details(*tables, item_key="order_item_id"), distinct_orders=False)),
+        (marts.customer_order_summary_from_tables(*tables), marts.customer_order_summary(details)),
+        (marts.segment_monthly_revenue_from_tables(*tables, customers),
+         marts.segment_monthly_revenue(details, customers)),
+    ]
+    for fast, plain in pairs:
+        assert fast.exceptAll(plain).isEmpty() and plain.exceptAll(fast).isEmpty()
