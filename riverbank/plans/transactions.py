@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from riverbank.functions.scalars import month_start, parse_date, to_money
 from riverbank.session import use_utc
-from riverbank.sinks.tables import quote
+from riverbank.sinks.tables import append_by_month, create_monthly_table, month_column
 from riverbank.sources.files import read_csv, read_parquet
 
 CSV_SCHEMA = StructType([
@@ -41,7 +41,7 @@ TABLE_COLUMNS = [
     ("dt", "DATE"),
 ]
 TEXT_COLUMNS = [name for name, kind in TABLE_COLUMNS if kind.startswith("VARCHAR")]
-MONTH_COLUMN = "dt_month"
+MONTH_COLUMN = month_column("dt")
 
 
 class LoadRejected(ValueError):
@@ -117,40 +117,6 @@ def monthly_summary(typed: DataFrame) -> DataFrame:
     )
 
 
-def create_monthly_table(spark: SparkSession, name: str, replace: bool = False) -> None:
-    """Create the typed transaction table partitioned by month, if absent.
-
-    Text columns are ``VARCHAR(128)``, so Spark itself rejects an overlong
-    value on write.  ``replace`` drops an existing table first.
-    """
-    namespace = name.rsplit(".", 1)[0] if "." in name else None
-    if namespace:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)}")
-    if replace:
-        spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
-    columns = ", ".join(f"{quote(c)} {kind}" for c, kind in TABLE_COLUMNS)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {quote(name)} ({columns}, {MONTH_COLUMN} DATE) "
-        f"USING parquet PARTITIONED BY ({MONTH_COLUMN})"
-    )
-
-
-def append_by_month(typed: DataFrame, table: str, files_per_month: int | None = None) -> None:
-    """Append typed rows, each into the partition of its month.
-
-    Rows without a date go to the NULL partition.  By default every task
-    writes the months it holds (no shuffle).  ``files_per_month`` instead
-    shuffles rows by month and a hash of the row into that many groups, so
-    each month gets at most that many files and a busy month is still
-    written by several tasks.
-    """
-    with_month = typed.select(*[c for c, _ in TABLE_COLUMNS], month_start("dt").alias(MONTH_COLUMN))
-    if files_per_month:
-        spread = F.pmod(F.xxhash64(*[c for c, _ in TABLE_COLUMNS]), F.lit(files_per_month))
-        with_month = with_month.repartition(F.col(MONTH_COLUMN), spread)
-    with_month.write.mode("append").insertInto(table)
-
-
 def read_month(spark: SparkSession, table: str, month: dt.date) -> DataFrame:
     """Rows of one month.  The predicate on the month column prunes every
     other partition before any file is opened."""
@@ -177,6 +143,6 @@ def load_transactions(spark: SparkSession, csv_path: str, raw_path: str, table:
     report = load_report(typed)
     if report["longest_text"] is not None and report["longest_text"] > TEXT_LIMIT:
         raise LoadRejected(f"a text value has {report['longest_text']} characters, above {TEXT_LIMIT}")
-    create_monthly_table(spark, table)
-    append_by_month(typed, table, files_per_month)
+    create_monthly_table(spark, table, TABLE_COLUMNS, "dt")
+    append_by_month(typed, table, "dt", files_per_month)
     return typed, report

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def quote(name: str) -> str:
@@ -71,3 +72,48 @@ def replace_table_from(spark: SparkSession, df: DataFrame, name: str) -> DataFra
     spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(name)
     spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}")
     return spark.table(name)
+
+
+def month_column(date_col: str) -> str:
+    """Name of the hidden month partition column of a date column."""
+    return f"{date_col}_month"
+
+
+def create_monthly_table(spark: SparkSession, name: str, columns: list[tuple[str, str]], date_col: str,
+                         replace: bool = False) -> None:
+    """Ensure the namespace, then create a table partitioned by the month of
+    ``date_col`` if it does not exist (``replace`` drops it first).
+
+    ``columns`` are ``(name, SQL type)`` pairs; ``VARCHAR(n)`` types make
+    Spark reject overlong text on write.  The month is an extra
+    ``<date_col>_month`` partition column (first day of the month), which a
+    filter can prune on; catalogs with hidden partitioning would use
+    ``PARTITIONED BY (months(date_col))`` instead.
+    """
+    if "." in name:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(name.rsplit('.', 1)[0])}")
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    ddl = ", ".join(f"{quote(c)} {kind}" for c, kind in columns)
+    month = month_column(date_col)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {quote(name)} ({ddl}, {quote(month)} DATE) USING parquet PARTITIONED BY ({quote(month)})"
+    )
+
+
+def append_by_month(df: DataFrame, table: str, date_col: str, files_per_month: int | None = None) -> None:
+    """Append rows to a month-partitioned table, each into its month's
+    partition (rows without a date into the NULL partition).
+
+    By default every task writes the months it holds (no shuffle).
+    ``files_per_month`` instead shuffles rows by month and a hash of the row
+    into that many groups, bounding the files per month while a busy month
+    is still written by several tasks.
+    """
+    month = month_column(date_col)
+    target_columns = [c for c in df.sparkSession.table(table).columns if c != month]
+    with_month = df.select(*target_columns, F.trunc(F.col(date_col), "MM").alias(month))
+    if files_per_month:
+        spread = F.pmod(F.xxhash64(*target_columns), F.lit(files_per_month))
+        with_month = with_month.repartition(F.col(month), spread)
+    with_month.write.mode("append").insertInto(table)
