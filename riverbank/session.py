@@ -47,16 +47,26 @@ def shared_dir(spark: SparkSession) -> str:
     unset (a laptop or a test session) a folder under the session's
     warehouse is used and registered as the checkpoint folder.
     """
-    base = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, "")
+    base = spark.conf.get(CHECKPOINT_DIR_KEY, None) or ""
+    context = _context(spark)
+    if not base and context is not None:
+        base = context.getConf().get(CHECKPOINT_DIR_KEY, "") or context.getCheckpointDir() or ""
     if not base:
-        base = spark.sparkContext.getCheckpointDir() or ""
-    if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
-        base = spark.sparkContext.getCheckpointDir()
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if context is not None:
+            context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session, or None (a remote session has
+    no direct context)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new folder under the shared folder, unique to one run of a job."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
