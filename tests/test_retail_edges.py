@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from riverbank.operators import incremental, marts, quality
 from riverbank.operators.joins import order_details
