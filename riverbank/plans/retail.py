@@ -128,11 +128,11 @@ def order_details_table(spark: SparkSession, source_dir: str, namespace: str | N
     return publish_table(_details(spark, source_dir), f"{namespace}.order_details")
 
 
-def order_details_as_written_table(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+def order_details_by_item_id_table(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
     """Order details on the literal key match: order id against order item id."""
     namespace = namespace or fresh_namespace(spark, "retail")
     details = _details(spark, source_dir, item_key="order_item_id")
-    return publish_table(details, f"{namespace}.order_details_as_written")
+    return publish_table(details, f"{namespace}.order_details_by_item_id")
 
 
 def daily_sales_table(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
@@ -145,7 +145,7 @@ def daily_sales_table(spark: SparkSession, source_dir: str, namespace: str | Non
     return publish_table(mart, f"{namespace}.daily_sales")
 
 
-def daily_sales_as_written_table(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+def daily_sales_by_item_id_table(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
     """Daily sales on the literal key match, counting joined rows as orders."""
     namespace = namespace or fresh_namespace(spark, "retail")
     staged = publish_all_staging(spark, source_dir)
@@ -153,7 +153,7 @@ def daily_sales_as_written_table(spark: SparkSession, source_dir: str, namespace
         staged["stg_orders"], staged["stg_order_items"], staged["stg_products"], staged["stg_categories"],
         item_key="order_item_id", distinct_orders=False,
     )
-    return publish_table(mart, f"{namespace}.daily_sales_as_written")
+    return publish_table(mart, f"{namespace}.daily_sales_by_item_id")
 
 
 def category_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ JOIN raw_categories c ON p.category_id = c.category_id
 """
 
 ORDER_DETAILS_SQL = _DETAILS.format(item_key="order_id")
-ORDER_DETAILS_AS_WRITTEN_SQL = _DETAILS.format(item_key="order_item_id")
+ORDER_DETAILS_BY_ITEM_ID_SQL = _DETAILS.format(item_key="order_item_id")
 
 _DAILY_SALES = """
 WITH d AS ({details}),
@@ -77,7 +77,7 @@ FROM agg
 """
 
 DAILY_SALES_SQL = _DAILY_SALES.format(details=ORDER_DETAILS_SQL, count_expr="COUNT(DISTINCT order_id)")
-DAILY_SALES_AS_WRITTEN_SQL = _DAILY_SALES.format(details=ORDER_DETAILS_AS_WRITTEN_SQL, count_expr="COUNT(order_id)")
+DAILY_SALES_BY_ITEM_ID_SQL = _DAILY_SALES.format(details=ORDER_DETAILS_BY_ITEM_ID_SQL, count_expr="COUNT(order_id)")
 
 CATEGORY_DAILY_SALES_SQL = f"""
 WITH d AS ({ORDER_DETAILS_SQL})
