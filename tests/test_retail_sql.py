@@ -15,10 +15,10 @@ CASES = [
     ("stg_reviews", retail.stg_reviews, retail_sql.STG_REVIEWS_SQL, ()),
     ("stg_inventory_logs", retail.stg_inventory_logs, retail_sql.STG_INVENTORY_LOGS_SQL, ()),
     ("order_details", retail.order_details_table, retail_sql.ORDER_DETAILS_SQL, ("_loaded_at",)),
-    ("order_details_as_written", retail.order_details_by_item_id_table, retail_sql.ORDER_DETAILS_BY_ITEM_ID_SQL,
+    ("order_details_by_item_id", retail.order_details_by_item_id_table, retail_sql.ORDER_DETAILS_BY_ITEM_ID_SQL,
      ("_loaded_at",)),
     ("daily_sales", retail.daily_sales_table, retail_sql.DAILY_SALES_SQL, ()),
-    ("daily_sales_as_written", retail.daily_sales_by_item_id_table, retail_sql.DAILY_SALES_BY_ITEM_ID_SQL, ()),
+    ("daily_sales_by_item_id", retail.daily_sales_by_item_id_table, retail_sql.DAILY_SALES_BY_ITEM_ID_SQL, ()),
     ("category_daily_sales", retail.category_daily_sales, retail_sql.CATEGORY_DAILY_SALES_SQL, ()),
     ("product_sales_summary", retail.product_sales_summary, retail_sql.PRODUCT_SALES_SUMMARY_SQL, ()),
     ("top_products_per_category", retail.top_products_per_category, retail_sql.TOP_PRODUCTS_PER_CATEGORY_SQL, ()),
