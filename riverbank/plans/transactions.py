@@ -10,6 +10,7 @@ at planning time; :func:`read_month` adds it for the caller.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ TABLE_COLUMNS = [
 ]
 TEXT_COLUMNS = [name for name, kind in TABLE_COLUMNS if kind.startswith("VARCHAR")]
 MONTH_COLUMN = month_column("dt")
+LOG = logging.getLogger(__name__)
 
 
 class LoadRejected(ValueError):
@@ -141,6 +143,10 @@ def load_transactions(spark: SparkSession, csv_path: str, raw_path: str, table:
     landed = write_parquet(read_transactions_csv(spark, csv_path), raw_path)
     typed = clean_transactions(landed)
     report = load_report(typed)
+    LOG.info(
+        "transactions: %s rows, %s with a date, %s without; dates %s to %s",
+        report["total_rows"], report["with_date"], report["without_date"], report["min_dt"], report["max_dt"],
+    )
     if report["longest_text"] is not None and report["longest_text"] > TEXT_LIMIT:
         raise LoadRejected(f"a text value has {report['longest_text']} characters, above {TEXT_LIMIT}")
     create_monthly_table(spark, table, TABLE_COLUMNS, "dt")
