@@ -214,3 +214,30 @@ def test_latest_readings_stream_keeps_the_current_state(spark, odd_dir, scratch)
     state = spark.read.parquet(paths.sink("latest").path)
     expected = sensors.latest_reading(sensors.validated_readings(messages, ["partition", "offset", "timestamp"]))
     assert state.exceptAll(expected).isEmpty() and expected.exceptAll(state).isEmpty()
+
+
+def test_running_query_records_batch_sizes_from_progress(spark, odd_dir, scratch):
+    import time
+
+    from riverbank.streaming.sinks import read_metrics, run_fan_out
+
+    messages = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
+    land(messages, f"{scratch}/topic")
+    paths = stream_jobs.StreamPaths(f"{scratch}/job")
+    stream = stream_jobs.readings_stream(spark, TopicSource(path=f"{scratch}/topic", max_per_trigger=CAP))
+    query = run_fan_out(stream, [Route("raw", stream_jobs.raw_rows, paths.sink("raw"))], paths.checkpoint,
+                        paths.metrics, available_now=False)
+    query.processAllAvailable()
+    query.stop()
+    deadline = time.time() + 30
+    total = 0
+    while time.time() < deadline:
+        try:
+            rows = read_metrics(spark, paths.metrics).filter(F.col("sink") == "input").collect()
+            total = sum(r.rows for r in rows)
+        except Exception:
+            total = 0
+        if total == messages.count():
+            break
+        time.sleep(1)
+    assert total == messages.count()
