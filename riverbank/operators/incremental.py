@@ -59,11 +59,15 @@ def _append(rows: DataFrame, table: str) -> DataFrame:
     return rows.sparkSession.table(table)
 
 
-def check_unique_keys(changes: DataFrame, key: str) -> None:
-    """Raise :class:`MergeConflictError` if two different rows share a key."""
+def check_unique_keys(changes: DataFrame, key: str, already_distinct: bool = False) -> None:
+    """Raise :class:`MergeConflictError` if two different rows share a key.
+
+    Identical rows are not a conflict; pass ``already_distinct`` when the
+    change set has been deduplicated to skip doing it again.
+    """
+    rows = changes if already_distinct else changes.dropDuplicates()
     conflicts = (
-        changes.dropDuplicates()
-        .filter(F.col(key).isNotNull())
+        rows.filter(F.col(key).isNotNull())
         .groupBy(key)
         .count()
         .filter(F.col("count") > 1)
@@ -119,7 +123,7 @@ def incremental_merge(spark: SparkSession, source: DataFrame, table: str, key: s
     # keep it rather than recompute it from the source each time.
     changes = rows_after(source, cursor, mark).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_unique_keys(changes, key)
+        check_unique_keys(changes, key, already_distinct=True)
         if changes.isEmpty():
             return target
         merged = merge_rows(target, changes, key, update_columns)
