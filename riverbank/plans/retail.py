@@ -12,10 +12,12 @@ caller passes the same namespace.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
+from pyspark.util import inheritable_thread_target
 
 from riverbank.operators import customers as customer_ops
 from riverbank.operators import incremental, marts, orders as order_ops, products, quality
@@ -384,40 +386,56 @@ def order_value_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFr
 
 # ---------------------------------------------------------------- the daily run
 
-def retail_warehouse_build(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+def retail_warehouse_build(spark: SparkSession, source_dir: str, namespace: str | None = None,
+                           threads: int = 4) -> DataFrame:
     """The daily warehouse run.
 
     Publishes the six staging views, appends new customers, merges category
     changes, rebuilds order details and the daily sales mart, and writes
     the orders quality report.  Returns the daily sales mart.  Tables live
     in ``namespace`` (a new one when None); passing the namespace of an
-    earlier run continues from its tables.  A failing error-severity check
-    is reported in the report table (and in ``run_status``) without undoing
-    the tables already written.
+    earlier run continues from its tables.
+
+    The four independent models (customer append, category merge, details
+    and mart, quality report) run as concurrent Spark jobs on up to
+    ``threads`` driver threads, so small models do not wait for large ones.
+    A failing error-severity check is reported in the report table (and in
+    ``run_status``) without undoing the tables already written; a model that
+    raises fails the run after the others finish.
     """
     use_utc(spark)
     namespace = namespace or fresh_namespace(spark, "retail")
-    register_raw(spark, source_dir)
     staged = publish_all_staging(spark, source_dir)
 
-    customers = project(read_source(spark, source_dir, "raw_customers"), CUSTOMER_COLUMNS)
-    incremental.incremental_append(spark, customers, f"{namespace}.stg_customers", "customer_id")
-
-    versions = project(read_source(spark, source_dir, "category_changes"), CATEGORY_CHANGE_COLUMNS)
-    current = incremental.snapshot_as_of(versions, "category_id", "updated_at", None)
-    incremental.incremental_merge(spark, current, f"{namespace}.stg_categories_merge", "category_id",
-                                  "updated_at", CATEGORY_UPDATE_COLUMNS, floor=MERGE_FLOOR)
-
-    details = publish_table(
-        order_details(staged["stg_orders"], staged["stg_order_items"], staged["stg_products"],
-                      staged["stg_categories"]),
-        f"{namespace}.order_details",
-    )
-    mart = publish_table(marts.daily_sales(details), f"{namespace}.daily_sales")
-    report = publish_table(
-        quality.run_checks(staged["stg_orders"], order_checks(read_source(spark, source_dir, "raw_customers"))),
-        f"{namespace}.orders_quality_report",
-    )
+    def append_customers() -> None:
+        customers = project(read_source(spark, source_dir, "raw_customers"), CUSTOMER_COLUMNS)
+        incremental.incremental_append(spark, customers, f"{namespace}.stg_customers", "customer_id")
+
+    def merge_categories() -> None:
+        versions = project(read_source(spark, source_dir, "category_changes"), CATEGORY_CHANGE_COLUMNS)
+        current = incremental.snapshot_as_of(versions, "category_id", "updated_at", None)
+        incremental.incremental_merge(spark, current, f"{namespace}.stg_categories_merge", "category_id",
+                                      "updated_at", CATEGORY_UPDATE_COLUMNS, floor=MERGE_FLOOR)
+
+    def details_and_mart() -> DataFrame:
+        details = publish_table(
+            order_details(staged["stg_orders"], staged["stg_order_items"], staged["stg_products"],
+                          staged["stg_categories"]),
+            f"{namespace}.order_details",
+        )
+        return publish_table(marts.daily_sales(details), f"{namespace}.daily_sales")
+
+    def check_orders() -> DataFrame:
+        customers = read_source(spark, source_dir, "raw_customers")
+        return publish_table(quality.run_checks(staged["stg_orders"], order_checks(customers)),
+                             f"{namespace}.orders_quality_report")
+
+    steps = [append_customers, merge_categories, details_and_mart, check_orders]
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        wait(futures)
+    results = [f.result() for f in futures]
+    mart, report = results[2], results[3]
     failed = not report.filter(F.col("status") == "error").isEmpty()
     status = spark.range(1).select(F.lit("failed" if failed else "success").alias("status"))
     publish_table(status, f"{namespace}.run_status")
