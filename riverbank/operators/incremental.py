@@ -59,24 +59,26 @@ def _append(rows: DataFrame, table: str) -> DataFrame:
     return rows.sparkSession.table(table)
 
 
-def check_unique_keys(changes: DataFrame, key: str, already_distinct: bool = False) -> None:
-    """Raise :class:`MergeConflictError` if two different rows share a key.
+def check_unique_keys(changes: DataFrame, key: str, already_distinct: bool = False) -> int:
+    """Raise :class:`MergeConflictError` if two different rows share a key;
+    otherwise return the number of change rows.
 
     Identical rows are not a conflict; pass ``already_distinct`` when the
-    change set has been deduplicated to skip doing it again.
+    change set has been deduplicated to skip doing it again.  One grouped
+    aggregate answers both questions; the conflicting keys themselves (at
+    most five) are fetched only when there are any.
     """
     rows = changes if already_distinct else changes.dropDuplicates()
-    conflicts = (
-        rows.filter(F.col(key).isNotNull())
-        .groupBy(key)
-        .count()
-        .filter(F.col("count") > 1)
-        .limit(5)
-        .collect()
-    )
-    if conflicts:
-        keys = ", ".join(str(r[key]) for r in conflicts)
+    per_key = rows.groupBy(key).count()
+    summary = per_key.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("rows"),
+        F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)).alias("conflicts"),
+    ).first()
+    if summary["conflicts"]:
+        sample = per_key.filter(F.col(key).isNotNull() & (F.col("count") > 1)).limit(5).collect()
+        keys = ", ".join(str(r[key]) for r in sample)
         raise MergeConflictError(f"change set holds several different rows for {key} {keys}")
+    return int(summary["rows"])
 
 
 def merge_rows(target: DataFrame, changes: DataFrame, key: str, update_columns: list[str] | None = None) -> DataFrame:
@@ -123,8 +125,7 @@ def incremental_merge(spark: SparkSession, source: DataFrame, table: str, key: s
     # keep it rather than recompute it from the source each time.
     changes = rows_after(source, cursor, mark).dropDuplicates().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_unique_keys(changes, key, already_distinct=True)
-        if changes.isEmpty():
+        if check_unique_keys(changes, key, already_distinct=True) == 0:
             return target
         merged = merge_rows(target, changes, key, update_columns)
         return replace_table_from(spark, merged, table)
