@@ -43,7 +43,7 @@ def product_stock_ledger(logs: DataFrame) -> DataFrame:
     )
 
 
-def running_balance(logs: DataFrame, bucket: str = "1 day") -> DataFrame:
+def running_balance(logs: DataFrame, bucket: str = "1 hour") -> DataFrame:
     """Stock balance of each product after every movement, in time order.
 
     Rows are ordered within a product by ``log_time``, then ``log_id``
