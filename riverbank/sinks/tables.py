@@ -22,7 +22,8 @@ def select_sql(source: str, columns: list[str], renames: dict[str, str] | None =
 
 def register_files_view(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
     """A session view over files; every query re-reads the current files."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(name)} USING {fmt} OPTIONS (path '{path}')")
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {quote(name)} USING {fmt} OPTIONS (path '{escaped}')")
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
@@ -63,13 +64,15 @@ def replace_table_from(spark: SparkSession, df: DataFrame, name: str) -> DataFra
 
     Spark cannot overwrite a table that the writing query reads, so the
     rows are first written to a staging table next to the target; the
-    target is then rebuilt from the staging copy and the copy dropped.  The
+    target is then rebuilt from the staging copy (keeping its partition
+    columns) and the copy dropped.  The
     swap is not atomic: if the second write fails, the staging table still
     holds the complete result.
     """
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
     staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
     df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-    spark.table(staging).write.mode("overwrite").format("parquet").saveAsTable(name)
+    publish_table(spark.table(staging), name, partitions or None)
     spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}")
     return spark.table(name)
 
