@@ -73,3 +73,20 @@ SELECT endpoint, CAST(timezone('UTC', fetched_at) AS DATE) AS day,
        CAST(count(*) FILTER (WHERE repeat_fetch) AS BIGINT) AS repeat_fetches
 FROM f GROUP BY 1, 2
 """
+
+TICKER_PRICE_ROWS_SQL = """
+WITH ok AS (
+  SELECT request_id, CAST(CASE WHEN json_valid(body) THEN body END AS JSON) AS doc FROM api_responses
+  WHERE endpoint = 'ticker' AND status = 200 AND body IS NOT NULL AND json_valid(body)
+),
+arr AS (SELECT * FROM ok WHERE json_type(doc) = 'ARRAY'),
+e AS (SELECT request_id, unnest(range(CAST(json_array_length(doc) AS BIGINT))) AS pos, doc FROM arr),
+el AS (SELECT request_id, pos, json_extract(doc, '$[' || pos || ']') AS obj FROM e)
+SELECT request_id, CAST(pos AS INTEGER) AS pos,
+  map_from_entries(list_transform(json_keys(obj), lambda k: struct_pack(
+     key := k,
+     value := CASE WHEN json_type(obj, '$."' || k || '"') = 'VARCHAR' THEN json_extract_string(obj, '$."' || k || '"')
+                   WHEN json_type(obj, '$."' || k || '"') = 'NULL' THEN NULL
+                   ELSE CAST(json_extract(obj, '$."' || k || '"') AS VARCHAR) END))) AS element
+FROM el WHERE json_type(obj) = 'OBJECT'
+"""

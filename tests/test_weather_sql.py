@@ -14,6 +14,7 @@ CASES = [
     ("weather_hourly_by_location", weather.weather_hourly_by_location, weather_sql.WEATHER_HOURLY_BY_LOCATION_SQL),
     ("api_fetch_outcomes", weather.api_fetch_outcomes, weather_sql.API_FETCH_OUTCOMES_SQL),
     ("clients_batch_landing", clients.clients_batch_landing, clients_sql.CLIENTS_BATCH_LANDING_SQL),
+    ("ticker_price_rows", weather.ticker_price_rows, weather_sql.TICKER_PRICE_ROWS_SQL),
 ]
 
 
