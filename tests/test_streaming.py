@@ -241,3 +241,18 @@ def test_running_query_records_batch_sizes_from_progress(spark, odd_dir, scratch
             break
         time.sleep(1)
     assert total == messages.count()
+
+
+def test_stream_to_http_insert_endpoint(spark, odd_dir, scratch):
+    messages = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
+    land(messages, f"{scratch}/topic")
+    folder = tempfile.mkdtemp(prefix="run-")
+    sink = HttpInsertSink(FolderTransport(folder), "sensor_metrics", stream_jobs.SERVING_COLUMNS, chunk_rows=150)
+    paths = stream_jobs.StreamPaths(f"{scratch}/job")
+    stream_jobs.run_sensors(spark, TopicSource(path=f"{scratch}/topic", max_per_trigger=CAP), sink, paths)
+    bodies = requests_in(folder)
+    posted = [json.loads(line) for body in bodies for line in body.splitlines()]
+    assert all(len(body.splitlines()) <= 150 for body in bodies)
+    expected = sensors.validated_readings(messages).select(*stream_jobs.SERVING_COLUMNS).collect()
+    key = lambda r: tuple(str(r[c]) for c in stream_jobs.SERVING_COLUMNS)
+    assert sorted(map(key, posted)) == sorted(map(key, [r.asDict() for r in expected]))
