@@ -8,9 +8,15 @@ from riverbank.sources.files import (
     read_table,
     source_path,
 )
+from riverbank.sources.http import UrllibTransport, fetch_json
+from riverbank.sources.jdbc import key_bounds, read_jdbc
 
 __all__ = [
+    "UrllibTransport",
+    "fetch_json",
+    "key_bounds",
     "read_csv",
+    "read_jdbc",
     "read_json_documents",
     "read_parquet",
     "read_source",
