@@ -1,9 +1,10 @@
 """Benchmark decontamination: find benchmark passages inside training texts.
 
-Benchmark items are cut into windows of normalised words.  The windows form a
-hash table that every task holds; each training text streams its own windows
-past it, so the corpus itself is never shuffled.  The join compares whole
-windows, not just their hashes.
+Benchmark items are cut into windows of normalised words.  Hashes of their
+half-windows form a table that every task holds.  A training text only looks
+up half-windows at regular steps, close enough that every full window covers
+one; around each hit the full windows are compared word by word.  The corpus
+itself is never shuffled.
 """
 
 from __future__ import annotations
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 from riverbank.llm.columns import SEPARATORS, ascii_lower, broadcast_within, let, split_words
 
 WINDOW = 10
-#: Long texts are cut into pieces of so many windows, so that no row holds all windows of a text.
-PIECE = 2048
 #: Benchmarks with more windows than this are joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_WINDOWS = 2_000_000
 
@@ -39,18 +38,28 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
             .select("item_id", width.alias("width"), F.explode(grams).alias("gram")).distinct())
 
 
-def text_windows(docs: DataFrame, width: int) -> DataFrame:
-    """Every window of ``width`` words of the ``words`` of ``docs``, with its position."""
-    pieces = let(F.col("words"), lambda words: F.transform(
-        F.sequence(F.lit(0), F.size(words) - width, F.lit(PIECE)),
-        lambda at: F.struct(at.alias("at"), F.slice(words, at + 1, PIECE + width - 1).alias("words"))))
-    grams = let(F.col("piece.words"), lambda words: F.transform(
-        F.sequence(F.lit(1), F.size(words) - width + 1),
-        lambda i: F.array_join(F.slice(words, i, width), " ")))
+def window_hits(docs: DataFrame, grams: DataFrame, width: int) -> DataFrame:
+    """``doc``, ``at``, ``width`` and ``items`` where ``words`` of ``docs`` hold a gram of ``width`` words."""
+    half = (width + 1) // 2
+    step = width - half + 1
+    keys = grams.select(F.split("gram", " ").alias("words")).select(F.explode(F.transform(
+        F.sequence(F.lit(1), F.lit(step)), lambda i: F.xxhash64(F.slice("words", i, half)))).alias("key")).distinct()
+    probes = let(F.col("words"), lambda words: F.transform(
+        F.sequence(F.lit(0), F.size(words) - half, F.lit(step)),
+        lambda at: F.struct(
+            F.greatest(at - (step - 1), F.lit(0)).alias("at"),
+            F.xxhash64(F.slice(words, at + 1, half)).alias("key"),
+            F.slice(words, F.greatest(at - (step - 1), F.lit(0)) + 1,
+                    F.least(at, F.lit(step - 1)) + width).alias("near"))))
+    windows = F.transform(F.sequence(F.lit(1), F.size("near") - width + 1), lambda i: F.struct(
+        (F.col("at") + i - 1).alias("at"), F.array_join(F.slice("near", i, width), " ").alias("gram")))
     return (docs.where(F.size("words") >= width)
-            .select("doc", F.explode(pieces).alias("piece"))
-            .select("doc", F.col("piece.at").alias("at"), F.posexplode(grams).alias("i", "gram"))
-            .select("doc", (F.col("at") + F.col("i")).alias("at"), "gram"))
+            .select("doc", F.explode(probes).alias("probe")).select("doc", "probe.*")
+            .join(broadcast_within(keys, MAX_BROADCAST_WINDOWS), "key")
+            .where(F.size("near") >= width)
+            .select("doc", F.explode(windows).alias("window")).select("doc", "window.*")
+            .join(broadcast_within(grams, MAX_BROADCAST_WINDOWS), "gram")
+            .select("doc", "at", "width", "items"))
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -62,15 +71,13 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", te
     ``items`` the ids of the items they come from.
     """
     grams = benchmark_windows(items, window)
-    by_gram = broadcast_within(
-        grams.groupBy("gram", "width").agg(F.collect_set("item_id").alias("items")), MAX_BROADCAST_WINDOWS)
+    by_gram = grams.groupBy("gram", "width").agg(F.collect_set("item_id").alias("items"))
     words = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("doc"),
                         normal_words(F.col(text)).alias("words"))
     widths = sorted(row["width"] for row in grams.select("width").distinct().collect())  # at most `window` rows
     found = None
     for width in widths:
-        hits = (text_windows(words, width).join(by_gram.where(F.col("width") == width), "gram")
-                .select("doc", "at", "width", "items"))
+        hits = window_hits(words, by_gram.where(F.col("width") == width), width)
         found = hits if found is None else found.unionAll(hits)
     if found is None:
         found = words.where(F.lit(False)).select("doc", F.lit(0).alias("at"), F.lit(0).alias("width"),

@@ -21,12 +21,13 @@ STOP_WORDS = (
     "le la les des et en un une du que qui dans pour par est "
     "el los las de y que por con para una del se su"
 ).split()
+STOP_WORD_PATTERN = rf"(?i)(?<![^ \x09-\x0D])(?:{'|'.join(STOP_WORDS)})(?![^ \x09-\x0D])"
 
 #: measure -> (least, most) allowed; None leaves a side open.
 RULES: dict[str, tuple[float | None, float | None]] = {
     "mean_word_chars": (1.5, 30.0),
     "symbols_per_word": (None, 0.5),
-    "stop_words": (1, None),
+    "has_stop_word": (1, None),
     "duplicate_line_share": (None, 0.5),
 }
 
@@ -67,12 +68,11 @@ def text_measures(text: Column) -> dict[str, Column]:
     return {
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.translate(text, " \t\n\x0b\f\r", "")).cast("long"),
-        "n_symbols": (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long"),
+        "n_symbols": (F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", ""))).cast("long"),
         "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))).cast("long"),
         "n_repeat_words": repeated_words(F.col("_words")),
-        "n_stop_words": F.size(F.filter(
-            "_words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long"),
+        "has_stop_word": text.rlike(STOP_WORD_PATTERN).cast("int"),
     }
 
 
@@ -82,7 +82,7 @@ def ratios() -> dict[str, Column]:
     return {
         "mean_word_chars": F.col("word_chars") / words,
         "symbols_per_word": F.col("n_symbols") / words,
-        "stop_words": F.col("n_stop_words"),
+        "has_stop_word": F.col("has_stop_word"),
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
     }
 
