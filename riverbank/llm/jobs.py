@@ -6,10 +6,12 @@ long intermediate results (texts, spans, ids) reduced to counts and digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbank.llm import contamination, quality, sharding, simhash
+from riverbank.llm import bpe, contamination, quality, secret_scan, sharding, simhash, toxicity
 from riverbank.sources.files import read_source
 
 SHARDS = 8
@@ -46,3 +48,42 @@ def documents_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame
     docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
     return simhash.near_duplicate_groups(docs).withColumn(
         "fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def in_fold(doc_id: str, folds: int, fold: int) -> Column:
+    """True for the ids that a hash puts into one of ``folds`` parts."""
+    return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % folds == fold
+
+
+def documents_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that saw no label of the held-out quarter."""
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
+    labels = read_source(spark, source_dir, "labels")
+    model = toxicity.train(docs, labels.where(~in_fold("doc_id", 4, 2)))
+    scored = docs.select("doc_id", in_fold("doc_id", 4, 2).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def documents_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds secrets, counted by kind."""
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
+    found = secret_scan.scan_secrets(docs).select("doc_id", "secrets")
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(kind) for kind in secret_scan.KINDS],
+                        F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
+                        listed(F.col("secrets")).alias("spans"))
+
+
+def documents_token_ids(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document encoded and decoded again, as token counts and digests.
+
+    ``tokenizer`` is a vocabulary file; by default the word-level one in the
+    folder that TOKENIZER_DIR names.
+    """
+    codec = bpe.Codec.load(spark, tokenizer or f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode(docs, codec).select("doc_id", "ids", bpe.decode(F.col("ids"), codec).alias("decoded"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
