@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbank.llm import bpe, contamination, quality, secret_scan, sharding, simhash, toxicity
+from riverbank.llm import bpe, chat, contamination, mixing, quality, repeats, secret_scan, sharding, simhash, toxicity
 from riverbank.sources.files import read_source
 
 SHARDS = 8
@@ -87,3 +87,21 @@ def documents_token_ids(spark: SparkSession, source_dir: str, tokenizer: str | N
     encoded = bpe.encode(docs, codec).select("doc_id", "ids", bpe.decode(F.col("ids"), codec).alias("decoded"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def documents_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is under a model of four fifths of them."""
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
+    return mixing.score_texts(docs, ~in_fold("doc_id", 5, 1))
+
+
+def documents_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without passages that also occur in an earlier one."""
+    cut = repeats.remove_repeats(read_source(spark, source_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def conversations_repaired(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every chat turn with a legal role and its rendered text."""
+    return chat.repair_roles(read_source(spark, source_dir, "conversations"))
