@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from riverbank.functions.scalars import month_start, utc_date
 
-# Relative standard deviation asked of the distinct-count sketches.  At 1%
-# the error of a day's estimate stays well inside 5% of the exact count.
-DISTINCT_RSD = 0.01
+# log2 of the number of buckets of the distinct-count sketches.  At 14 the
+# error of a day's estimate stays well inside 5% of the exact count.
+DISTINCT_LOG_BUCKETS = 14
 # Accuracy of the quantile sketches: the rank error is at most n / 10,000.
 QUANTILE_ACCURACY = 10_000
 
@@ -28,8 +28,8 @@ def line_total_mismatches(items: DataFrame) -> DataFrame:
     )
 
 
-def daily_distinct_customers(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per UTC order day: exact row count and a HyperLogLog++ estimate of the
+def daily_distinct_customers(orders: DataFrame, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
+    """Per UTC order day: exact row count and a HyperLogLog estimate of the
     distinct customers.  The sketch merges partially per task, so a busy day
     never gathers its customer ids in one place."""
     return (
@@ -37,7 +37,7 @@ def daily_distinct_customers(orders: DataFrame, rsd: float = DISTINCT_RSD) -> Da
         .groupBy(utc_date("order_date").alias("order_day"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
-            F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_buckets)).alias("approx_customers"),
         )
     )
 

@@ -33,9 +33,9 @@ MESSAGE_SCHEMA = StructType([
 READING_COLUMNS = ["message_id", "event_time", "sensor_id", "temperature", "humidity", "pressure"]
 VALID, INVALID = "valid_format", "invalid_format"
 # Accuracy of the percentile sketches (rank error at most n / 10,000) and
-# relative standard deviation of the distinct-count sketches.
+# log2 of the number of buckets of the distinct-count sketches.
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+DISTINCT_LOG_BUCKETS = 14
 
 
 def payload_text(envelope: DataFrame | None = None) -> Column:
@@ -144,12 +144,12 @@ def hourly_percentiles(readings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -
     )
 
 
-def distinct_ids_per_day(readings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_ids_per_day(readings: DataFrame, log_buckets: int = DISTINCT_LOG_BUCKETS) -> DataFrame:
     """Per sensor and event day: readings and approximate distinct message ids."""
     timed = readings.filter(F.col("event_time").isNotNull())
     return timed.groupBy("sensor_id", utc_date(F.to_timestamp("event_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("readings"),
-        F.approx_count_distinct("message_id", rsd).alias("approx_distinct_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("message_id", log_buckets)).alias("approx_distinct_ids"),
     )
 
 

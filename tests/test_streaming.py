@@ -131,9 +131,8 @@ def test_fan_out_counts_each_route(spark, odd_dir, scratch):
     routes = [Route("raw", stream_jobs.raw_rows, stream_jobs.StreamPaths(scratch).sink("raw")),
               Route("validated", stream_jobs.serving_rows, stream_jobs.StreamPaths(scratch).sink("v"))]
     fan_out(batch, 0, routes, metrics)
-    metrics.flush()
     got = {r.sink: r.rows for r in read_metrics(spark, f"{scratch}/metrics").collect()}
-    assert got == {"raw": batch.count(), "validated": sensors.validated_readings(batch).count()}
+    assert got == {"input": batch.count(), "raw": batch.count(), "validated": sensors.validated_readings(batch).count()}
 
 
 def test_stateful_reports_on_a_stream_equal_the_batch(spark, odd_dir, scratch):
@@ -211,12 +210,12 @@ def test_latest_readings_stream_keeps_the_current_state(spark, odd_dir, scratch)
     stream_jobs.run_latest_readings(spark, source, paths)
     land(messages.filter(F.col("partition") >= 3), topic)
     stream_jobs.run_latest_readings(spark, source, paths)
-    state = spark.read.parquet(paths.sink("latest").path)
+    state = stream_jobs.current_readings(spark, paths)
     expected = sensors.latest_reading(sensors.validated_readings(messages, ["partition", "offset", "timestamp"]))
     assert state.exceptAll(expected).isEmpty() and expected.exceptAll(state).isEmpty()
 
 
-def test_running_query_records_batch_sizes_from_progress(spark, odd_dir, scratch):
+def test_running_query_records_batch_sizes(spark, odd_dir, scratch):
     import time
 
     from riverbank.streaming.sinks import read_metrics, run_fan_out
@@ -256,3 +255,39 @@ def test_stream_to_http_insert_endpoint(spark, odd_dir, scratch):
     expected = sensors.validated_readings(messages).select(*stream_jobs.SERVING_COLUMNS).collect()
     key = lambda r: tuple(str(r[c]) for c in stream_jobs.SERVING_COLUMNS)
     assert sorted(map(key, posted)) == sorted(map(key, [r.asDict() for r in expected]))
+
+
+def test_counts_survive_a_failed_run(spark, odd_dir, scratch):
+    messages = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
+    land(messages, f"{scratch}/topic")
+    source = TopicSource(path=f"{scratch}/topic", max_per_trigger=CAP)
+    paths = stream_jobs.StreamPaths(f"{scratch}/job")
+
+    class Failing:
+        """Writes like the folder sink, but breaks at the third batch."""
+
+        observed_write = True
+
+        def write(self, rows, batch_id):
+            if batch_id == 2:
+                raise RuntimeError("sink is down")
+            paths.sink("raw").write(rows, batch_id)
+
+    with pytest.raises(Exception):
+        stream_jobs.run_fan_out_job(spark, source, paths, {"raw": Failing()}, routes=("raw",))
+    stream_jobs.run_fan_out_job(spark, source, paths, routes=("raw",))
+    counts = stream_jobs.batch_counts(spark, paths).collect()
+    assert sum(row.row_count for row in counts) == messages.count()
+    assert [row.rows for row in stream_jobs.sink_totals(spark, paths, ["raw"]).collect()] == [messages.count()]
+
+
+def test_batch_sample_holds_up_to_five_messages_of_each_batch(spark, odd_dir, scratch):
+    messages = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
+    land(messages, f"{scratch}/topic")
+    paths = stream_jobs.StreamPaths(f"{scratch}/job")
+    stream_jobs.run_fan_out_job(spark, TopicSource(path=f"{scratch}/topic", max_per_trigger=CAP), paths, routes=("sample",))
+    sample = paths.sink("sample").read(spark, keep_batch=True)
+    sizes = {row.batch_id: row.row_count for row in stream_jobs.batch_counts(spark, paths).collect()}
+    assert {row.batch_id: row["count"] for row in sample.groupBy("batch_id").count().collect()} == {
+        batch: min(5, size) for batch, size in sizes.items()}
+    assert sample.drop("batch_id").exceptAll(stream_jobs.raw_rows(messages)).isEmpty()
