@@ -13,6 +13,7 @@ from riverbank.functions.columns import as_col
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 DATETIME_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+ISO_DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
 BATCH_LABEL_FORMAT = "yyyyMMdd_HHmmss"
 
 
@@ -24,9 +25,10 @@ def parse_date(value, fmt: str = "yyyy-MM-dd") -> Column:
 
 
 def parse_timestamp(value) -> Column:
-    """ISO 8601 text to timestamp in the session zone; unreadable or
+    """ISO 8601 text to timestamp in the session zone; unreadable, partial or
     impossible times give NULL instead of failing the query."""
-    return F.try_to_timestamp(as_col(value))
+    text = as_col(value)
+    return F.when(text.rlike(ISO_DATETIME_PATTERN), F.try_to_timestamp(text))
 
 
 def format_timestamp(value, fmt: str = DATETIME_TEXT_FORMAT) -> Column:
@@ -119,11 +121,20 @@ def is_json_object(text) -> Column:
     """True when the text is one well-formed JSON object.
 
     ``json_object_keys`` gives NULL for broken JSON, empty text and any valid
-    JSON that is not an object, which is exactly the test needed.
+    JSON that is not an object, but overlooks text after the object.
+    """
+    return F.json_object_keys(as_col(text)).isNotNull() & is_single_document(text)
+
+
+def is_single_document(text) -> Column:
+    """True when nothing but white space follows the text's JSON value.
+
+    Inside brackets, such a text is an array of exactly one element.
     """
-    return F.json_object_keys(as_col(text)).isNotNull()
+    return F.json_array_length(F.concat(F.lit("["), as_col(text), F.lit("]"))) == 1
 
 
 def trim_whitespace(value) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(as_col(value), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any kind, non-breaking and
+    ideographic spaces included."""
+    return F.regexp_replace(as_col(value), r"(?U)^\s+|\s+$", "")

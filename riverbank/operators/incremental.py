@@ -50,7 +50,8 @@ def incremental_append(spark: SparkSession, source: DataFrame, table: str, curso
     if is_first_run(spark, table):
         return publish_table(source, table) if not spark.catalog.tableExists(table) else _append(source, table)
     mark = high_water_mark(spark.table(table), cursor)
-    new_rows = rows_after(source, cursor, mark)
+    # A filled table without any cursor value gives no point to go on from.
+    new_rows = source.limit(0) if mark is None else rows_after(source, cursor, mark)
     return _append(new_rows, table)
 
 

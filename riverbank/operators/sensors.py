@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from riverbank.functions.scalars import format_timestamp, hour_start, is_json_object, parse_timestamp, utc_date
+from riverbank.functions.scalars import format_timestamp, hour_start, is_json_object, is_single_document, parse_timestamp, utc_date
 
 READING_SCHEMA = StructType([
     StructField("sensor_id", StringType(), True),
@@ -30,6 +30,8 @@ MESSAGE_SCHEMA = StructType([
     StructField("timestamp", StringType(), True),
     StructField("value", READING_SCHEMA, True),
 ])
+# Only standard JSON is read: no single quotes, no NaN or infinity.
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 READING_COLUMNS = ["message_id", "event_time", "sensor_id", "temperature", "humidity", "pressure"]
 VALID, INVALID = "valid_format", "invalid_format"
 # Accuracy of the percentile sketches (rank error at most n / 10,000) and
@@ -53,7 +55,7 @@ def decode(envelope: DataFrame, keep: list[str] | None = None) -> DataFrame:
     along, placed first.
     """
     keep = keep or []
-    message = F.from_json(payload_text(), MESSAGE_SCHEMA)
+    message = F.when(is_single_document(payload_text()), F.from_json(payload_text(), MESSAGE_SCHEMA, JSON_OPTIONS))
     staged = envelope.select(*[F.col(c).alias(f"__{c}") for c in keep], message.alias("__m"))
     return staged.select(
         *[F.col(f"__{c}").alias(c) for c in keep],

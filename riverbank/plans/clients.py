@@ -56,11 +56,11 @@ def land_batches(documents: DataFrame, root: str) -> None:
     """Write documents as JSON Lines under ``root/batch=<name>``.
 
     Only the batch folders present in ``documents`` are replaced.  NULL
-    attributes are written as JSON null.  Each task writes the batches it
-    holds (no shuffle), so a large batch is spread over many files.
+    attributes are written as JSON null.  Rows are gathered by batch first, so
+    there are few files; a large batch is still split over several tasks.
     """
     (
-        documents.write.mode("overwrite")
+        documents.hint("rebalance", BATCH_COLUMN).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", False)
         .partitionBy(BATCH_COLUMN)

@@ -380,7 +380,8 @@ def daily_distinct_customers_approx(spark: SparkSession, source_dir: str) -> Dat
 def order_value_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate order-total percentiles per month and currency."""
     use_utc(spark)
-    latest = incremental.latest_versions(read_source(spark, source_dir, "raw_orders"), "order_id", "updated_at")
+    orders = read_source(spark, source_dir, "raw_orders").select("order_id", "updated_at", "order_date", "total_amount", "currency")
+    latest = incremental.latest_versions(orders, "order_id", "updated_at")
     return order_ops.order_value_quantiles(latest)
 
 

@@ -9,11 +9,13 @@ declared; ticker bodies are JSON arrays of flat objects.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from riverbank.functions.scalars import hour_start, is_json_object, utc_date
+from riverbank.functions.scalars import hour_start, is_json_object, is_single_document, utc_date
 from riverbank.operators.filters import json_array_rows
 from riverbank.session import fresh_namespace, run_dir, use_utc
 from riverbank.sinks.tables import append_table, publish_table
@@ -33,7 +35,8 @@ FORECAST_SCHEMA = StructType([
         StructField("windspeed", DoubleType(), True),
     ]), True),
 ])
-LANDING_SCHEMA = "request_id bigint, params string, fetched_at timestamp, body string"
+LANDING_SCHEMA = "params string, fetched_at timestamp, request_id bigint, body string"
+SNAPSHOT_COLUMNS = ["params", "fetched_at", "request_id", "body"]
 OBSERVATION_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm"
 REPEAT_WINDOW_SECONDS = 60
 # Landed JSON keeps timestamps to the microsecond (Spark's default drops
@@ -48,14 +51,21 @@ def successful(responses: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
-def land_snapshot(rows: DataFrame, path: str) -> bool:
-    """Replace the snapshot at ``path`` with ``rows`` (JSON Lines), but only
-    when there is at least one row: with nothing fetched the previous
-    snapshot stays.  Returns whether it was replaced."""
-    if rows.isEmpty():
-        return False
-    rows.write.mode("overwrite").option("timestampFormat", TIMESTAMP_TEXT).json(path)
-    return True
+def land_snapshot(rows: DataFrame, path: str) -> None:
+    """Store ``rows`` (JSON Lines) under ``path``, one folder per location.
+
+    Only the locations in ``rows`` are replaced; the payload of a location
+    whose fetch failed stays.
+    """
+    (rows.withColumn("location", F.coalesce("params", F.lit(""))).hint("rebalance", "location")
+     .write.mode("overwrite").partitionBy("location")
+     .option("partitionOverwriteMode", "dynamic").option("timestampFormat", TIMESTAMP_TEXT).json(path))
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The stored payload of every location; no rows if nothing was ever fetched."""
+    return read_json_documents(spark, path, LANDING_SCHEMA, multiline=False,
+                               options={"timestampFormat": TIMESTAMP_TEXT}).select(*SNAPSHOT_COLUMNS)
 
 
 def flatten_forecasts(landed: DataFrame) -> DataFrame:
@@ -92,15 +102,12 @@ def load_weather(spark: SparkSession, responses: DataFrame, landing_path: str, t
                  locations_only: bool = False) -> DataFrame:
     """Fetched responses to the weather serving table.
 
-    Successful forecast payloads are first landed as a snapshot (so the
-    fetch is never repeated by a later action), read back as JSON Lines
-    under the landing schema, flattened and appended.
+    ``responses`` are those of one run: each successful forecast is flattened
+    and appended once, and the latest payload of each location replaces the
+    one stored under ``landing_path``.
     """
-    fetched = successful(responses, "forecast").select("request_id", "params", "fetched_at", "body")
-    land_snapshot(fetched, landing_path)
-    landed = read_json_documents(spark, landing_path, LANDING_SCHEMA, multiline=False,
-                                 options={"timestampFormat": TIMESTAMP_TEXT})
-    rows = flatten_forecasts(landed)
+    land_snapshot(latest_snapshots(responses), landing_path)
+    rows = flatten_forecasts(successful(responses, "forecast"))
     return append_or_create(weather_location(rows) if locations_only else rows, table)
 
 
@@ -111,12 +118,14 @@ def fetch_and_load_weather(spark: SparkSession, requests: DataFrame, transport,
 
     ``requests`` holds ``request_id, endpoint, url, params``; the fetch runs
     on the executors (one transport session per partition) and its result
-    is written to ``responses_path`` before anything reads it, so no later
-    action fetches again.
+    is written to a folder of this run under ``responses_path`` before
+    anything reads it, so no later action fetches again and no later run
+    loads it again.
     """
+    path = f"{responses_path.rstrip('/')}/run={uuid.uuid4().hex}"
     fetched = fetch_json(requests, transport).withColumn("fetched_at", F.current_timestamp())
-    fetched.write.mode("append").option("timestampFormat", TIMESTAMP_TEXT).parquet(responses_path)
-    return load_weather(spark, spark.read.parquet(responses_path), landing_path, table, locations_only)
+    fetched.write.parquet(path)
+    return load_weather(spark, spark.read.parquet(path), landing_path, table, locations_only)
 
 
 def latest_snapshots(responses: DataFrame) -> DataFrame:
@@ -150,8 +159,7 @@ def is_valid_json(text) -> F.Column:
     col = F.col(text) if isinstance(text, str) else text
     scalar = r"^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null|\"([^\"\\\\]|\\\\.)*\")\s*$"
     return (
-        F.json_object_keys(col).isNotNull()
-        | F.json_array_length(col).isNotNull()
+        ((F.json_object_keys(col).isNotNull() | F.json_array_length(col).isNotNull()) & is_single_document(col))
         | col.rlike(scalar)
     )
 
@@ -187,15 +195,17 @@ def with_repeat_flags(responses: DataFrame, window_seconds: int = REPEAT_WINDOW_
 def fetch_outcomes(responses: DataFrame) -> DataFrame:
     """Per endpoint and UTC day: requests, successes, failures by kind,
     status-200 bodies that are not valid JSON, and repeated forecast fetches."""
-    rows = with_repeat_flags(responses)
+    # Bodies can be large; only their validity is carried through the shuffles.
     status = F.col("status")
+    bad = (status == 200) & (F.col("body").isNull() | ~is_valid_json("body"))
+    rows = with_repeat_flags(responses.select("request_id", "endpoint", "params", "fetched_at", "status", bad.alias("bad_json")))
     return rows.groupBy("endpoint", utc_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(status == 200).alias("ok"),
         F.count_if(status.between(400, 499)).alias("client_errors"),
         F.count_if(status.between(500, 599)).alias("server_errors"),
         F.count_if(status.isNull()).alias("no_response"),
-        F.count_if((status == 200) & (F.col("body").isNull() | ~is_valid_json("body"))).alias("bad_json"),
+        F.count_if("bad_json").alias("bad_json"),
         F.count_if(F.col("repeat_fetch")).alias("repeat_fetches"),
     )
 
@@ -234,8 +244,7 @@ def weather_latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest successful payload per location, landed and read back."""
     path = run_dir(spark, "weather_snapshot")
     land_snapshot(latest_snapshots(responses(spark, source_dir)), path)
-    return read_json_documents(spark, path, "params string, fetched_at timestamp, request_id bigint, body string",
-                               multiline=False, options={"timestampFormat": TIMESTAMP_TEXT})
+    return read_snapshot(spark, path)
 
 
 def weather_hourly_by_location(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -108,10 +108,9 @@ def append_by_month(df: DataFrame, table: str, date_col: str, files_per_month: i
     """Append rows to a month-partitioned table, each into its month's
     partition (rows without a date into the NULL partition).
 
-    By default every task writes the months it holds (no shuffle).
-    ``files_per_month`` instead shuffles rows by month and a hash of the row
-    into that many groups, bounding the files per month while a busy month
-    is still written by several tasks.
+    By default rows are gathered by month, and adaptive execution splits busy
+    months, so files are few and of even size.  ``files_per_month`` instead
+    fixes the number of groups that a month's rows are hashed into.
     """
     month = month_column(date_col)
     target_columns = [c for c in df.sparkSession.table(table).columns if c != month]
@@ -119,4 +118,6 @@ def append_by_month(df: DataFrame, table: str, date_col: str, files_per_month: i
     if files_per_month:
         spread = F.pmod(F.xxhash64(*target_columns), F.lit(files_per_month))
         with_month = with_month.repartition(F.col(month), spread)
+    else:
+        with_month = with_month.hint("rebalance", month)
     with_month.write.mode("append").insertInto(table)

@@ -83,3 +83,15 @@ def test_every_message_is_validated_or_rejected(spark, odd_dir):
     messages = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
     assert (sensors.validated_readings(messages).count() + sensors.rejected_messages(messages).count()
             == messages.count())
+
+
+def test_malformed_messages_are_refused(spark):
+    # Messages made up for the test: each is broken in one way.
+    good = '{"id": "1", "timestamp": "2025-03-01T10:00:00", "value": {"sensor_id": "s", "temperature": 1.5}}'
+    texts = [good, good + " more", good.replace("1.5", "NaN"), good.replace("2025-03-01T10:00:00", "12:30"),
+             good.replace("2025-03-01T10:00:00", "2025")]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "offset long, value binary")
+    found = {r.offset: r for r in sensors.decode(rows, ["offset"]).collect()}
+    assert (found[0].sensor_id, found[0].event_time) == ("s", "2025-03-01 10:00:00")
+    assert found[1].sensor_id is None and found[2].temperature is None
+    assert found[3].event_time is None and found[4].event_time is None

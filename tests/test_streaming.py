@@ -185,6 +185,12 @@ def test_weather_flow_fetches_once_and_loads(spark, scratch):
         (1, 1.5, "iso8601", "2025-03-01T10:00", 3.5)]
     statuses = sorted((r.request_id, r.status) for r in spark.read.parquet(f"{scratch}/responses").collect())
     assert statuses == [(1, 200), (2, 404)]
+    # A second good run adds its own rows once; a failed one adds none and keeps what is stored.
+    again = requests.withColumn("request_id", F.col("request_id") + 10)
+    for answers in (transport, RecordedWeather({})):
+        weather.fetch_and_load_weather(spark, again, answers, f"{scratch}/responses", f"{scratch}/landing", table)
+    assert sorted(r.request_id for r in spark.table(table).collect()) == [1, 11]
+    assert [r.request_id for r in weather.read_snapshot(spark, f"{scratch}/landing").collect()] == [11]
 
 
 def test_published_stream_decodes_back(spark, odd_dir, scratch):
