@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 LENGTH = 50
 ANCHOR = 8
 #: Texts are cut into pieces of so many bytes, which overlap by ``LENGTH - 1``.
-PIECE = 1 << 22
+PIECE = 1 << 21
 #: Bytes of text for each range of suffixes.
-RANGE_BYTES = 1 << 23
+RANGE_BYTES = 1 << 21
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_at(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from every place of ``data`` as one big-endian number."""
-    return np.lib.stride_tricks.as_strided(data.view(np.uint8), (len(data) - 7, 8), (1, 1)).copy().view(">u8").ravel().astype(np.uint64)
+    """The eight bytes from every place of ``data`` as one big-endian number; a view, not a copy."""
+    return np.ndarray(max(len(data) - 7, 0), ">u8", np.ascontiguousarray(data), strides=(1,))
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -44,7 +44,7 @@ def anchored_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     Returns the first start of each group, the number of runs in it, the
     anchor's place and its bytes as a number.
     """
-    words = words_at(data)
+    words = words_at(data).astype(np.uint64)
     rank = words * MIX
     rank ^= rank >> np.uint64(29)
     rank = (rank * MIX) >> np.uint64(24) << np.uint64(24) | np.arange(len(words), dtype=np.uint64)
@@ -95,7 +95,7 @@ def equal_groups(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     words = words_at(data)
     kept, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
     for at in [*range(0, LENGTH - 7, 8), LENGTH - 8]:
-        digit = words[starts[kept] + at]
+        digit = words[starts[kept] + at].astype(np.uint64)
         order = np.lexsort((digit, group))
         kept, group, digit = kept[order], group[order], digit[order]
         new = np.ones(len(kept), bool)
@@ -151,7 +151,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                                 np.dtype({"names": ["row", "place", "runs", "anchor"], "formats": ["<i8", "<u4", "u1", "u1"]}))
         runs = records["runs"].astype(np.int64)
         offsets = np.cumsum(runs + LENGTH - 1) - (runs + LENGTH - 1)
-        lead = words_at(data)[offsets + records["anchor"]]
+        lead = words_at(data)[offsets + records["anchor"]].astype(np.uint64)
         _, same, count = np.unique(lead, return_inverse=True, return_counts=True)
         shared = np.flatnonzero(count[same] > 1)
         starts = ragged(offsets[shared], runs[shared])
