@@ -24,6 +24,10 @@ ANCHOR = 8
 PIECE = 1 << 21
 #: Bytes of text for each range of suffixes.
 RANGE_BYTES = 1 << 21
+#: About so much text, or a thousandth if that is more, is sampled for the splitters.
+SAMPLE_BYTES = 1 << 24
+#: A run reaches at least so far past one end of its anchor.
+SIDE = (LENGTH - ANCHOR) // 2
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,69 +110,154 @@ def equal_groups(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     return kept, group
 
 
+def mixed(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ words) * MIX
+    return hashes ^ hashes >> np.uint64(29)
+
+
+def side_by_side(words: np.ndarray, at: np.ndarray, sizes: np.ndarray, *before: np.ndarray,
+                 ties: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal stretches of bytes next to each other, and which of them equal the one before.
+
+    ``before`` are keys that the order follows first; ``ties`` orders equal
+    stretches.  A hash only steers the order: whether two are equal is decided
+    by their bytes.
+    """
+    steps = range(0, 2 * LENGTH - ANCHOR, 8)
+    hashes = sizes.astype(np.uint64)
+    for step in steps:
+        hashes = mixed(hashes, words[at + np.minimum(step, sizes - 8)].astype(np.uint64))
+    order = np.lexsort([*([] if ties is None else [ties]), hashes, *before])
+    hashes, sizes, at = hashes[order], sizes[order], at[order]
+    again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (sizes[1:] == sizes[:-1])) + 1
+    for step in steps:
+        shift = np.minimum(step, sizes[again] - 8)
+        again = again[words[at[again] + shift] == words[at[again - 1] + shift]]
+    equal = np.zeros(len(order), bool)
+    equal[again] = True
+    return order, equal
+
+
+def side_hash(words: np.ndarray, anchor: np.ndarray, sign: int) -> np.ndarray:
+    """Hash of the ``SIDE + 8`` bytes from the anchor on (``sign`` 1), or up to its end (-1)."""
+    hashes = words[anchor].astype(np.uint64)
+    for step in (8, 16, SIDE):
+        hashes = mixed(hashes, words[anchor + sign * step].astype(np.uint64))
+    return hashes
+
+
+def shared(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(values)
+    equal = values[order][1:] == values[order][:-1]
+    out = np.zeros(len(values), bool)
+    out[order] = np.append(equal, False) | np.append(False, equal)
+    return out
+
+
+def into_ranges(data: np.ndarray, splitters: np.ndarray, first: np.ndarray, runs: np.ndarray, anchor: np.ndarray,
+                lead: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Range of every group of runs, with its first start, number of runs and anchor.
+
+    An anchor so frequent that it fills several ranges is dealt over them by
+    the bytes beside it: those after it for runs that reach ``SIDE`` bytes
+    past it, those before it for the others.
+    """
+    low, high = (np.searchsorted(splitters, lead >> np.uint64(12), side) for side in ("left", "right"))
+    heavy = high - low > 1
+    if not heavy.any():
+        return high, first, runs, anchor
+    words, parts = words_at(data), [(high[~heavy], first[~heavy], runs[~heavy], anchor[~heavy])]
+    first, runs, anchor, low, wide = first[heavy], runs[heavy], anchor[heavy], low[heavy], (high - low)[heavy]
+    early = np.clip(anchor - SIDE - first, 0, runs)
+    for sign, begin, count in ((-1, first, early), (1, first + early, runs - early)):
+        some = count > 0
+        spread = (side_hash(words, anchor[some], sign) >> np.uint64(20)).astype(np.int64) % wide[some]
+        parts.append((low[some] + 1 + spread, begin[some], count[some], anchor[some]))
+    return tuple(np.concatenate(columns) for columns in zip(*parts))
+
+
+RECORD = np.dtype([("row", "<i8"), ("place", "<u4"), ("runs", "u1"), ("anchor", "u1"), ("again", "?")])
+
+
+def hits_in_range(data: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Document and place of every run that a smaller document also has, and how many follow at once."""
+    words, row = words_at(data), records["row"]
+    runs, place = records["runs"].astype(np.int64), records["place"].astype(np.int64)
+    sizes = runs + LENGTH - 1
+    offsets = np.cumsum(sizes * ~records["again"]) - sizes
+    # Of equal surroundings only those in the smallest document have to be compared further.
+    order, again = side_by_side(words, offsets, sizes, ties=row)
+    heads = np.flatnonzero(~again)
+    copied = row[order] > np.repeat(row[order][heads], np.diff(np.append(heads, len(order))))
+    whole, rest = order[copied], order[~copied]
+    # A run reaches SIDE bytes past its anchor on one side at least, so it has no equal unless these recur.
+    anchor = offsets[rest] + records["anchor"][rest]
+    early = np.clip(anchor - SIDE - offsets[rest], 0, runs[rest])
+    starts, record = [], []
+    for sign, begin, count in ((-1, offsets[rest], early), (1, offsets[rest] + early, runs[rest] - early)):
+        some = np.flatnonzero(count)
+        some = some[shared(side_hash(words, anchor[some], sign))]
+        starts.append(ragged(begin[some], count[some]))
+        record.append(np.repeat(rest[some], count[some]))
+    starts, record = np.concatenate(starts), np.concatenate(record)
+    kept, group = equal_groups(data, starts)
+    edge = np.flatnonzero(np.diff(group, prepend=-1))
+    owner = row[record[kept]]
+    least = np.repeat(np.minimum.reduceat(owner, edge) if len(edge) else edge, np.diff(np.append(edge, len(kept))))
+    hit = kept[owner > least]
+    return (np.concatenate([row[whole], row[record[hit]]]),
+            np.concatenate([place[whole], place[record[hit]] + starts[hit] - offsets[record[hit]]]),
+            np.concatenate([runs[whole], np.ones(len(hit), np.int64)]))
+
+
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``row``, ``start`` and ``stop`` of run starts whose run also starts in a smaller ``row``.
+    """``row``, ``start`` and ``stop`` of bytes covered by runs that also start in a smaller ``row``.
 
     ``docs`` has ``row`` (a long that orders the documents) and ``text``.
     """
-    spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = int(size // RANGE_BYTES) + 1
 
     def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for data, starts, _, _ in pieces_of(frames):
-            lead = anchored_runs(data, starts)[3]
-            yield pd.DataFrame({"lead": (lead[::97] >> np.uint64(1)).astype(np.int64)})
+            yield pd.DataFrame({"lead": (anchored_runs(data, starts)[3][::7] >> np.uint64(12)).astype(np.int64)})
 
-    share = max(1, size // (64 << 20))  # about 64 MB of text
+    share = max(1, min(size // SAMPLE_BYTES, 1000))
     leads = docs.where(F.pmod(F.xxhash64("row"), F.lit(share)) == 0).mapInPandas(sample, "lead long")
     cuts = leads.approxQuantile("lead", [k / ranges for k in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
-    splitters = np.unique(np.array(cuts or [], float)).astype(np.uint64) << np.uint64(1)
+    splitters = np.sort(np.array(cuts or [], float)).astype(np.uint64)
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pack = zstandard.ZstdCompressor(level=1)
         for data, starts, docs_at, places in pieces_of(frames):
-            first, runs, anchor, lead = anchored_runs(data, starts)
-            at = np.searchsorted(starts, first)
-            records = np.rec.fromarrays(
-                [docs_at[at], places[at], runs, anchor - first], dtype="i8,u4,u1,u1", names="row,place,runs,anchor") \
-                if len(first) else np.recarray(0, "i8,u4,u1,u1")
-            bucket = np.searchsorted(splitters, lead, "right")
-            order = np.lexsort((lead, bucket))
-            edges = np.searchsorted(bucket[order], np.arange(len(splitters) + 2))
+            if not len(starts):
+                continue
+            bucket, first, runs, anchor = into_ranges(data, splitters, *anchored_runs(data, starts))
+            words, at = words_at(data), np.searchsorted(starts, first)
+            order, again = side_by_side(words, first, runs + LENGTH - 1, words[anchor] >> np.uint64(32), bucket)
+            again[1:] &= bucket[order][1:] == bucket[order][:-1]
+            records = np.empty(len(order), RECORD)
+            for name, column in zip(RECORD.names, (docs_at[at], places[at], runs, anchor - first)):
+                records[name] = column[order]
+            records["again"] = again
+            edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
             rows = []
-            for k in range(len(splitters) + 1):
-                mine = order[edges[k]:edges[k + 1]]
-                if len(mine):
-                    near = data[ragged(first[mine], runs[mine] + LENGTH - 1)]
-                    rows.append((k, pack.compress(near.tobytes()), pack.compress(records[mine].tobytes())))
+            for a, b in zip(edges, edges[1:]):
+                own = order[a:b][~again[a:b]]
+                near = data[ragged(first[own], runs[own] + LENGTH - 1)]
+                rows.append((bucket[order[a]], pack.compress(near.tobytes()), pack.compress(records[a:b].tobytes())))
             yield pd.DataFrame(rows, columns=["range", "near", "records"])
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor()
-        data = np.frombuffer(b"".join(map(unpack.decompress, frame["near"])), np.uint8)
-        records = np.frombuffer(b"".join(map(unpack.decompress, frame["records"])),
-                                np.dtype({"names": ["row", "place", "runs", "anchor"], "formats": ["<i8", "<u4", "u1", "u1"]}))
-        runs = records["runs"].astype(np.int64)
-        offsets = np.cumsum(runs + LENGTH - 1) - (runs + LENGTH - 1)
-        lead = words_at(data)[offsets + records["anchor"]].astype(np.uint64)
-        _, same, count = np.unique(lead, return_inverse=True, return_counts=True)
-        shared = np.flatnonzero(count[same] > 1)
-        starts = ragged(offsets[shared], runs[shared])
-        record = np.repeat(shared, runs[shared])
-        row = records["row"][record]
-        place = records["place"][record].astype(np.int64) + starts - offsets[record]
-        kept, group = equal_groups(data, starts)
-        if not len(kept):
-            return pd.DataFrame({"row": [], "start": [], "stop": []})
-        edge = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        least = np.repeat(np.minimum.reduceat(row[kept], edge), np.diff(np.append(edge, len(kept))))
-        hit = kept[row[kept] > least]
-        order = np.lexsort((place[hit], row[hit]))
-        row, place = row[hit][order], place[hit][order]
-        first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1))) if len(row) else np.array([], int)
-        last = np.append(first[1:], len(row)) - 1 if len(row) else first
-        return pd.DataFrame({"row": row[first], "start": place[first], "stop": place[last] + LENGTH})
+        near, records = (b"".join(map(unpack.decompress, frame[name])) for name in ("near", "records"))
+        row, place, runs = hits_in_range(np.frombuffer(near, np.uint8), np.frombuffer(records, RECORD))
+        order = np.lexsort((place, row))
+        row, place, stop = row[order], place[order], (place + runs)[order]
+        first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (place[1:] > stop[:-1]))[:len(row)])
+        last = np.append(first[1:], len(row))[:len(first)] - 1
+        return pd.DataFrame({"row": row[first], "start": place[first], "stop": stop[last] + LENGTH - 1})
 
     dealt = docs.where(F.octet_length("text") >= LENGTH).mapInPandas(deal, "range int, near binary, records binary")
     return dealt.groupBy("range").applyInPandas(compare, "row long, start long, stop long")

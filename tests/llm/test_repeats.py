@@ -50,6 +50,15 @@ def test_pieces_of_long_texts_and_many_ranges(documents, monkeypatch):
     check(documents([text, text[300:2900] + "x" + text[2900:], text[::-1]]))
 
 
+def test_a_passage_that_fills_several_ranges(documents, monkeypatch):
+    rng = random.Random(5)
+    monkeypatch.setattr(repeats, "RANGE_BYTES", 500)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = letters(55)
+    texts = [letters(rng.randrange(30)) + passage[rng.randrange(6):] + letters(rng.randrange(30)) for _ in range(150)]
+    check(documents(texts + texts[:40]))
+
+
 def test_documents(spark, sf001):
     rows = check(spark.read.parquet(os.path.join(sf001, "documents.parquet")))
     assert any(row.spans for row in rows)
