@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -66,28 +67,24 @@ def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return word, np.minimum(place, 3), data.astype(np.uint64), context
 
 
-def slots(context: np.ndarray, value: np.ndarray, bit: int) -> np.ndarray:
-    """Table slots of every predictor (rows) for one bit of each byte."""
-    node = (np.uint64(1 << bit) | value >> np.uint64(8 - bit)) * np.uint64(0x9E3779B97F4A7C15)
-    out = []
-    for k, order in enumerate(ORDERS):
-        seen = context & np.uint64((1 << 8 * order) - 1)
-        mixed = (seen * np.uint64(0xD6E8FEB86659FD93) ^ node) * np.uint64(0xFF51AFD7ED558CCD)
-        out.append((mixed >> np.uint64(64 - TABLE_BITS)).astype(np.int64) + (k << TABLE_BITS))
-    return np.array(out)
+def slots(context: np.ndarray, value: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit of the bytes, from the highest: the table slots of every predictor (rows), and the bits."""
+    masks = np.array([(1 << 8 * order) - 1 for order in ORDERS], np.uint64)[:, None]
+    seen = (context & masks) * np.uint64(0xD6E8FEB86659FD93)
+    tables = np.arange(len(ORDERS))[:, None] << TABLE_BITS
+    for bit in range(8):
+        node = (np.uint64(1 << bit) | value >> np.uint64(8 - bit)) * np.uint64(0x9E3779B97F4A7C15)
+        at = (seen ^ node) * np.uint64(0xFF51AFD7ED558CCD) >> np.uint64(64 - TABLE_BITS)
+        yield at.view(np.int64) + tables, (value >> np.uint64(7 - bit) & np.uint64(1)).view(np.int64)
 
 
 def count_bits(words: list[bytes], counts: np.ndarray) -> np.ndarray:
     """How often each slot was visited, and how often the bit was one."""
     word, _, value, context = spell(words)
-    size, times = len(ORDERS) << TABLE_BITS, counts[word].astype(float)
-    table = np.zeros((2, size), np.float32)
-    for bit in range(8):
-        at = slots(context, value, bit)
-        one = (value >> np.uint64(7 - bit) & np.uint64(1)).astype(float)
-        for k, weights in enumerate((times, times * one)):
-            table[k] += np.bincount(at.ravel(), np.tile(weights, len(ORDERS)), size).astype(np.float32)
-    return table
+    size = len(ORDERS) << TABLE_BITS
+    at = np.concatenate([(at + one * size).ravel() for at, one in slots(context, value)])
+    zeros, ones = np.bincount(at, np.tile(counts[word].astype(float), 8 * len(ORDERS)), 2 * size).reshape(2, size)
+    return np.array([zeros + ones, ones], np.float32)
 
 
 @dataclass
@@ -98,27 +95,32 @@ class Mixer:
     weights: np.ndarray
     refined: np.ndarray
 
-    def votes(self, at: np.ndarray, place: np.ndarray, one: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Each predictor's vote and the gate: the place in the word and how many predictors know the context.
+    @cached_property
+    def votes(self) -> np.ndarray:
+        """Each slot's vote: as it stands, and in training without the bit itself, by its value (0 or 1)."""
+        n, n1 = self.table.astype(float)
+        chances = [(np.clip(n1 - own, 0, np.maximum(n - less, 0)) + 0.2) / (np.maximum(n - less, 0) + 0.4)
+                   for less, own in ((0, 0), (1, 0), (1, 1))]
+        return stretch(np.clip(chances, 1e-6, 1 - 1e-6)).astype(np.float32)
+
+    @cached_property
+    def known(self) -> np.ndarray:
+        """Whether each slot was visited at least twice; in training (row 1) not counting the bit itself."""
+        return np.array([self.table[0] >= 2, self.table[0] >= 3]).view(np.int8)
 
-        ``one`` is given in training: the bit itself then does not count.
-        """
-        n, n1 = self.table[0][at], self.table[1][at]
-        if one is not None:
-            n, n1 = np.maximum(n - 1, 0), np.maximum(n1 - one, 0)
-        known = (n >= 2).sum(0)
-        chance = np.clip((np.minimum(n1, n) + 0.2) / (n + 0.4), 1e-6, 1 - 1e-6)
-        return stretch(chance), place * (len(ORDERS) + 1) + known
+    def mix(self, at: np.ndarray, place: np.ndarray, votes: np.ndarray, training: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The mixed vote and its gate: the place in the word and how many predictors know the context."""
+        gate = place * (len(ORDERS) + 1) + self.known[int(training)].take(at).sum(0)
+        return np.einsum("nk,kn->n", self.weights[gate], votes), gate
 
     def learn(self, words: list[bytes], counts: np.ndarray, moments: np.ndarray, step: int) -> None:
         """One online step of the weights, and of the table of outcomes."""
         word, place, value, context = spell(words)
         times = counts[word].astype(float)
         slope, total = np.zeros_like(self.weights), np.full(GATES, 1e-9)
-        for bit in range(8):
-            one = (value >> np.uint64(7 - bit) & np.uint64(1)).astype(float)
-            vote, gate = self.votes(slots(context, value, bit), place, one)
-            mixed = (self.weights[gate].T * vote).sum(0)
+        for at, one in slots(context, value):
+            vote = self.votes.take(at + (1 + one) * self.votes.shape[1])
+            mixed, gate = self.mix(at, place, vote, True)
             error = (one - squash(mixed)) * times
             for k in range(len(ORDERS)):
                 slope[:, k] += np.bincount(gate, error * vote[k], GATES)
@@ -137,10 +139,8 @@ class Mixer:
         word, place, value, context = spell(words)
         total = np.zeros(len(value))
         outcome = stretch((self.refined[1] + 0.5) / (self.refined[0] + 1))
-        for bit in range(8):
-            one = value >> np.uint64(7 - bit) & np.uint64(1)
-            vote, gate = self.votes(slots(context, value, bit), place, None)
-            mixed = (self.weights[gate].T * vote).sum(0)
+        for at, one in slots(context, value):
+            mixed, gate = self.mix(at, place, self.votes[0].take(at), False)
             cell = gate * BINS + np.clip(np.rint(mixed * 2) + BINS // 2, 0, BINS - 1).astype(int)
             trust = np.where(self.refined[0][cell] >= 1000, 0.25, 0.0)
             p = squash((1 - trust) * mixed + trust * outcome[cell])
