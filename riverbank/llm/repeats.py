@@ -228,8 +228,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     cuts = leads.approxQuantile("lead", [k / ranges for k in range(1, ranges)], 0.1 / ranges) if ranges > 1 else []
     splitters = np.sort(np.array(cuts or [], float)).astype(np.uint64)
 
+    # Some text that primes the compressor; it affects the size of what is shuffled and nothing else.
+    common = " ".join(["", *(each[0] for each in docs.where(F.octet_length("text") >= LENGTH)
+                             .select(F.substring("text", 1, 2000)).limit(64).collect())]).encode().ljust(LENGTH)
+
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pack = zstandard.ZstdCompressor(level=1)
+        primer = zstandard.ZstdCompressionDict(common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        primer.precompute_compress(level=5)
+        pack, pack_records = zstandard.ZstdCompressor(level=5, dict_data=primer), zstandard.ZstdCompressor(level=1)
         for data, starts, docs_at, places in pieces_of(frames):
             if not len(starts):
                 continue
@@ -246,12 +252,13 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
             for a, b in zip(edges, edges[1:]):
                 own = order[a:b][~again[a:b]]
                 near = data[ragged(first[own], runs[own] + LENGTH - 1)]
-                rows.append((bucket[order[a]], pack.compress(near.tobytes()), pack.compress(records[a:b].tobytes())))
+                rows.append((bucket[order[a]], pack.compress(near.tobytes()), pack_records.compress(records[a:b].tobytes())))
             yield pd.DataFrame(rows, columns=["range", "near", "records"])
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        unpack = zstandard.ZstdDecompressor()
-        near, records = (b"".join(map(unpack.decompress, frame[name])) for name in ("near", "records"))
+        primer = zstandard.ZstdCompressionDict(common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        near = b"".join(map(zstandard.ZstdDecompressor(dict_data=primer).decompress, frame["near"]))
+        records = b"".join(map(zstandard.ZstdDecompressor().decompress, frame["records"]))
         row, place, runs = hits_in_range(np.frombuffer(near, np.uint8), np.frombuffer(records, RECORD))
         order = np.lexsort((place, row))
         row, place, stop = row[order], place[order], (place + runs)[order]
