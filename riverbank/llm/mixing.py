@@ -17,13 +17,13 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riverbank.llm.columns import WHITE_SPACE, ascii_lower, split_words
 from riverbank.llm.storage import stored
 
 #: Bytes of context that each predictor sees; a byte beyond the word's start counts as zero.
@@ -37,6 +37,10 @@ BINS = 33
 FREQUENT_WORDS = 100_000
 LONGEST_FREQUENT = 64
 WORDS_PER_TASK = 250_000
+#: Distinct words that a task counts before it passes them on.
+COUNTED_WORDS = 200_000
+#: Parts in which tables are added up.
+PIECES = 64
 LOG2_10 = np.log2(10)
 
 
@@ -71,11 +75,13 @@ def slots(context: np.ndarray, value: np.ndarray) -> Iterator[tuple[np.ndarray,
     """For each bit of the bytes, from the highest: the table slots of every predictor (rows), and the bits."""
     masks = np.array([(1 << 8 * order) - 1 for order in ORDERS], np.uint64)[:, None]
     seen = (context & masks) * np.uint64(0xD6E8FEB86659FD93)
-    tables = np.arange(len(ORDERS))[:, None] << TABLE_BITS
+    seen = ((seen ^ seen >> np.uint64(32)) * np.uint64(0xFF51AFD7ED558CCD) >> np.uint64(32)).astype(np.uint32)
+    tables = np.arange(len(ORDERS), dtype=np.uint32)[:, None] << np.uint32(TABLE_BITS)
+    value = value.astype(np.uint32)
     for bit in range(8):
-        node = (np.uint64(1 << bit) | value >> np.uint64(8 - bit)) * np.uint64(0x9E3779B97F4A7C15)
-        at = (seen ^ node) * np.uint64(0xFF51AFD7ED558CCD) >> np.uint64(64 - TABLE_BITS)
-        yield at.view(np.int64) + tables, (value >> np.uint64(7 - bit) & np.uint64(1)).view(np.int64)
+        node = (np.uint32(1 << bit) | value >> np.uint32(8 - bit)) * np.uint32(0x9E3779B1)
+        at = (seen + node >> np.uint32(32 - TABLE_BITS)) + tables
+        yield at.astype(np.int64), (value >> np.uint32(7 - bit) & np.uint32(1)).astype(np.int64)
 
 
 def count_bits(words: list[bytes], counts: np.ndarray) -> np.ndarray:
@@ -87,6 +93,11 @@ def count_bits(words: list[bytes], counts: np.ndarray) -> np.ndarray:
     return np.array([zeros + ones, ones], np.float32)
 
 
+def cell_of(mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    """Place of each mixed vote in the table of outcomes."""
+    return gate * BINS + np.clip(np.rint(mixed * 2) + BINS // 2, 0, BINS - 1).astype(int)
+
+
 @dataclass
 class Mixer:
     """Tables of bit counts, mixing weights for each gate, and the final correction."""
@@ -111,7 +122,7 @@ class Mixer:
     def mix(self, at: np.ndarray, place: np.ndarray, votes: np.ndarray, training: bool) -> tuple[np.ndarray, np.ndarray]:
         """The mixed vote and its gate: the place in the word and how many predictors know the context."""
         gate = place * (len(ORDERS) + 1) + self.known[int(training)].take(at).sum(0)
-        return np.einsum("nk,kn->n", self.weights[gate], votes), gate
+        return (self.weights.take(gate, axis=1) * votes).sum(0), gate
 
     def learn(self, words: list[bytes], counts: np.ndarray, moments: np.ndarray, step: int) -> None:
         """One online step of the weights, and of the table of outcomes."""
@@ -123,29 +134,29 @@ class Mixer:
             mixed, gate = self.mix(at, place, vote, True)
             error = (one - squash(mixed)) * times
             for k in range(len(ORDERS)):
-                slope[:, k] += np.bincount(gate, error * vote[k], GATES)
+                slope[k] += np.bincount(gate, error * vote[k], GATES)
             total += np.bincount(gate, times, GATES)
-            cell = gate * BINS + np.clip(np.rint(mixed * 2) + BINS // 2, 0, BINS - 1).astype(int)
+            cell = cell_of(mixed, gate)
             self.refined[0] += np.bincount(cell, times, GATES * BINS)
             self.refined[1] += np.bincount(cell, times * one, GATES * BINS)
-        slope /= total[:, None]
+        slope /= total
         moments[0] = 0.8 * moments[0] + 0.2 * slope
         moments[1] = 0.95 * moments[1] + 0.05 * slope ** 2
         rate = 0.05 / np.sqrt(1 + step / 20)
-        self.weights += rate * moments[0] / (np.sqrt(moments[1] / (1 - 0.95 ** (step + 1))) + 1e-4)
+        self.weights += (rate * moments[0] / (np.sqrt(moments[1] / (1 - 0.95 ** (step + 1))) + 1e-4)).astype(np.float32)
 
     def log2(self, words: list[bytes]) -> np.ndarray:
         """The log2 probability of each word and the space after it."""
         word, place, value, context = spell(words)
         total = np.zeros(len(value))
-        outcome = stretch((self.refined[1] + 0.5) / (self.refined[0] + 1))
+        trust = np.where(self.refined[0] >= 1000, 0.25, 0.0)
+        outcome = trust * stretch((self.refined[1] + 0.5) / (self.refined[0] + 1))
         for at, one in slots(context, value):
             mixed, gate = self.mix(at, place, self.votes[0].take(at), False)
-            cell = gate * BINS + np.clip(np.rint(mixed * 2) + BINS // 2, 0, BINS - 1).astype(int)
-            trust = np.where(self.refined[0][cell] >= 1000, 0.25, 0.0)
-            p = squash((1 - trust) * mixed + trust * outcome[cell])
-            total += np.log2(np.where(one == 1, p, 1 - p))
-        return np.bincount(word, total, len(words))
+            cell = cell_of(mixed, gate)
+            vote = np.clip((1 - trust).take(cell) * mixed + outcome.take(cell), -14, 14)
+            total -= np.log1p(np.exp(np.where(one == 1, -vote, vote)))
+        return np.bincount(word, total, len(words)) / np.log(2)
 
 
 def in_batches(frames: Iterator[pd.DataFrame], use: Callable[[list[bytes], np.ndarray], None]) -> None:
@@ -153,17 +164,27 @@ def in_batches(frames: Iterator[pd.DataFrame], use: Callable[[list[bytes], np.nd
     for frame in frames:
         for at in range(0, len(frame), BATCH):
             part = frame.iloc[at:at + BATCH]
-            use([word.encode() for word in part["word"]], part["count"].to_numpy(float))
+            use(part["word"].tolist(), part["count"].to_numpy(float))
+
 
+def in_pieces(array: np.ndarray) -> pd.DataFrame:
+    """A flat array cut into ``PIECES`` packed parts."""
+    return pd.DataFrame({"part": range(PIECES), "data": [p.astype(np.float32).tobytes() for p in np.array_split(array, PIECES)]})
 
-def summed(parts: DataFrame) -> list[np.ndarray]:
-    """Sums of packed arrays by ``part``, in order; adds them up in the cluster."""
-    def add(frame: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(data, np.float32).astype(float) for data in frame["data"])
-        return pd.DataFrame({"part": frame["part"].iloc[:1], "data": [total.astype(np.float32).tobytes()]})
 
-    rows = parts.groupBy("part").applyInPandas(add, "part int, data binary").collect()  # as large as one model
-    return [np.frombuffer(row["data"], np.float32) for row in sorted(rows, key=lambda row: row["part"])]
+def summed(parts: DataFrame) -> np.ndarray | None:
+    """Sum of the arrays that tasks gave :func:`in_pieces`; adds up one after another, in the cluster."""
+    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for part, data in zip(frame["part"], frame["data"]):
+                values = np.frombuffer(data, np.float32)
+                totals[part] = totals[part] + values if part in totals else values.astype(float)
+        yield pd.DataFrame({"part": list(totals), "data": [total.astype(np.float32).tobytes() for total in totals.values()]})
+
+    rows = parts.repartition(PIECES, "part").mapInPandas(add, "part int, data binary").collect()  # as large as one model
+    data = [np.frombuffer(row["data"], np.float32) for row in sorted(rows, key=lambda row: row["part"])]
+    return np.concatenate(data) if data else None
 
 
 def train(words: DataFrame) -> Mixer:
@@ -172,8 +193,6 @@ def train(words: DataFrame) -> Mixer:
     Each task fills tables from its words, and the tables are added up.  Then
     each task learns mixing weights online, which are averaged.
     """
-    pieces = 16
-
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = np.zeros((2, len(ORDERS) << TABLE_BITS), np.float32)
 
@@ -182,15 +201,15 @@ def train(words: DataFrame) -> Mixer:
 
         in_batches(frames, add)
         if table.any():
-            yield pd.DataFrame({"part": range(pieces), "data": [p.tobytes() for p in np.split(table.ravel(), pieces)]})
+            yield in_pieces(table.ravel())
 
     seen = words.where("count > 0").select("word", "count")
-    tables = summed(seen.mapInPandas(fill, "part int, data binary"))
-    table = np.concatenate(tables).reshape(2, -1) if tables else np.zeros((2, len(ORDERS) << TABLE_BITS), np.float32)
+    table = summed(seen.mapInPandas(fill, "part int, data binary"))
+    table = np.zeros((2, len(ORDERS) << TABLE_BITS), np.float32) if table is None else table.reshape(2, -1)
     shared = words.sparkSession.sparkContext.broadcast(table)
 
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mixer = Mixer(shared.value, np.full((GATES, len(ORDERS)), 0.3), np.zeros((2, GATES * BINS)))
+        mixer = Mixer(shared.value, np.full((len(ORDERS), GATES), 0.3, np.float32), np.zeros((2, GATES * BINS)))
         moments, steps = np.zeros((2, *mixer.weights.shape)), [0]
 
         def step(batch: list[bytes], counts: np.ndarray) -> None:
@@ -199,20 +218,41 @@ def train(words: DataFrame) -> Mixer:
 
         in_batches(frames, step)
         if steps[0]:
-            learned = [np.append(mixer.weights, 1.0) * steps[0], mixer.refined]
-            yield pd.DataFrame({"part": [0, 1], "data": [a.astype(np.float32).tobytes() for a in learned]})
+            yield in_pieces(np.concatenate([[steps[0]], mixer.weights.ravel() * steps[0], mixer.refined.ravel()]))
 
     learned = summed(seen.mapInPandas(learn, "part int, data binary"))
-    if not learned:
-        return Mixer(table, np.full((GATES, len(ORDERS)), 0.3), np.zeros((2, GATES * BINS)))
-    return Mixer(table, (learned[0][:-1] / learned[0][-1]).reshape(GATES, -1).astype(float), learned[1].reshape(2, -1).astype(float))
+    if learned is None:
+        return Mixer(table, np.full((len(ORDERS), GATES), 0.3, np.float32), np.zeros((2, GATES * BINS)))
+    weights, refined = np.split(learned[1:], [len(ORDERS) * GATES])
+    return Mixer(table, (weights / learned[0]).reshape(-1, GATES), refined.reshape(2, -1).astype(float))
 
 
-def word_counts(docs: DataFrame, text: str, in_training: Column) -> DataFrame:
-    """``word``, its ``count`` in training texts and its ``uses`` in all; the end of a text is the empty word."""
-    words = docs.select(in_training.cast("long").alias("count"), F.explode(F.concat(
-        split_words(ascii_lower(F.col(text)), WHITE_SPACE), F.array(F.lit("")))).alias("word"))
-    return words.groupBy("word").agg(F.sum("count").alias("count"), F.count("*").alias("uses"))
+def words_of(text: str | None) -> list[bytes]:
+    """Words between ASCII white space with A-Z in lower case, and the empty word that ends every text."""
+    return [*(text or "").encode().lower().split(), b""]
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word``, its ``count`` in the texts that are not ``held_out`` and its ``uses`` in all."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict[bool, Counter[bytes]] = {True: Counter(), False: Counter()}
+
+        def counted(held_out: bool) -> pd.DataFrame:
+            words = counts[held_out]
+            uses = np.fromiter(words.values(), np.int64, len(words))
+            frame = pd.DataFrame({"word": list(words), "count": uses * (not held_out), "uses": uses})
+            words.clear()
+            return frame
+
+        for frame in frames:
+            for text, held_out in zip(frame["text"], frame["held_out"]):
+                counts[held_out].update(words_of(text))
+                if len(counts[held_out]) >= COUNTED_WORDS:
+                    yield counted(held_out)
+        yield from map(counted, counts)
+
+    return (docs.select("text", "held_out").mapInPandas(count, "word binary, count long, uses long")
+            .groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
 
 
 def score_texts(docs: DataFrame, in_training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -224,8 +264,8 @@ def score_texts(docs: DataFrame, in_training: Column, doc_id: str = "doc_id", te
     ``bits_per_byte``.  Null and empty texts consist of their end.  Rows with
     equal ids are scored apart.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), (~in_training).alias("held_out"))
-    counted = stored(word_counts(docs, "text", ~F.col("held_out")), "word-counts")
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(~in_training, F.lit(True)).alias("held_out"))
+    counted = stored(word_counts(docs), "word-counts")
     totals = counted.agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v"), F.count("*").alias("words")).first()
     n, v = totals["n"] or 0, totals["v"] or 0
     # The table is small in bytes but costs much time for each word.
@@ -234,45 +274,37 @@ def score_texts(docs: DataFrame, in_training: Column, doc_id: str = "doc_id", te
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [model.value.log2([w.encode() for w in frame["word"].iloc[at:at + BATCH]]) / LOG2_10
-                     for at in range(0, len(frame), BATCH)]
+            found = [model.value.log2(frame["word"].iloc[at:at + BATCH].tolist()) / LOG2_10 for at in range(0, len(frame), BATCH)]
             yield frame.assign(
                 base=np.log10((frame["count"] + 0.5) / (n + 0.5 * (v + 1))), model=np.concatenate(found or [[]]))
 
-    scored = stored(counted.mapInPandas(score, "word string, count long, uses long, base double, model double"), "word-scores")
+    scored = stored(counted.mapInPandas(score, "word binary, count long, uses long, base double, model double"), "word-scores")
     top = (scored.where(F.octet_length("word") <= LONGEST_FREQUENT).orderBy(F.desc("uses"), "word")
            .limit(FREQUENT_WORDS).collect())
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        {row["word"].encode(): (int(row["count"] > 0), row["base"], row["model"]) for row in top})
+    values = np.array([(row["count"] > 0, row["base"], row["model"]) for row in top] + [(0, 0, 0)], float)
+    frequent = docs.sparkSession.sparkContext.broadcast(({bytes(row["word"]): i for i, row in enumerate(top)}, values))
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known_words = frequent.value
+        places, values = frequent.value
         for frame in frames:
             rows = []
-            for each in frame["text"]:
-                data = (each or "").encode().lower()
-                words = data.split()
-                known, base, total, rest = 0, 0.0, 0.0, []
-                for word, times in Counter([*words, b""]).items():
-                    hit = known_words.get(word)
-                    if hit:
-                        known += times * hit[0]
-                        base += times * hit[1]
-                        total += times * hit[2]
-                    else:
-                        rest.append({"word": word.decode(), "times": times})
-                rows.append((len(words) + 1, len(data) + 1, known, base, total, rest))
+            for text in frame["text"]:
+                words = words_of(text)
+                at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))  # -1: the row of zeros
+                known, base, model = values.take(at, axis=0).sum(0)
+                rows.append((len(words), len((text or "").encode()) + 1, int(known), base, model,
+                             [words[i] for i in np.flatnonzero(at < 0)]))
             yield pd.concat([frame[["row", "doc_id", "held_out"]].reset_index(drop=True), pd.DataFrame(
                 rows, columns=["n_tokens", "n_bytes", "known", "base", "model", "rest"])], axis=1)
 
-    sums = stored(docs.withColumn("row", F.xxhash64("doc_id", "text")).mapInPandas(
+    # Once written, a row keeps its number.
+    sums = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
         add_up, "row long, doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", held_out boolean, n_tokens long, "
-        "n_bytes long, known long, base double, model double, rest array<struct<word:string,times:long>>"), "text-sums")
-    others = (sums.select("row", "doc_id", F.explode("rest").alias("r")).select("row", "doc_id", "r.word", "r.times").distinct()
+        "n_bytes long, known long, base double, model double, rest array<binary>"), "text-sums")
+    others = (sums.select("row", F.explode("rest").alias("word"))
               .join(scored.select("word", "count", F.col("base").alias("b"), F.col("model").alias("m")), "word")
-              .groupBy("row").agg(F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("more_known"),
-                                  F.sum(F.col("times") * F.col("b")).alias("more_base"),
-                                  F.sum(F.col("times") * F.col("m")).alias("more_model")))
+              .groupBy("row").agg(F.count_if(F.col("count") > 0).alias("more_known"),
+                                  F.sum("b").alias("more_base"), F.sum("m").alias("more_model")))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return sums.drop("rest").join(others, "row", "left").select(
         "doc_id", "held_out", "n_tokens", plus("known", "more_known").alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
