@@ -9,6 +9,7 @@ turn into the one before it, giving it another role, and inserting empty turns.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -67,19 +68,34 @@ def piece_roles(roles: np.ndarray, before: int, after: int | None) -> list[int]:
     return chosen[::-1]
 
 
-def in_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
-    """Whole groups from sorted rows, also where a group goes on in the next frame."""
+@lru_cache(maxsize=1024)
+def piece_repairs(codes: bytes, before: int, after: int | None) -> tuple[list[str], list[bool], list[list[str]]]:
+    """Repaired roles of a piece, whether each turn is merged, and the roles of empty turns before it.
+
+    Most conversations share a few sequences of roles, so results are kept.
+    """
+    chosen = piece_roles(np.frombuffer(codes, np.uint8), before, after)
+    steps = list(zip([before, *chosen], chosen))
+    return ([ROLES[role] for role in chosen], [state == role for state, role in steps],
+            [[] if state == role else [ROLES[r] for r in BETWEEN[state, role]] for state, role in steps])
+
+
+def in_groups(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Frames of whole groups from sorted rows, with the edges of the groups.
+
+    The last group of a frame may go on in the next one, so it moves there.
+    """
     held = None
     for frame in frames:
         frame = frame if held is None else pd.concat([held, frame], ignore_index=True)
         if frame.empty:
             continue
         edges = np.flatnonzero((frame[keys] != frame[keys].shift()).any(axis=1).to_numpy())
-        for a, b in zip(edges, edges[1:]):
-            yield frame.iloc[a:b]
-        held = frame.iloc[edges[-1]:]
+        if len(edges) > 1:
+            yield frame.iloc[:edges[-1]], edges
+        held = frame.iloc[edges[-1]:].reset_index(drop=True)
     if held is not None:
-        yield held
+        yield held, np.array([0, len(held)])
 
 
 def repair_roles(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn", role: str = "role",
@@ -103,9 +119,10 @@ def repair_roles(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
     order = [F.col("turn").asc_nulls_last(), "given_role", "text"]
 
     def cost(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for piece in in_groups(frames, ["conv", "piece"]):
-            yield pd.DataFrame({"conv": piece["conv"].iloc[:1], "piece": piece["piece"].iloc[:1],
-                                "costs": [piece_costs(piece["code"].to_numpy()).ravel().tolist()]})
+        for frame, edges in in_groups(frames, ["conv", "piece"]):
+            codes = frame["code"].to_numpy()
+            yield frame[["conv", "piece"]].iloc[edges[:-1]].assign(
+                costs=[piece_costs(codes[a:b]).ravel().tolist() for a, b in zip(edges, edges[1:])])
 
     def meet(pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values("piece", ignore_index=True)
@@ -127,17 +144,19 @@ def repair_roles(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn",
     states = costs.groupBy("conv").applyInPandas(meet, "conv string, piece long, before int, after int")
 
     def repair(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for piece in in_groups(frames, ["conv", "piece"]):
-            before, after = piece["before"].iloc[0], piece["after"].iloc[0]
-            state = START if pd.isna(before) else int(before)
-            chosen = piece_roles(piece["code"].to_numpy(), state, None if pd.isna(after) else int(after))
-            merged, inserted = [], []
-            for role in chosen:
-                merged.append(role == state)
-                inserted.append([] if role == state else [ROLES[r] for r in BETWEEN[state, role]])
-                state = role
-            yield piece[["conv_id", "turn", "given_role", "text"]].assign(
-                role=[ROLES[r] for r in chosen], merged=merged, inserted=inserted, position=range(len(chosen)))
+        for frame, edges in in_groups(frames, ["conv", "piece"]):
+            codes = frame["code"].to_numpy().astype(np.uint8)
+            ends = frame[["before", "after"]].iloc[edges[:-1]].astype(float).to_numpy()
+            roles, merged, inserted = [], [], []
+            for a, b, (before, after) in zip(edges, edges[1:], ends):
+                found = piece_repairs(codes[a:b].tobytes(), START if np.isnan(before) else int(before),
+                                      None if np.isnan(after) else int(after))
+                roles += found[0]
+                merged += found[1]
+                inserted += found[2]
+            yield frame[["conv_id", "turn", "given_role", "text"]].assign(
+                role=roles, merged=merged, inserted=inserted,
+                position=np.arange(len(frame)) - np.repeat(edges[:-1], np.diff(edges)))
 
     kinds = {field.name: field.dataType.simpleString() for field in rows.schema}
     repaired = (rows.join(states, ["conv", "piece"], "left").repartition("conv", "piece")
