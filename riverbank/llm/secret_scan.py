@@ -28,7 +28,7 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 SENSITIVE = re.compile(
     r"(?:passw|secret|token|key|auth|bearer|credential|private|signature)[^\n]{0,40}?"
-    r"(?<![A-Za-z0-9+/_=.-])([A-Za-z0-9+/_=.-]{16,200})", re.IGNORECASE | re.ASCII)
+    r"(?<![A-Za-z0-9+/_=.-])([A-Za-z0-9+/_=.-]{16,})", re.IGNORECASE | re.ASCII)
 #: Identifiers and words that often stand where a secret could; they prime the compressor.
 ORDINARY = (
     "username password token secret api_key access_key private_key client_id client_secret session cookie "

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
 import re
+import string
 
 from riverbank.llm import secret_scan
 
 
+def made_up(length, letters=string.ascii_letters + string.digits):
+    """A random string that looks like a key."""
+    return "".join(random.Random(length).choices(letters, k=length))
+
+
 def slow_base(text):
     found = []
     for m in re.finditer(r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|"""
@@ -47,3 +54,10 @@ def test_secrets_are_masked(spark, documents):
     masked = docs.select("doc_id", secret_scan.mask_secrets(F.col("text"), F.col("secrets")).alias("t")).orderBy("doc_id")
     assert [row.t for row in masked.collect()] == ["a [SECRET] b", None, "plain"]
     assert secret_scan.scan_secrets(documents(["x"]).limit(0)).count() == 0
+
+
+def test_long_tokens_are_found_and_masked_to_their_end(documents):
+    signed = ".".join(made_up(length) for length in (36, 300, 43))  # shaped like a signed token, made up for the test
+    docs = secret_scan.scan_secrets(documents([f"Authorization: Bearer {signed} end"]))
+    assert [(s.kind, s.start, s.end) for s in docs.first().secrets] == [("novel", 22, 22 + len(signed))]
+    assert docs.select(secret_scan.mask_secrets(docs["text"], docs["secrets"])).first()[0] == "Authorization: Bearer [SECRET] end"
