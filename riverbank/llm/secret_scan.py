@@ -1,9 +1,9 @@
 """Secret scans: fixed patterns, and strings too new to be words or code.
 
 A candidate near a sensitive word is compressed together with its
-surroundings, with a dictionary of ordinary identifiers at hand.  The bytes it
-adds tell how much of it is new: names and phrases cost little, keys and
-passwords cost nearly their full length.
+surroundings, after a list of ordinary identifiers.  The bytes it adds tell how
+much of it is new: names and phrases cost little, keys and passwords cost
+nearly their full length.
 """
 
 from __future__ import annotations
@@ -26,20 +26,32 @@ PATTERNS = (
 )
 KINDS = ("assign", "access", "hex", "novel")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-SENSITIVE = re.compile(
-    r"(?:passw|secret|token|key|auth|bearer|credential|private|signature)[^\n]{0,40}?"
-    r"(?<![A-Za-z0-9+/_=.-])([A-Za-z0-9+/_=.-]{16,})", re.IGNORECASE | re.ASCII)
-#: Identifiers and words that often stand where a secret could; they prime the compressor.
+SENSITIVE = "passw|secret|token|key|auth|bearer|credential|private|signature"
+SENSITIVE_WORD = re.compile(SENSITIVE, re.IGNORECASE | re.ASCII)
+LEAST_CHARS = 16
+CANDIDATE = re.compile(f"[A-Za-z0-9+/_=.-]{{{LEAST_CHARS},}}")
+#: What bears on the search, in the order of the text: candidates, sensitive words outside them, and line ends.
+PARTS = re.compile(f"({CANDIDATE.pattern})|{SENSITIVE}|\n", re.IGNORECASE | re.ASCII)
+#: So many characters may lie between a sensitive word and a candidate, other candidates not counted.
+REACH = 40
+#: Identifiers and words that often stand where a secret could; they are compressed before every candidate.
 ORDINARY = (
     "username password token secret api_key access_key private_key client_id client_secret session cookie "
     "authorization authentication bearer credentials signature certificate encryption decrypt environment variable "
     "config settings default example placeholder change_me your_token_here getElementById toString addEventListener "
     "process.env os.environ import return function class public static void const string integer boolean null true false "
-    "https://www.example.com/index.html application/json text/plain charset=utf-8 0123456789 abcdefghijklmnopqrstuvwxyz"
+    "https://www.example.com/index.html application/json text/plain charset=utf-8 0123456789 abcdefghijklmnopqrstuvwxyz "
+    "configuration-service deployment-pipeline production-environment internal-directory external-database "
+    "management-interface application-server local-network user-account system-message request-response information "
+    "development international organization responsibility implementation performance documentation communication "
+    "transaction registration notification administrator distribution requirement available different important following "
+    "together something government university technology src/main/java/org/project/controller/Utils.java "
+    "docs/guide/getting-started.html README.md test_module.py node_modules "
 )
 CONTEXT = 120
-#: Share of a candidate's length that it must add to the compressed text.
-LEAST_NEW = 0.5
+#: Share of a candidate's length that it must add to the compressed text.  Random letters and digits add over 0.7,
+#: names and words mostly under 0.5.
+LEAST_NEW = 0.6
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -55,17 +67,41 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def novel_spans(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[str, int, int]]:
-    """Strings near a sensitive word that compress hardly at all."""
-    found = []
-    for match in SENSITIVE.finditer(text):
-        start, end = match.span(1)
-        value = match[1]
-        if not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
-            continue
-        around = text[max(0, start - CONTEXT):start] + "\n" + text[end:end + CONTEXT]
+    """Strings near a sensitive word that compress hardly at all.
+
+    Several secrets may follow one sensitive word, so the reach starts anew
+    at the end of each.
+    """
+    if not SENSITIVE_WORD.search(text):
+        return []
+    # Without the candidates, so that a secret which occurs twice is still new.
+    others = CANDIDATE.sub(lambda match: " " * len(match[0]), text)
+
+    def is_new(start: int, end: int) -> bool:
+        around = ORDINARY + others[max(0, start - CONTEXT):start] + "\n" + others[end:end + CONTEXT]
         alone = len(compressor.compress(around.encode()))
-        if len(compressor.compress((around + value).encode())) - alone >= LEAST_NEW * len(value):
-            found.append(("novel", start, end))
+        return len(compressor.compress((around + text[start:end]).encode())) - alone >= LEAST_NEW * (end - start)
+
+    found = []
+    reached = -1  # the last place where a candidate may start
+    for part in PARTS.finditer(text):
+        start, end = part.span()
+        if part[0] == "\n":
+            reached = -1
+        elif part[1] is None:
+            reached = end + REACH
+        else:
+            name, _, assigned = part[1].partition("=")
+            if len(assigned) >= LEAST_CHARS and SENSITIVE_WORD.search(name):
+                start = reached = end - len(assigned)
+            near = start <= reached
+            if near and is_new(start, end):
+                found.append(("novel", start, end))
+                reached = end + REACH
+            elif SENSITIVE_WORD.search(part[1]):
+                reached = end + REACH
+            elif near:
+                reached += end - start
     return found
 
 
@@ -77,8 +113,7 @@ def find_secrets(text: Column) -> Column:
     """
     @F.pandas_udf(SPANS)
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        primed = zstandard.ZstdCompressionDict(ORDINARY.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        compressor = zstandard.ZstdCompressor(level=9, dict_data=primed, write_content_size=False)
+        compressor = zstandard.ZstdCompressor(level=9, write_content_size=False)
         for texts in batches:
             yield pd.Series([[
                 {"kind": kind, "start": start, "end": end} for kind, start, end in sorted(

@@ -61,3 +61,20 @@ def test_long_tokens_are_found_and_masked_to_their_end(documents):
     docs = secret_scan.scan_secrets(documents([f"Authorization: Bearer {signed} end"]))
     assert [(s.kind, s.start, s.end) for s in docs.first().secrets] == [("novel", 22, 22 + len(signed))]
     assert docs.select(secret_scan.mask_secrets(docs["text"], docs["secrets"])).first()[0] == "Authorization: Bearer [SECRET] end"
+
+
+def test_every_candidate_near_a_sensitive_word_is_measured(documents):
+    first, second, third = made_up(32), made_up(33), made_up(34)  # all keys here are made up for the test
+    letters = made_up(30, string.ascii_letters)
+    texts = {
+        f"recovery keys {first}, {second}, {third}": [first, second, third],
+        f"the token for configuration-service is {first}": [first],
+        f"the private key {letters} has no digit": [letters],
+        f"key {first}, again {first}": [first, first],
+        f"signature={first}": [first],
+        f"the keys\n{first}": [],
+        f"key {'far ' * 20}{first}": [],
+        "the token for internationalization of responsibilities": [],
+    }
+    for row in secret_scan.scan_secrets(documents(list(texts))).collect():
+        assert [row.text[s.start:s.end] for s in row.secrets if s.kind == "novel"] == texts[row.text], row.text
