@@ -21,13 +21,14 @@ STOP_WORDS = (
     "le la les des et en un une du que qui dans pour par est "
     "el los las de y que por con para una del se su"
 ).split()
-STOP_WORD_PATTERN = rf"(?i)(?<![^ \x09-\x0D])(?:{'|'.join(STOP_WORDS)})(?![^ \x09-\x0D])"
+#: Of labelled texts of ten words or more, about one in 700 good ones has a smaller share, and three in four bad ones.
+LEAST_STOP_WORDS = 0.05
 
 #: measure -> (least, most) allowed; None leaves a side open.
 RULES: dict[str, tuple[float | None, float | None]] = {
     "mean_word_chars": (1.5, 30.0),
     "symbols_per_word": (None, 0.5),
-    "has_stop_word": (1, None),
+    "stop_word_share": (LEAST_STOP_WORDS, None),
     "duplicate_line_share": (None, 0.5),
 }
 
@@ -72,7 +73,7 @@ def text_measures(text: Column) -> dict[str, Column]:
         "n_lines": F.size(lines).cast("long"),
         "n_dup_lines": let(lines, lambda each: F.size(each) - F.size(F.array_distinct(each))).cast("long"),
         "n_repeat_words": repeated_words(F.col("_words")),
-        "has_stop_word": text.rlike(STOP_WORD_PATTERN).cast("int"),
+        "n_stop_words": F.size(F.filter("_words", lambda word: F.lower(word).isin(STOP_WORDS))).cast("long"),
     }
 
 
@@ -82,7 +83,7 @@ def ratios() -> dict[str, Column]:
     return {
         "mean_word_chars": F.col("word_chars") / words,
         "symbols_per_word": F.col("n_symbols") / words,
-        "has_stop_word": F.col("has_stop_word"),
+        "stop_word_share": F.col("n_stop_words") / words,
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest(F.col("n_lines"), F.lit(1)),
     }
 

@@ -44,3 +44,11 @@ def test_documents(spark, sf001):
 
 def test_empty_table(documents):
     assert quality.judge_quality(documents(["x"]).limit(0)).count() == 0
+
+
+def test_long_texts_need_more_than_one_stop_word(documents):
+    prose = " ".join(f"the house{i} of stone{i}" for i in range(50))
+    junk = " ".join(f"cell{i}" for i in range(199))
+    rows = quality.judge_quality(documents([prose, f"{junk} The", junk])).orderBy("doc_id").collect()
+    assert [(row.n_stop_words, row.base_failed, row.kept) for row in rows] == [
+        (100, False, True), (1, False, False), (0, False, False)]
