@@ -25,9 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of every near-duplicate group; rows without an id stay."""
-    groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of every near-duplicate group: the one with the least id, and of several such rows the first.
+
+    Ids may be missing or repeated, so rows are told apart by a number, which
+    they keep once written.  Rows without an id come last.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    groups = simhash.near_duplicate_groups(numbered.select(key.alias("key"), "text"), "key")
+    copies = groups.where("doc_id.row <> component_id.row").select(F.col("doc_id.row").alias("_row"))
+    return numbered.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
