@@ -11,7 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riverbank.llm import bpe, chat, contamination, mixing, quality, repeats, secret_scan, sharding, simhash, toxicity
+from riverbank.llm import (
+    bpe,
+    chat,
+    contamination,
+    mixing,
+    pieces,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+)
 from riverbank.sources.files import read_source
 
 SHARDS = 8
@@ -89,6 +101,20 @@ def documents_token_ids(spark: SparkSession, source_dir: str, tokenizer: str | N
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def documents_piece_ids(spark: SparkSession, source_dir: str, model: str | None = None) -> DataFrame:
+    """Every document cut into sentence pieces and joined again, as token counts and digests.
+
+    ``model`` is a vocabulary file; by default the one in the folder that
+    TOKENIZER_DIR names.
+    """
+    vocabulary = pieces.Pieces.load(spark, model or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
+    encoded = pieces.encode(docs, vocabulary).select("doc_id", "ids", pieces.decode(F.col("ids"), vocabulary).alias("decoded"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def documents_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely every document is under a model of four fifths of them."""
     docs = read_source(spark, source_dir, "documents").select("doc_id", "text")
