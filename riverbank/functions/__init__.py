@@ -1,6 +1,7 @@
 """Scalar column functions used across the jobs."""
 
 from riverbank.functions.columns import as_col
+from riverbank.functions.documents import is_json_array, is_json_object, is_valid_json, json_document, json_field
 from riverbank.functions.scalars import (
     batch_label,
     conditional_label,
@@ -8,7 +9,6 @@ from riverbank.functions.scalars import (
     default_value,
     format_timestamp,
     hour_start,
-    is_json_object,
     item_total,
     load_timestamp,
     month_start,
@@ -29,8 +29,12 @@ __all__ = [
     "default_value",
     "format_timestamp",
     "hour_start",
+    "is_json_array",
     "is_json_object",
+    "is_valid_json",
     "item_total",
+    "json_document",
+    "json_field",
     "load_timestamp",
     "month_start",
     "parse_date",

@@ -117,23 +117,6 @@ def batch_label(value) -> Column:
     return F.date_format(as_col(value), BATCH_LABEL_FORMAT)
 
 
-def is_json_object(text) -> Column:
-    """True when the text is one well-formed JSON object.
-
-    ``json_object_keys`` gives NULL for broken JSON, empty text and any valid
-    JSON that is not an object, but overlooks text after the object.
-    """
-    return F.json_object_keys(as_col(text)).isNotNull() & is_single_document(text)
-
-
-def is_single_document(text) -> Column:
-    """True when nothing but white space follows the text's JSON value.
-
-    Inside brackets, such a text is an array of exactly one element.
-    """
-    return F.json_array_length(F.concat(F.lit("["), as_col(text), F.lit("]"))) == 1
-
-
 def trim_whitespace(value) -> Column:
     """Remove leading and trailing white space of any kind, non-breaking and
     ideographic spaces included."""

@@ -54,3 +54,19 @@ def append_replay_by_month(customers: DataFrame, key: str = "customer_id",
     joined = rows.join(F.broadcast(marks), "load_month")
     loaded = joined.filter(F.col("__mark").isNull() | (F.col(key) > F.col("__mark")))
     return loaded.select(key, registered, "load_month")
+
+
+def cohort_retention(orders: DataFrame, customer: str = "customer_id", ordered_at: str = "order_date") -> DataFrame:
+    """Per month of the first order and number of months since: how many of those customers ordered again.
+
+    Rows are reduced to one per customer and month before anything else, so
+    busy customers cost no more than others.
+    """
+    months = (orders.where(F.col(customer).isNotNull() & F.col(ordered_at).isNotNull())
+              .select(customer, month_start(ordered_at).alias("month")).distinct())
+    first = months.groupBy(customer).agg(F.min("month").alias("cohort_month"))
+    number = F.months_between("month", "cohort_month").cast("int").alias("month_number")
+    counts = months.join(first, customer).groupBy("cohort_month", number).agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.where("month_number = 0").select("cohort_month", F.col("customers").alias("cohort_size"))
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "month_number", "customers", "cohort_size", (F.col("customers") / F.col("cohort_size")).alias("retention"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riverbank.functions.scalars import is_single_document
+from riverbank.functions.documents import is_json_array
 
 
 def require_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -41,7 +41,7 @@ def json_array_rows(df: DataFrame, column: str, element_type: str = "map<string,
     Text that is not a JSON array (an object, a scalar, broken or empty
     text) gives no rows.
     """
-    arrays = df.filter(F.json_array_length(column).isNotNull() & is_single_document(column))
+    arrays = df.filter(is_json_array(column))
     elements = F.from_json(F.col(column), f"array<{element_type}>")
     return arrays.select(*(keep or []), F.posexplode(elements).alias("pos", "element")).withColumn(
         "pos", F.col("pos").cast("int")

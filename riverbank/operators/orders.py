@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riverbank.functions.scalars import month_start, utc_date
+from riverbank.operators.sequences import number_rows
 
 # log2 of the number of buckets of the distinct-count sketches.  At 14 the
 # error of a day's estimate stays well inside 5% of the exact count.
@@ -57,3 +58,18 @@ def order_value_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY)
         F.col("__q")[1].cast("decimal(18,2)").alias("p90"),
         F.col("__q")[2].cast("decimal(18,2)").alias("p99"),
     )
+
+
+def status_changes(versions: DataFrame) -> DataFrame:
+    """Per day: how many orders moved from one status to another, from their saved versions.
+
+    Versions follow each other by ``updated_at``, then status, NULL first.  A
+    NULL status is a status like any other; moves without a time are left out.
+    """
+    rows = versions.where("order_id is not null").select("order_id", "updated_at", "status")
+    steps = number_rows(rows, "order_id", ["updated_at", "status"], utc_date("updated_at"), ["status"])
+    moved = ~F.col("status").eqNullSafe(F.col("previous.status"))
+    return (steps.where((F.col("position") > 1) & F.col("updated_at").isNotNull() & moved)
+            .groupBy(utc_date("updated_at").alias("day"), F.col("previous.status").alias("from_status"),
+                     F.col("status").alias("to_status"))
+            .agg(F.count_distinct("order_id").alias("orders")))

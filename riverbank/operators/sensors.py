@@ -6,32 +6,19 @@ A message is a topic record whose ``value`` holds UTF-8 JSON::
      "value": {"sensor_id": "sensor_N", "temperature": 21.7, "humidity": 57, "pressure": 1004}}
 
 Every function here is a plain DataFrame transformation, so it works the
-same on the topic read as a batch or as a stream.  Decoding is done with
-``from_json`` under a declared schema: broken JSON gives NULL fields, a
-field of the wrong type is NULL while its siblings keep their values.
+same on the topic read as a batch or as a stream.  Decoding is strict:
+broken JSON gives NULL fields, a field of the wrong type is NULL while its
+siblings keep their values.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
-
-from riverbank.functions.scalars import format_timestamp, hour_start, is_json_object, is_single_document, parse_timestamp, utc_date
-
-READING_SCHEMA = StructType([
-    StructField("sensor_id", StringType(), True),
-    StructField("temperature", DoubleType(), True),
-    StructField("humidity", IntegerType(), True),
-    StructField("pressure", IntegerType(), True),
-])
-MESSAGE_SCHEMA = StructType([
-    StructField("id", StringType(), True),
-    StructField("timestamp", StringType(), True),
-    StructField("value", READING_SCHEMA, True),
-])
-# Only standard JSON is read: no single quotes, no NaN or infinity.
-JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+from riverbank.functions.documents import is_json_object, json_document, json_field
+from riverbank.functions.scalars import conditional_label, format_timestamp, hour_start, parse_timestamp, utc_date
+
 READING_COLUMNS = ["message_id", "event_time", "sensor_id", "temperature", "humidity", "pressure"]
 VALID, INVALID = "valid_format", "invalid_format"
 # Accuracy of the percentile sketches (rank error at most n / 10,000) and
@@ -55,16 +42,15 @@ def decode(envelope: DataFrame, keep: list[str] | None = None) -> DataFrame:
     along, placed first.
     """
     keep = keep or []
-    message = F.when(is_single_document(payload_text()), F.from_json(payload_text(), MESSAGE_SCHEMA, JSON_OPTIONS))
-    staged = envelope.select(*[F.col(c).alias(f"__{c}") for c in keep], message.alias("__m"))
+    staged = envelope.select(*[F.col(c).alias(f"__{c}") for c in keep], json_document(payload_text()).alias("__m"))
     return staged.select(
         *[F.col(f"__{c}").alias(c) for c in keep],
-        F.col("__m.id").alias("message_id"),
-        format_timestamp(parse_timestamp(F.col("__m.timestamp"))).alias("event_time"),
-        F.col("__m.value.sensor_id").alias("sensor_id"),
-        F.col("__m.value.temperature").alias("temperature"),
-        F.col("__m.value.humidity").alias("humidity"),
-        F.col("__m.value.pressure").alias("pressure"),
+        json_field("__m", "$.id", "string").alias("message_id"),
+        format_timestamp(parse_timestamp(json_field("__m", "$.timestamp", "string"))).alias("event_time"),
+        json_field("__m", "$.value.sensor_id", "string").alias("sensor_id"),
+        json_field("__m", "$.value.temperature", "double").alias("temperature"),
+        json_field("__m", "$.value.humidity", "int").alias("humidity"),
+        json_field("__m", "$.value.pressure", "int").alias("pressure"),
     )
 
 
@@ -75,7 +61,7 @@ def validate(decoded: DataFrame) -> DataFrame:
     ``invalid_format`` otherwise.
     """
     return decoded.filter(F.col("sensor_id").isNotNull() & F.col("temperature").isNotNull()).withColumn(
-        "debug_info", F.when(F.col("message_id").isNotNull(), F.lit(VALID)).otherwise(F.lit(INVALID))
+        "debug_info", conditional_label(F.col("message_id").isNotNull(), VALID, INVALID)
     )
 
 
@@ -115,11 +101,11 @@ def delivery_lag(envelope: DataFrame) -> DataFrame:
 
     The lag is broker time minus event time (fraction kept) in seconds.
     """
-    message = F.from_json(payload_text(), MESSAGE_SCHEMA)
+    message = json_document(payload_text())
     timed = envelope.select(
         hour_start("timestamp").alias("hour"),
         F.col("timestamp").alias("broker_time"),
-        parse_timestamp(message.getField("timestamp")).alias("event_ts"),
+        parse_timestamp(json_field(message, "$.timestamp", "string")).alias("event_ts"),
     )
     lag = (F.unix_micros("broker_time") - F.unix_micros("event_ts")) / F.lit(1_000_000.0)
     with_lag = timed.withColumn("lag", lag)

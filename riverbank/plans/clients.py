@@ -38,6 +38,7 @@ DOCUMENT_SCHEMA = (
     "batch string"
 )
 BATCH_COLUMN = "batch"
+BATCH_FILE_NAME = r"clients_data_([0-9]{8}_[0-9]{6})\.json"
 
 
 def nest_clients(flat: DataFrame, id_column: str = "record_id", keep: list[str] | None = None) -> DataFrame:
@@ -81,6 +82,31 @@ def land_clients(flat: DataFrame, root: str, batch_time: str = "batch_time") ->
     return read_landed(flat.sparkSession, root)
 
 
+def read_batch_files(spark: SparkSession, root: str) -> DataFrame:
+    """Client documents from files that each hold one JSON array, however it is printed.
+
+    ``batch`` is the time in the file's name, ``clients_data_<time>.json``.
+    """
+    schema = DOCUMENT_SCHEMA.removesuffix(", batch string")
+    name = F.regexp_extract("_metadata.file_path", BATCH_FILE_NAME, 1)
+    return read_json_documents(spark, root, schema, multiline=True).select("*", name.alias(BATCH_COLUMN))
+
+
+def client_directory(documents: DataFrame) -> DataFrame:
+    """The latest record of each username as flat columns, and how many records it has.
+
+    Latest means the greatest batch, then the greatest ``record_id``.  Its NULL
+    attributes stay NULL.  The maximum is taken in every task first, so a name
+    with very many records is never gathered.
+    """
+    flat = [F.col(f"latest.{group}.{field}").alias(column)
+            for group, fields in CLIENT_GROUPS.items() for field, column in fields if column != "username"]
+    latest = F.max(F.struct(BATCH_COLUMN, "record_id", *CLIENT_GROUPS)).alias("latest")
+    return documents.groupBy(F.col("personal_info.username").alias("username")).agg(
+        latest, F.count(F.lit(1)).alias("records")).select(
+        "username", "latest.record_id", f"latest.{BATCH_COLUMN}", *flat, "records")
+
+
 def clients_batch_landing(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Land every client batch and read the landing back."""
     use_utc(spark)

@@ -13,3 +13,11 @@ SELECT record_id,
   struct_pack(registration_date := registration_date) AS metadata
 FROM client_profiles
 """
+
+CLIENTS_DIRECTORY_BUILD_SQL = """
+SELECT username, record_id, strftime(timezone('UTC', batch_time), '%Y%m%d_%H%M%S') AS batch, name, last_name, birthday,
+       email, telephone_number, is_active, verified, country, city, street, postal_code, company_name, company_type,
+       bank, bank_account, registration_date, count(*) OVER (PARTITION BY username) AS records
+FROM client_profiles
+QUALIFY row_number() OVER (PARTITION BY username ORDER BY date_trunc('second', batch_time) DESC, record_id DESC) = 1
+"""

@@ -20,12 +20,13 @@ from pyspark.storagelevel import StorageLevel
 from pyspark.util import inheritable_thread_target
 
 from riverbank.operators import customers as customer_ops
-from riverbank.operators import incremental, marts, orders as order_ops, products, quality
+from riverbank.operators import baskets, history, incremental, marts, orders as order_ops, products, quality
 from riverbank.operators.joins import order_details
 from riverbank.operators import staging as staging_ops
 from riverbank.operators.staging import CATEGORY_CHANGE_COLUMNS, CUSTOMER_COLUMNS, project
 from riverbank.session import fresh_namespace, use_utc
 from riverbank.sinks.tables import (
+    publish_lasting_view,
     publish_table,
     publish_view,
     register_files_view,
@@ -78,6 +79,17 @@ def publish_all_staging(spark: SparkSession, source_dir: str) -> dict[str, DataF
     return {model: publish_staging(spark, source_dir, model) for model in STAGING_SQL}
 
 
+def publish_lasting_staging(spark: SparkSession, source_namespace: str, namespace: str = "staging") -> list[str]:
+    """Publish all staging models as catalog views over the raw tables of ``source_namespace``.
+
+    Later sessions read them by name, without publishing them again, and see
+    the rows that the raw tables hold by then.  Returns the names of the views.
+    """
+    for model, (raw, columns, renames) in STAGING_SQL.items():
+        publish_lasting_view(spark, f"{namespace}.{model}", select_sql(f"{source_namespace}.{raw}", columns, renames))
+    return [f"{namespace}.{model}" for model in STAGING_SQL]
+
+
 def stg_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged categories: the four source columns, as a view."""
     use_utc(spark)
@@ -291,8 +303,10 @@ def categories_incremental_merge(spark: SparkSession, source_dir: str, namespace
     """Two runs of the category merge.
 
     The mutable category table is rebuilt from its saved versions: run 1
-    loads its state as of 2025-02-15, run 2 merges its current state.
+    loads its state as of 2025-02-15, run 2 merges its state as of ``now``
+    (the time of the run by default), so versions dated later stay out.
     """
+    now = now or dt.datetime.now(dt.timezone.utc)
     use_utc(spark)
     namespace = namespace or fresh_namespace(spark, "retail")
     table = f"{namespace}.stg_categories_merge"
@@ -385,6 +399,36 @@ def order_value_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFr
     return order_ops.order_value_quantiles(latest)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many completed orders hold both of two products."""
+    use_utc(spark)
+    return baskets.bought_together(marts.with_status(_details(spark, source_dir)))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers of each first month order again in later months."""
+    use_utc(spark)
+    completed = marts.with_status(read_source(spark, source_dir, "raw_orders"), column="status")
+    return customer_ops.cohort_retention(completed)
+
+
+def orders_daily_status_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many orders moved between statuses on each day."""
+    use_utc(spark)
+    return order_ops.status_changes(read_source(spark, source_dir, "raw_orders"))
+
+
+def categories_history_build(spark: SparkSession, source_dir: str, namespace: str | None = None) -> DataFrame:
+    """Two runs keeping the history of the category table: first the versions
+    saved before 2025-02-15, then all of them."""
+    use_utc(spark)
+    table = f"{namespace or fresh_namespace(spark, 'retail')}.categories_history"
+    versions = project(read_source(spark, source_dir, "category_changes"), CATEGORY_CHANGE_COLUMNS)
+    earlier = versions.where(F.col("updated_at") < F.lit(CATEGORIES_FIRST_SNAPSHOT))
+    history.take_in_versions(spark, earlier, table, "category_id", "updated_at")
+    return history.take_in_versions(spark, versions, table, "category_id", "updated_at")
+
+
 # ---------------------------------------------------------------- the daily run
 
 def retail_warehouse_build(spark: SparkSession, source_dir: str, namespace: str | None = None,
@@ -414,7 +458,7 @@ def retail_warehouse_build(spark: SparkSession, source_dir: str, namespace: str
 
     def merge_categories() -> None:
         versions = project(read_source(spark, source_dir, "category_changes"), CATEGORY_CHANGE_COLUMNS)
-        current = incremental.snapshot_as_of(versions, "category_id", "updated_at", None)
+        current = incremental.snapshot_as_of(versions, "category_id", "updated_at", dt.datetime.now(dt.timezone.utc))
         incremental.incremental_merge(spark, current, f"{namespace}.stg_categories_merge", "category_id",
                                       "updated_at", CATEGORY_UPDATE_COLUMNS, floor=MERGE_FLOOR)
 

@@ -329,3 +329,50 @@ SELECT product_id,
 FROM raw_reviews WHERE product_id IS NOT NULL
 GROUP BY product_id
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH held AS (
+  SELECT DISTINCT o.order_id, i.product_id
+  FROM raw_orders o JOIN raw_order_items i ON o.order_id = i.order_id
+  JOIN raw_products p ON i.product_id = p.product_id JOIN raw_categories c ON p.category_id = c.category_id
+  WHERE o.status = 'Completed'
+), n AS (SELECT product_id, count(*) AS orders FROM held GROUP BY 1)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_both,
+       any_value(na.orders) AS orders_a, any_value(nb.orders) AS orders_b
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN n na ON na.product_id = a.product_id JOIN n nb ON nb.product_id = b.product_id
+GROUP BY 1, 2
+"""
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH m AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', timezone('UTC', order_date)) AS DATE) AS month
+  FROM raw_orders WHERE status = 'Completed' AND customer_id IS NOT NULL AND order_date IS NOT NULL
+), f AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT f.cohort_month, CAST(datediff('month', f.cohort_month, m.month) AS INTEGER) AS month_number,
+       count(*) AS customers, any_value(s.cohort_size) AS cohort_size, count(*) / any_value(s.cohort_size) AS retention
+FROM m JOIN f USING (customer_id) JOIN s ON s.cohort_month = f.cohort_month
+GROUP BY 1, 2
+"""
+
+ORDERS_DAILY_STATUS_CHANGES_SQL = """
+WITH v AS (
+  SELECT order_id, updated_at, status, row_number() OVER w AS pos, lag(status) OVER w AS before
+  FROM raw_orders WHERE order_id IS NOT NULL
+  WINDOW w AS (PARTITION BY order_id ORDER BY updated_at NULLS FIRST, status NULLS FIRST)
+)
+SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day, before AS from_status, status AS to_status,
+       count(DISTINCT order_id) AS orders
+FROM v WHERE pos > 1 AND updated_at IS NOT NULL AND status IS DISTINCT FROM before
+GROUP BY 1, 2, 3
+"""
+
+CATEGORIES_HISTORY_BUILD_SQL = """
+WITH v AS (SELECT DISTINCT category_id, category_name, parent_category, created_at, updated_at
+           FROM category_changes WHERE updated_at IS NOT NULL)
+SELECT *, valid_to IS NULL AS is_current FROM (
+  SELECT category_id, category_name, parent_category, created_at, updated_at AS valid_from,
+         (SELECT min(w.updated_at) FROM v w WHERE w.category_id = v.category_id AND w.updated_at > v.updated_at) AS valid_to
+  FROM v)
+"""

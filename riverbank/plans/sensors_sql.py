@@ -23,16 +23,12 @@ f AS (
   FROM j
 )
 SELECT "partition", "offset", "timestamp", txt, doc IS NOT NULL AS is_object,
-  CASE WHEN json_type(doc, '$.id') = 'VARCHAR' THEN json_extract_string(doc, '$.id')
-       WHEN json_type(doc, '$.id') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN CAST(json_extract(doc, '$.id') AS VARCHAR)
-  END AS message_id,
+  CASE WHEN json_type(doc, '$.id') = 'VARCHAR' THEN json_extract_string(doc, '$.id') END AS message_id,
   CASE WHEN json_type(doc, '$.timestamp') = 'VARCHAR'
        THEN strftime(TRY_CAST(json_extract_string(doc, '$.timestamp') AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') END AS event_time,
   CASE WHEN json_type(doc, '$.timestamp') = 'VARCHAR'
        THEN TRY_CAST(json_extract_string(doc, '$.timestamp') AS TIMESTAMP) END AS event_ts,
-  CASE WHEN json_type(v, '$.sensor_id') = 'VARCHAR' THEN json_extract_string(v, '$.sensor_id')
-       WHEN json_type(v, '$.sensor_id') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN') THEN CAST(json_extract(v, '$.sensor_id') AS VARCHAR)
-  END AS sensor_id,
+  CASE WHEN json_type(v, '$.sensor_id') = 'VARCHAR' THEN json_extract_string(v, '$.sensor_id') END AS sensor_id,
   CASE WHEN json_type(v, '$.temperature') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
        THEN CAST(json_extract(v, '$.temperature') AS DOUBLE) END AS temperature,
   CASE WHEN json_type(v, '$.humidity') IN ('BIGINT', 'UBIGINT')

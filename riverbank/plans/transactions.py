@@ -54,9 +54,10 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
     """The export under the declared seven-column schema, bound by position.
 
     Empty and NULL text both read as NULL; an amount that is not a number
-    reads as NULL.
+    reads as NULL.  Quoted cells may hold line breaks, so a file is read by a
+    single task: exports should come in many files.
     """
-    raw = read_csv(spark, path, CSV_SCHEMA, header=True)
+    raw = read_csv(spark, path, CSV_SCHEMA, header=True, multiline=True)
     return raw.select(*[
         F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
         for f in CSV_SCHEMA.fields

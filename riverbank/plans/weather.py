@@ -13,28 +13,27 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from riverbank.functions.scalars import hour_start, is_json_object, is_single_document, utc_date
+from riverbank.functions.documents import is_json_object, is_valid_json, json_document, json_field
+from riverbank.functions.scalars import default_value, hour_start, utc_date
 from riverbank.operators.filters import json_array_rows
+from riverbank.operators.sequences import number_rows
 from riverbank.session import fresh_namespace, run_dir, use_utc
 from riverbank.sinks.tables import append_table, publish_table
 from riverbank.sources.files import read_json_documents, read_source
 from riverbank.sources.http import fetch_json
 
 RESPONSES_TABLE = "api_responses"
-# The declared part of a forecast document; other fields are ignored.
-FORECAST_SCHEMA = StructType([
-    StructField("latitude", DoubleType(), True),
-    StructField("longitude", DoubleType(), True),
-    StructField("timezone", StringType(), True),
-    StructField("current_weather_units", StructType([StructField("time", StringType(), True)]), True),
-    StructField("current_weather", StructType([
-        StructField("time", StringType(), True),
-        StructField("temperature", DoubleType(), True),
-        StructField("windspeed", DoubleType(), True),
-    ]), True),
-])
+#: The declared fields of a forecast document: column -> (place, type); others are ignored.
+FORECAST_FIELDS = {
+    "latitude": ("$.latitude", "double"),
+    "longitude": ("$.longitude", "double"),
+    "timezone": ("$.timezone", "string"),
+    "format_time": ("$.current_weather_units.time", "string"),
+    "time": ("$.current_weather.time", "string"),
+    "temperature": ("$.current_weather.temperature", "double"),
+    "windspeed": ("$.current_weather.windspeed", "double"),
+}
 LANDING_SCHEMA = "params string, fetched_at timestamp, request_id bigint, body string"
 SNAPSHOT_COLUMNS = ["params", "fetched_at", "request_id", "body"]
 OBSERVATION_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm"
@@ -55,9 +54,10 @@ def land_snapshot(rows: DataFrame, path: str) -> None:
     """Store ``rows`` (JSON Lines) under ``path``, one folder per location.
 
     Only the locations in ``rows`` are replaced; the payload of a location
-    whose fetch failed stays.
+    whose fetch failed stays.  A location of any length is named by its hash.
     """
-    (rows.withColumn("location", F.coalesce("params", F.lit(""))).hint("rebalance", "location")
+    location = F.sha2(default_value(F.concat(F.lit("="), "params"), ""), 256)
+    (rows.withColumn("location", location).hint("rebalance", "location")
      .write.mode("overwrite").partitionBy("location")
      .option("partitionOverwriteMode", "dynamic").option("timestampFormat", TIMESTAMP_TEXT).json(path))
 
@@ -71,17 +71,9 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def flatten_forecasts(landed: DataFrame) -> DataFrame:
     """One row per landed body that is a JSON object: coordinates, time zone
     and current readings; a missing or mistyped field is NULL."""
-    doc = F.from_json(F.col("body"), FORECAST_SCHEMA)
-    return landed.filter(is_json_object("body")).select("request_id", doc.alias("__d")).select(
-        "request_id",
-        F.col("__d.latitude").alias("latitude"),
-        F.col("__d.longitude").alias("longitude"),
-        F.col("__d.timezone").alias("timezone"),
-        F.col("__d.current_weather_units.time").alias("format_time"),
-        F.col("__d.current_weather.time").alias("time"),
-        F.col("__d.current_weather.temperature").alias("temperature"),
-        F.col("__d.current_weather.windspeed").alias("windspeed"),
-    )
+    documents = landed.filter(is_json_object("body")).select("request_id", json_document("body").alias("__d"))
+    return documents.select("request_id", *[
+        json_field("__d", path, kind).alias(name) for name, (path, kind) in FORECAST_FIELDS.items()])
 
 
 def weather_location(observations: DataFrame) -> DataFrame:
@@ -102,12 +94,16 @@ def load_weather(spark: SparkSession, responses: DataFrame, landing_path: str, t
                  locations_only: bool = False) -> DataFrame:
     """Fetched responses to the weather serving table.
 
-    ``responses`` are those of one run: each successful forecast is flattened
-    and appended once, and the latest payload of each location replaces the
-    one stored under ``landing_path``.
+    ``responses`` are those of one run.  Their successful forecasts are
+    landed first, and all that follows reads the landed copy: the latest
+    payload of each location replaces the stored one, and every document is
+    flattened and appended once.
     """
-    land_snapshot(latest_snapshots(responses), landing_path)
-    rows = flatten_forecasts(successful(responses, "forecast"))
+    landed = f"{landing_path}/payloads/run={uuid.uuid4().hex}"
+    successful(responses, "forecast").write.parquet(landed)
+    payloads = spark.read.schema(responses.schema).parquet(landed)
+    land_snapshot(latest_snapshots(payloads), f"{landing_path}/latest")
+    rows = flatten_forecasts(payloads)
     return append_or_create(weather_location(rows) if locations_only else rows, table)
 
 
@@ -154,16 +150,6 @@ def hourly_by_location(observations: DataFrame) -> DataFrame:
     )
 
 
-def is_valid_json(text) -> F.Column:
-    """True when the text is one complete JSON value (object, array or scalar)."""
-    col = F.col(text) if isinstance(text, str) else text
-    scalar = r"^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null|\"([^\"\\\\]|\\\\.)*\")\s*$"
-    return (
-        ((F.json_object_keys(col).isNotNull() | F.json_array_length(col).isNotNull()) & is_single_document(col))
-        | col.rlike(scalar)
-    )
-
-
 def with_repeat_flags(responses: DataFrame, window_seconds: int = REPEAT_WINDOW_SECONDS) -> DataFrame:
     """Add ``repeat_fetch``: a forecast fetched at most ``window_seconds``
     after an earlier fetch of the same location (the same time with a
@@ -197,7 +183,7 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
     status-200 bodies that are not valid JSON, and repeated forecast fetches."""
     # Bodies can be large; only their validity is carried through the shuffles.
     status = F.col("status")
-    bad = (status == 200) & (F.col("body").isNull() | ~is_valid_json("body"))
+    bad = (status == 200) & ~is_valid_json("body")
     rows = with_repeat_flags(responses.select("request_id", "endpoint", "params", "fetched_at", "status", bad.alias("bad_json")))
     return rows.groupBy("endpoint", utc_date("fetched_at").alias("day")).agg(
         F.count(F.lit(1)).alias("requests"),
@@ -219,6 +205,44 @@ def ticker_rows(responses: DataFrame) -> DataFrame:
     return json_array_rows(successful(responses, "ticker"), "body", keep=["request_id"])
 
 
+def snapshot_history(responses: DataFrame) -> DataFrame:
+    """Every successful forecast of each location (``params``) in fetch order.
+
+    ``position`` counts from 1; ``seconds_since_previous`` is the time since
+    the fetch before it, NULL for the first.  ``request_id`` must be unique:
+    the order is found on narrow rows, and each body is shuffled only once.
+    """
+    payloads = successful(responses, "forecast")
+    steps = number_rows(payloads.select("request_id", "params", "fetched_at"), "params", ["fetched_at", "request_id"],
+                        hour_start("fetched_at"), ["fetched_at"])
+    gap = (F.unix_micros("fetched_at") - F.unix_micros("previous.fetched_at")) / F.lit(1_000_000.0)
+    return steps.join(payloads.select("request_id", "body"), "request_id").select(
+        "request_id", "params", "fetched_at", F.col("position").cast("long").alias("position"),
+        gap.alias("seconds_since_previous"), "body")
+
+
+def store_documents(payloads: DataFrame, path: str) -> None:
+    """Store each body as a text file of its own, in a folder named by its ``request_id``."""
+    (payloads.select("request_id", F.col("body").alias("value")).hint("rebalance", "request_id")
+     .write.mode("overwrite").partitionBy("request_id").text(path))
+
+
+def current_conditions(spark: SparkSession, path: str) -> DataFrame:
+    """One row per stored file that is one JSON object, however many lines it takes.
+
+    Files that are cut off, empty or hold anything else give no row.
+    """
+    files = spark.read.schema("value string, request_id long").text(path, wholetext=True)
+    return flatten_forecasts(files.withColumnRenamed("value", "body")).drop("format_time").select(
+        "request_id", "latitude", "longitude", "timezone", "time", "temperature", "windspeed")
+
+
+def failed_replies(fetched: DataFrame) -> DataFrame:
+    """Per endpoint, status other than 200 and reply text: how often it came, first and last."""
+    return fetched.where("status <> 200").groupBy("endpoint", "status", "body").agg(
+        F.count(F.lit(1)).alias("replies"), F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def responses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,3 +284,15 @@ def api_fetch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 def ticker_price_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ticker responses expanded to one row per element."""
     return ticker_rows(responses(spark, source_dir))
+
+
+def weather_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every successful payload per location, with the time since the one before."""
+    return snapshot_history(responses(spark, source_dir))
+
+
+def weather_current_conditions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest payload of each location, stored as a file and read back."""
+    path = run_dir(spark, "weather_documents")
+    store_documents(latest_snapshots(responses(spark, source_dir)), path)
+    return current_conditions(spark, path)

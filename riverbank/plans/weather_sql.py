@@ -20,12 +20,9 @@ o AS (
 SELECT request_id,
   CASE WHEN json_type(doc, '$.latitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(doc, '$.latitude') AS DOUBLE) END AS latitude,
   CASE WHEN json_type(doc, '$.longitude') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(doc, '$.longitude') AS DOUBLE) END AS longitude,
-  CASE WHEN json_type(doc, '$.timezone') = 'VARCHAR' THEN json_extract_string(doc, '$.timezone')
-       WHEN json_type(doc, '$.timezone') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'BOOLEAN') THEN CAST(json_extract(doc, '$.timezone') AS VARCHAR) END AS timezone,
-  CASE WHEN json_type(cu, '$.time') = 'VARCHAR' THEN json_extract_string(cu, '$.time')
-       WHEN json_type(cu, '$.time') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'BOOLEAN') THEN CAST(json_extract(cu, '$.time') AS VARCHAR) END AS format_time,
-  CASE WHEN json_type(cw, '$.time') = 'VARCHAR' THEN json_extract_string(cw, '$.time')
-       WHEN json_type(cw, '$.time') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'BOOLEAN') THEN CAST(json_extract(cw, '$.time') AS VARCHAR) END AS "time",
+  CASE WHEN json_type(doc, '$.timezone') = 'VARCHAR' THEN json_extract_string(doc, '$.timezone') END AS timezone,
+  CASE WHEN json_type(cu, '$.time') = 'VARCHAR' THEN json_extract_string(cu, '$.time') END AS format_time,
+  CASE WHEN json_type(cw, '$.time') = 'VARCHAR' THEN json_extract_string(cw, '$.time') END AS "time",
   CASE WHEN json_type(cw, '$.temperature') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(cw, '$.temperature') AS DOUBLE) END AS temperature,
   CASE WHEN json_type(cw, '$.windspeed') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(cw, '$.windspeed') AS DOUBLE) END AS windspeed
 FROM o
@@ -90,3 +87,20 @@ SELECT request_id, CAST(pos AS INTEGER) AS pos,
                    ELSE CAST(json_extract(obj, '$."' || k || '"') AS VARCHAR) END))) AS element
 FROM el WHERE json_type(obj) = 'OBJECT'
 """
+
+WEATHER_SNAPSHOT_HISTORY_SQL = """
+SELECT request_id, params, fetched_at, row_number() OVER w AS position,
+       (epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER w)) / 1000000.0 AS seconds_since_previous, body
+FROM api_responses WHERE endpoint = 'forecast' AND status = 200 AND body IS NOT NULL
+WINDOW w AS (PARTITION BY params ORDER BY fetched_at, request_id)
+"""
+
+WEATHER_CURRENT_CONDITIONS_SQL = f"""
+SELECT request_id, latitude, longitude, timezone, "time", temperature, windspeed
+FROM ({_FORECASTS}) WHERE request_id IN (SELECT request_id FROM ({WEATHER_LATEST_SNAPSHOT_SQL}))
+"""
+
+API_FAILED_REPLIES_SQL = """
+SELECT endpoint, status, body, count(*) AS replies, min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM api_responses WHERE status <> 200 GROUP BY 1, 2, 3
+"""

@@ -6,9 +6,11 @@ from riverbank.sinks.tables import (
     append_by_month,
     append_table,
     create_monthly_table,
+    publish_lasting_view,
     publish_table,
     publish_view,
     register_files_view,
+    replace_month,
     replace_table_from,
     select_sql,
     table_exists,
@@ -21,10 +23,12 @@ __all__ = [
     "append_table",
     "create_monthly_table",
     "post_json_rows",
+    "publish_lasting_view",
     "publish_messages",
     "publish_table",
     "publish_view",
     "register_files_view",
+    "replace_month",
     "replace_table_from",
     "select_sql",
     "stream_messages",

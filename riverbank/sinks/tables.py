@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +40,18 @@ def publish_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     return spark.table(name)
 
 
+def publish_lasting_view(spark: SparkSession, name: str, query: str) -> None:
+    """Publish a model as a catalog view, which every later session can read.
+
+    The view stores the query text and reads its source tables anew each
+    time, so it shows rows added after publishing.  Sources must be catalog
+    tables or views.  Publishing again replaces the view.
+    """
+    if "." in name:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(name.rsplit('.', 1)[0])}")
+    spark.sql(f"CREATE OR REPLACE VIEW {quote(name)} AS {query}")
+
+
 def publish_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Rebuild a catalog table in full from ``df`` and return the stored rows.
 
@@ -63,17 +79,30 @@ def replace_table_from(spark: SparkSession, df: DataFrame, name: str) -> DataFra
     """Overwrite table ``name`` with rows computed from that same table.
 
     Spark cannot overwrite a table that the writing query reads, so the
-    rows are first written to a staging table next to the target; the
-    target is then rebuilt from the staging copy (keeping its partition
-    columns) and the copy dropped.  The
-    swap is not atomic: if the second write fails, the staging table still
-    holds the complete result.
+    rows are written to a new table, which then takes the name; the old table
+    is dropped last.  A failed write leaves the old table as it was.  The
+    table is missing for the moment between the two renames; if the second
+    one fails, the first is undone.
+
+    Renaming loses track of partitions in some catalogs.  A partitioned table
+    is therefore rebuilt from the new one, which costs a second write;
+    :func:`replace_month` avoids both for a single month.
     """
     partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    staging = f"{name}__staging_{uuid.uuid4().hex[:8]}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(staging)
-    publish_table(spark.table(staging), name, partitions or None)
-    spark.sql(f"DROP TABLE IF EXISTS {quote(staging)}")
+    run = uuid.uuid4().hex[:8]
+    fresh, old = f"{name}__new_{run}", f"{name}__old_{run}"
+    publish_table(df, fresh)
+    if partitions:
+        publish_table(spark.table(fresh), name, partitions)
+        spark.sql(f"DROP TABLE {quote(fresh)}")
+        return spark.table(name)
+    spark.sql(f"ALTER TABLE {quote(name)} RENAME TO {quote(old)}")
+    try:
+        spark.sql(f"ALTER TABLE {quote(fresh)} RENAME TO {quote(name)}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {quote(old)} RENAME TO {quote(name)}")
+        raise
+    spark.sql(f"DROP TABLE {quote(old)}")
     return spark.table(name)
 
 
@@ -121,3 +150,50 @@ def append_by_month(df: DataFrame, table: str, date_col: str, files_per_month: i
     else:
         with_month = with_month.hint("rebalance", month)
     with_month.write.mode("append").insertInto(table)
+
+
+class MonthMismatchError(ValueError):
+    """Rows meant for one month of a table lie outside it; nothing was written."""
+
+
+def replace_month(df: DataFrame, table: str, date_col: str, month: dt.date) -> None:
+    """Replace one month of a month-partitioned table by ``df``; other months keep their files.
+
+    The rows are checked in one pass before anything is written: a row
+    without a date or from another month, or a text longer than the table
+    allows, raises :class:`MonthMismatchError` or :class:`ValueError`.  The
+    month's old files go when the new ones are complete.  No rows empty the
+    month.  ``df`` must not read the table itself.
+    """
+    spark, hidden = df.sparkSession, month_column(date_col)
+    first = month.replace(day=1)
+    columns = [c for c in spark.table(table).columns if c != hidden]
+    limits = {row.col_name: int(found[1]) for row in spark.sql(f"DESCRIBE TABLE {quote(table)}").collect()
+              if (found := re.fullmatch(r"varchar\((\d+)\)", row.data_type or ""))}
+    inside = F.coalesce(F.trunc(F.col(date_col), "MM") == F.lit(first), F.lit(False))
+    found = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~inside).alias("outside"),
+                   *[F.max(F.length(c)).alias(f"length_{c}") for c in limits]).first()
+    if found["outside"]:
+        raise MonthMismatchError(f"{found['outside']} of {found['rows']} rows lie outside {first:%Y-%m}")
+    long = [c for c, limit in limits.items() if (found[f"length_{c}"] or 0) > limit]
+    if long:
+        raise ValueError(f"texts in {', '.join(long)} are longer than the table allows")
+    df.select(*columns).createOrReplaceTempView(view := f"month_{uuid.uuid4().hex}")
+    try:
+        with overwrite_mode(spark, "dynamic" if found["rows"] else "static"):
+            spark.sql(f"INSERT OVERWRITE {quote(table)} PARTITION ({quote(hidden)}"
+                      + (f") SELECT *, DATE'{first}' FROM {view}" if found["rows"] else f" = DATE'{first}') SELECT * FROM {view}"))
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Overwrite only partitions with new rows (``dynamic``) or all named ones (``static``) inside the block."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

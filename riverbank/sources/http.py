@@ -14,10 +14,12 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 FETCH_RESULT_COLUMNS = "status int, body string, error string"
+#: Requests whose replies are held at a time.
+REPLIES = 200
 
 
 class UrllibTransport:
@@ -38,7 +40,7 @@ class UrllibTransport:
             with urllib.request.urlopen(url, timeout=self.timeout) as response:
                 return response.status, response.read().decode("utf-8"), None
         except urllib.error.HTTPError as exc:
-            return exc.code, None, f"HTTP {exc.code}"
+            return exc.code, exc.read().decode("utf-8", "replace"), f"HTTP {exc.code}"
         except Exception as exc:
             # Any transport failure becomes a row with the error text.
             return None, None, f"{type(exc).__name__}: {exc}"
@@ -52,27 +54,27 @@ def fetch_json(requests: DataFrame, transport=None, keep_non_200_body: bool = Fa
 
     A 200 reply gives its body; any other status gives no body (unless
     ``keep_non_200_body``); a failed request gives a NULL status and the
-    error text.  Runs with ``mapInPandas``: Arrow batches in, one transport
-    session per partition.
+    error text.  Arrow batches go in and out, so request columns keep their
+    values exactly; there is one transport session per partition.
     """
     transport = transport or UrllibTransport()
     out_schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in requests.schema.fields)}, {FETCH_RESULT_COLUMNS}"
 
-    def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         session = transport.open() if hasattr(transport, "open") else transport
         try:
-            for pdf in batches:
-                results = [session.get(rec) for rec in pdf.to_dict("records")]
-                status = [r[0] for r in results]
-                body = [r[1] if (r[0] == 200 or keep_non_200_body) else None for r in results]
-                error = [r[2] for r in results]
-                yield pdf.assign(
-                    status=pd.array(status, dtype="Int32"),
-                    body=pd.array(body, dtype="object"),
-                    error=pd.array(error, dtype="object"),
-                )
+            for batch in batches:
+                for at in range(0, batch.num_rows, REPLIES):
+                    part = batch.slice(at, REPLIES)
+                    replies = [session.get(request) for request in part.to_pylist()]
+                    status = [reply[0] for reply in replies]
+                    body = [reply[1] if reply[0] == 200 or keep_non_200_body else None for reply in replies]
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.columns, pa.array(status, pa.int32()), pa.array(body, pa.string()),
+                         pa.array([reply[2] for reply in replies], pa.string())],
+                        [*part.schema.names, "status", "body", "error"])
         finally:
             if hasattr(session, "close"):
                 session.close()
 
-    return requests.mapInPandas(fetch, out_schema)
+    return requests.mapInArrow(fetch, out_schema)
