@@ -83,9 +83,9 @@ def documents_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return found.select("doc_id", *[count(kind) for kind in secret_scan.KINDS],
+    return found.select("doc_id", *[count(kind) for kind in secret_scan.KINDS if kind != "novel"],
                         F.sha2(listed(F.filter("secrets", lambda s: s["kind"] != "novel")), 256).alias("base_sha256"),
-                        listed(F.col("secrets")).alias("spans"))
+                        listed(F.col("secrets")).alias("spans"), count("novel"))
 
 
 def documents_token_ids(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -28,12 +28,17 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 SENSITIVE = "passw|secret|token|key|auth|bearer|credential|private|signature"
 SENSITIVE_WORD = re.compile(SENSITIVE, re.IGNORECASE | re.ASCII)
-LEAST_CHARS = 16
-CANDIDATE = re.compile(f"[A-Za-z0-9+/_=.-]{{{LEAST_CHARS},}}")
-#: What bears on the search, in the order of the text: candidates, sensitive words outside them, and line ends.
-PARTS = re.compile(f"({CANDIDATE.pattern})|{SENSITIVE}|\n", re.IGNORECASE | re.ASCII)
-#: So many characters may lie between a sensitive word and a candidate, other candidates not counted.
-REACH = 40
+LEAST_CHARS, LEAST_ASSIGNED_CHARS = 16, 8
+LONG = f"[A-Za-z0-9+/_=.-]{{{LEAST_CHARS},}}"
+#: A long string that goes on in the next lines, as in key files; the breaks may be written out as in JSON.
+WRAPPED = r"[A-Za-z0-9+/]{40,}(?:(?:\\r|\r)?(?:\\n|\n)[ \t]*[A-Za-z0-9+/=]+(?=[\s\\\"']|$))+"
+LONG_STRING = re.compile(f"{WRAPPED}|{LONG}")
+#: What bears on the search, in the order of the text: candidates, and sensitive words outside them.
+PARTS = re.compile(f"({WRAPPED}|[A-Za-z0-9+/_=.-]{{{LEAST_ASSIGNED_CHARS},}})|(?i:{SENSITIVE})", re.ASCII)
+#: A sensitive name and its assignment, whose value may stand on the next line.
+ASSIGNED = re.compile(f"(?:{SENSITIVE})[\\w-]*[\"']?\\s*[:=]\\s*(?:[|>]-?\\s*)?[\"']?$", re.IGNORECASE | re.ASCII)
+#: So many characters may lie between a sensitive word and a candidate, other long candidates not counted.
+REACH = 80
 #: Identifiers and words that often stand where a secret could; they are compressed before every candidate.
 ORDINARY = (
     "username password token secret api_key access_key private_key client_id client_secret session cookie "
@@ -66,16 +71,23 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def is_mixed(value: str) -> bool:
+    """Whether a string holds both letters and digits."""
+    return any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
+
+
 def novel_spans(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[str, int, int]]:
-    """Strings near a sensitive word that compress hardly at all.
+    """Strings near a sensitive word that compress hardly at all, on the same line or the next ones.
 
     Several secrets may follow one sensitive word, so the reach starts anew
-    at the end of each.
+    at the end of each.  Strings under 16 characters are too short to judge by
+    their size alone: they also need a sensitive name that they are assigned
+    to, and both letters and digits.
     """
     if not SENSITIVE_WORD.search(text):
         return []
-    # Without the candidates, so that a secret which occurs twice is still new.
-    others = CANDIDATE.sub(lambda match: " " * len(match[0]), text)
+    # Without the long strings, so that a secret which occurs twice is still new.
+    others = LONG_STRING.sub(lambda match: " " * len(match[0]), text)
 
     def is_new(start: int, end: int) -> bool:
         around = ORDINARY + others[max(0, start - CONTEXT):start] + "\n" + others[end:end + CONTEXT]
@@ -86,22 +98,20 @@ def novel_spans(text: str, compressor: zstandard.ZstdCompressor) -> list[tuple[s
     reached = -1  # the last place where a candidate may start
     for part in PARTS.finditer(text):
         start, end = part.span()
-        if part[0] == "\n":
-            reached = -1
-        elif part[1] is None:
+        if part[1] is None:
+            reached = end + REACH
+            continue
+        name, _, assigned = part[1].partition("=")
+        if len(assigned) >= LEAST_CHARS and SENSITIVE_WORD.search(name):
+            start = reached = end - len(assigned)
+        near, long = start <= reached, end - start >= LEAST_CHARS
+        if near and (long or is_mixed(part[1]) and ASSIGNED.search(text, max(0, start - REACH), start)) and is_new(start, end):
+            found.append(("novel", start, end))
+            reached = end + REACH
+        elif SENSITIVE_WORD.search(part[1]):
             reached = end + REACH
-        else:
-            name, _, assigned = part[1].partition("=")
-            if len(assigned) >= LEAST_CHARS and SENSITIVE_WORD.search(name):
-                start = reached = end - len(assigned)
-            near = start <= reached
-            if near and is_new(start, end):
-                found.append(("novel", start, end))
-                reached = end + REACH
-            elif SENSITIVE_WORD.search(part[1]):
-                reached = end + REACH
-            elif near:
-                reached += end - start
+        elif near and long:
+            reached += end - start
     return found
 
 
@@ -125,7 +135,7 @@ def find_secrets(text: Column) -> Column:
 
 
 def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``secrets``, the spans of :func:`find_secrets`."""
+    """Set ``secrets`` to the spans of :func:`find_secrets`; a column of that name is replaced."""
     return docs.withColumn("secrets", find_secrets(F.col(text)))
 
 

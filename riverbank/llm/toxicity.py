@@ -25,6 +25,10 @@ THRESHOLD = 0.3
 #: At most so many labelled texts train the model, chosen by a hash of their ids.
 MAX_LABELLED = 20_000
 MAX_VOTERS = 400
+#: Labelled texts whose features are spread out at a time.
+BLOCK_ROWS = 1000
+#: The features that tell whether a voter fired; those between them hold its share.
+FIRED = slice(0, None, 2)
 #: A beginning or a pattern fires from this share of all words on.
 LEAST_SHARE = 0.01
 #: A voter must fire on so many toxic texts, and by so much (log odds) oftener than on others.
@@ -117,43 +121,86 @@ def choose_voters(texts: DataFrame) -> dict[str, int]:
     return {row["term"]: i for i, row in enumerate(chosen)}
 
 
-def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
-    """Probability of the toxic class for each text, from votes and noisy labels.
+@dataclass
+class Features:
+    """The features of labelled texts, packed; only a block of rows is ever spread out."""
+
+    columns: int
+    starts: np.ndarray
+    at: np.ndarray
+    values: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.starts) - 1
+
+    def blocks(self, only: slice = slice(None)) -> Iterator[tuple[slice, np.ndarray]]:
+        """Rows and their dense features (those columns that ``only`` picks), block by block."""
+        for first in range(0, len(self), BLOCK_ROWS):
+            rows = slice(first, min(first + BLOCK_ROWS, len(self)))
+            here = slice(self.starts[rows.start], self.starts[rows.stop])
+            dense = np.zeros((rows.stop - first, self.columns))
+            dense[np.repeat(np.arange(len(dense)), np.diff(self.starts[first:rows.stop + 1])), self.at[here]] = self.values[here]
+            yield rows, dense[:, only]
+
 
-    Voters are taken as independent given the class, except that voters which
-    agree with each other share one vote: each counts by the inverse of its
-    summed correlations.  The given label is one more voter whose accuracy is
-    estimated like the others'.
+def voter_weights(votes: Features, labels: np.ndarray) -> np.ndarray:
+    """How much of a vote each voter has: voters that repeat each other share one.
+
+    Repeating is measured within each class, as two good voters also agree
+    because both are right.
     """
-    fired = np.column_stack([votes, labels]).astype(float)
-    spread = fired.std(0) + 1e-9
-    centred = (fired - fired.mean(0)) / spread
-    alike = np.clip(centred.T @ centred / max(len(fired), 1), 0, 1) ** 2
+    size = votes.columns // 2
+    shared = np.zeros((size, size))
+    for kind in (0, 1):
+        of_kind = labels == kind
+        total, sums = np.zeros((size, size)), np.zeros(size)
+        for rows, fired in votes.blocks(FIRED):
+            fired = fired[of_kind[rows]]
+            total += fired.T @ fired
+            sums += fired.sum(0)
+        shared += total - np.outer(sums, sums) / max(of_kind.sum(), 1)
+    spread = np.sqrt(np.diag(shared)) + 1e-9
+    alike = np.clip(shared / np.outer(spread, spread), 0, 1) ** 2
     np.fill_diagonal(alike, 1)
-    weight = 1 / alike.sum(1)
-    weight[-1] = 1
+    return 1 / alike.sum(1)
+
+
+def label_posteriors(votes: Features, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
+    """Probability of the toxic class for each text, from votes and noisy labels.
+
+    Voters are taken as independent given the class, each with its weight.
+    The given label is one more voter whose accuracy is estimated like the
+    others'.
+    """
+    weight = np.append(voter_weights(votes, labels), 1)
     posterior = 0.02 + 0.96 * labels
+    with_labels = lambda: ((rows, np.column_stack([fired, labels[rows]])) for rows, fired in votes.blocks(FIRED))
+    often = sum(fired.sum(0) for _, fired in with_labels()) / len(votes)
     for _ in range(rounds):
         prior = np.clip(posterior.mean(), 1e-4, 1 - 1e-4)
-        given = [(fired.T @ p + 0.5 * fired.mean(0) + 0.01) / (p.sum() + 0.52) for p in (posterior, 1 - posterior)]
-        given = [np.clip(p, 1e-4, 1 - 1e-4) for p in given]
+        toxic = sum(fired.T @ posterior[rows] for rows, fired in with_labels())
+        sums = (toxic, posterior.sum()), (often * len(votes) - toxic, (1 - posterior).sum())
+        given = [np.clip((total + 0.5 * often + 0.01) / (size + 0.52), 1e-4, 1 - 1e-4) for total, size in sums]
         given[0][-1], given[1][-1] = max(given[0][-1], 0.5), min(given[1][-1], 0.5)
-        logit = np.log(prior / (1 - prior)) + fired @ (weight * np.log(given[0] / given[1])) \
-            + (1 - fired) @ (weight * np.log((1 - given[0]) / (1 - given[1])))
-        posterior = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+        present, absent = weight * np.log(given[0] / given[1]), weight * np.log((1 - given[0]) / (1 - given[1]))
+        for rows, fired in with_labels():
+            logit = np.log(prior / (1 - prior)) + fired @ present + (1 - fired) @ absent
+            posterior[rows] = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
     return posterior
 
 
-def fit_linear(features: np.ndarray, target: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft targets by Newton steps."""
-    design = np.column_stack([features, np.ones(len(features))])
-    ridge = np.full(design.shape[1], penalty)
+def fit_linear(features: Features, target: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft targets by Newton steps, whose sums are added up block by block."""
+    ridge = np.full(features.columns + 1, penalty)
     ridge[-1] = 1e-3
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(features.columns + 1)
     for _ in range(rounds):
-        chance = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
-        slope = design.T @ (chance - target) + ridge * weights
-        bend = (design.T * (chance * (1 - chance) + 1e-6)) @ design + np.diag(ridge)
+        slope, bend = ridge * weights, np.diag(ridge)
+        for rows, dense in features.blocks():
+            design = np.column_stack([dense, np.ones(len(dense))])
+            chance = 1 / (1 + np.exp(-np.clip(design @ weights, -30, 30)))
+            slope += design.T @ (chance - target[rows])
+            bend += (design.T * (chance * (1 - chance) + 1e-6)) @ design
         step = np.linalg.solve(bend, slope)
         weights -= step
         if np.abs(step).max() < 1e-6:
@@ -178,14 +225,14 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
         known: dict[str, list[str]] = {}
         for batch in batches:
             rows = [model.features(votes_of(text, voters, known)) for text in batch["text"]]
-            yield pd.DataFrame({"toxic": batch["toxic"], "at": [at for at, _ in rows], "value": [v for _, v in rows]})
+            yield pd.DataFrame({"toxic": batch["toxic"], "at": [np.array(at, "<i4").tobytes() for at, _ in rows],
+                                "value": [np.array(value, "<f4").tobytes() for _, value in rows]})
 
-    rows = texts.mapInPandas(vectors, "toxic int, at array<int>, value array<double>").collect()  # at most max_labelled
+    rows = texts.mapInPandas(vectors, "toxic int, at binary, value binary").collect()  # at most max_labelled
     if not rows:
         return model
-    matrix = np.zeros((len(rows), 2 * len(voters)))
-    for i, row in enumerate(rows):
-        matrix[i, row["at"]] = row["value"]
-    posterior = label_posteriors(matrix[:, ::2], np.array([row["toxic"] for row in rows]))
-    model.weights, model.bias = fit_linear(matrix, posterior)
+    starts = np.cumsum([0] + [len(row["at"]) // 4 for row in rows])
+    at, values = (np.frombuffer(b"".join(row[name] for row in rows), kind) for name, kind in (("at", "<i4"), ("value", "<f4")))
+    features = Features(2 * len(voters), starts, at, values)
+    model.weights, model.bias = fit_linear(features, label_posteriors(features, np.array([row["toxic"] for row in rows])))
     return model

@@ -72,9 +72,40 @@ def test_every_candidate_near_a_sensitive_word_is_measured(documents):
         f"the private key {letters} has no digit": [letters],
         f"key {first}, again {first}": [first, first],
         f"signature={first}": [first],
-        f"the keys\n{first}": [],
+        f"the keys\n{first}": [first],
         f"key {'far ' * 20}{first}": [],
         "the token for internationalization of responsibilities": [],
     }
     for row in secret_scan.scan_secrets(documents(list(texts))).collect():
         assert [row.text[s.start:s.end] for s in row.secrets if s.kind == "novel"] == texts[row.text], row.text
+
+
+def novel_parts(docs):
+    return {row.text: [row.text[s.start:s.end] for s in row.secrets if s.kind == "novel"]
+            for row in secret_scan.scan_secrets(docs).collect()}
+
+
+def test_secrets_on_the_next_lines(documents):
+    base64 = string.ascii_letters + string.digits + "+/"
+    lines = [made_up(64, base64), made_up(64, base64)[::-1], made_up(22, base64) + "=="]
+    key, indented, written = "\n".join(lines), "\n    ".join(lines), "\\n".join(lines)
+    short = "k3Yw0rD9x"
+    texts = {  # all keys here are made up for the test
+        f"-----BEGIN PRIVATE KEY-----\n{key}\n-----END PRIVATE KEY-----\nplain words": [key],
+        f"tls:\n  key: |\n    {indented}\n  port: 8080": [indented],
+        f'{{"private_key": "-----BEGIN PRIVATE KEY-----\\n{written}\\n-----END"}}': [written],
+        f"password: >\n  {short}\nname: x": [short],
+        f'{{"auth_key":\n  "{short}"}}': [short],
+        "the key:\n  understanding of responsibilities": [],
+        "The key to all this\nis patience, and authorship2024 of letters": [],
+    }
+    found = novel_parts(documents(list(texts)))
+    for text, expected in texts.items():
+        # Written-out line breaks leave their letter at the start of the string.
+        assert [part.removeprefix("n") for part in found[text]] == expected, text
+
+
+def test_ordinary_texts_stay(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).where("text is not null")
+    found = novel_parts(docs)
+    assert sum(bool(parts) for parts in found.values()) <= 0.05 * len(found)
