@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LENGTH = 50
@@ -178,10 +178,12 @@ def into_ranges(data: np.ndarray, splitters: np.ndarray, first: np.ndarray, runs
 
 
 RECORD = np.dtype([("row", "<i8"), ("place", "<u4"), ("runs", "u1"), ("anchor", "u1"), ("again", "?")])
+#: The same where several texts share a ``row``: ``twin`` tells them apart.
+TWIN_RECORD = np.dtype([*RECORD.descr, ("twin", "<u4")])
 
 
-def hits_in_range(data: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Document and place of every run that a smaller document also has, and how many follow at once."""
+def hits_in_range(data: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Record and place of every run that a smaller document also has, and how many follow at once."""
     words, row = words_at(data), records["row"]
     runs, place = records["runs"].astype(np.int64), records["place"].astype(np.int64)
     sizes = runs + LENGTH - 1
@@ -206,16 +208,18 @@ def hits_in_range(data: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np
     owner = row[record[kept]]
     least = np.repeat(np.minimum.reduceat(owner, edge) if len(edge) else edge, np.diff(np.append(edge, len(kept))))
     hit = kept[owner > least]
-    return (np.concatenate([row[whole], row[record[hit]]]),
+    return (np.concatenate([whole, record[hit]]),
             np.concatenate([place[whole], place[record[hit]] + starts[hit] - offsets[record[hit]]]),
             np.concatenate([runs[whole], np.ones(len(hit), np.int64)]))
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``row``, ``start`` and ``stop`` of bytes covered by runs that also start in a smaller ``row``.
+def repeated_runs(docs: DataFrame, twins: bool = False) -> DataFrame:
+    """``row``, ``twin``, ``start`` and ``stop`` of bytes covered by runs that also start in a smaller ``row``.
 
-    ``docs`` has ``row`` (a long that orders the documents) and ``text``.
+    ``docs`` has ``row`` (a long that orders the documents), ``twin`` and
+    ``text``.  ``twins`` says whether ``twin`` is ever other than zero.
     """
+    layout = TWIN_RECORD if twins else RECORD
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = int(size // RANGE_BYTES) + 1
 
@@ -236,15 +240,25 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         primer = zstandard.ZstdCompressionDict(common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         primer.precompute_compress(level=5)
         pack, pack_records = zstandard.ZstdCompressor(level=5, dict_data=primer), zstandard.ZstdCompressor(level=1)
-        for data, starts, docs_at, places in pieces_of(frames):
+        keys: list[tuple[int, int]] = []  # row and twin of every text of this task
+
+        def counted() -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                first = len(keys)
+                keys.extend(zip(frame["row"], frame["twin"]))
+                yield frame.assign(row=range(first, len(keys)))
+
+        for data, starts, docs_at, places in pieces_of(counted()):
             if not len(starts):
                 continue
             bucket, first, runs, anchor = into_ranges(data, splitters, *anchored_runs(data, starts))
             words, at = words_at(data), np.searchsorted(starts, first)
             order, again = side_by_side(words, first, runs + LENGTH - 1, words[anchor] >> np.uint64(32), bucket)
             again[1:] &= bucket[order][1:] == bucket[order][:-1]
-            records = np.empty(len(order), RECORD)
-            for name, column in zip(RECORD.names, (docs_at[at], places[at], runs, anchor - first)):
+            records = np.empty(len(order), layout)
+            row, twin = np.array(keys, "i8")[docs_at[at]].T
+            columns = {"row": row, "place": places[at], "runs": runs, "anchor": anchor - first} | ({"twin": twin} if twins else {})
+            for name, column in columns.items():
                 records[name] = column[order]
             records["again"] = again
             edges = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
@@ -258,30 +272,46 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         primer = zstandard.ZstdCompressionDict(common, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         near = b"".join(map(zstandard.ZstdDecompressor(dict_data=primer).decompress, frame["near"]))
-        records = b"".join(map(zstandard.ZstdDecompressor().decompress, frame["records"]))
-        row, place, runs = hits_in_range(np.frombuffer(near, np.uint8), np.frombuffer(records, RECORD))
-        order = np.lexsort((place, row))
-        row, place, stop = row[order], place[order], (place + runs)[order]
-        first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (place[1:] > stop[:-1]))[:len(row)])
+        records = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, frame["records"])), layout)
+        record, place, runs = hits_in_range(np.frombuffer(near, np.uint8), records)
+        row, twin = records["row"][record], records["twin"][record] if twins else np.zeros(len(record), "u4")
+        order = np.lexsort((place, twin, row))
+        row, twin, place, stop = row[order], twin[order], place[order], (place + runs)[order]
+        first = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (twin[1:] != twin[:-1]) | (place[1:] > stop[:-1]))[:len(row)])
         last = np.append(first[1:], len(row))[:len(first)] - 1
-        return pd.DataFrame({"row": row[first], "start": place[first], "stop": stop[last] + LENGTH - 1})
+        return pd.DataFrame({"row": row[first], "twin": twin[first], "start": place[first], "stop": stop[last] + LENGTH - 1})
 
     dealt = docs.where(F.octet_length("text") >= LENGTH).mapInPandas(deal, "range int, near binary, records binary")
-    return dealt.groupBy("range").applyInPandas(compare, "row long, start long, stop long")
+    return dealt.groupBy("range").applyInPandas(compare, "row long, twin long, start long, stop long")
+
+
+def with_twins(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Add ``twin``, which numbers the different texts of a ``row``, and tell whether any row has several.
+
+    Mostly none has; then only the ids are looked at.
+    """
+    shared = rows.groupBy("row").count().where("count > 1").select("row")
+    if shared.isEmpty():
+        return rows.withColumn("twin", F.lit(0).cast("long")), False
+    numbered = (rows.join(shared, "row", "left_semi").select("row", F.xxhash64("text").alias("hash")).distinct()
+                .withColumn("twin", F.row_number().over(Window.partitionBy("row").orderBy("hash")).cast("long")))
+    return (rows.withColumn("hash", F.xxhash64("text")).join(numbered, ["row", "hash"], "left")
+            .withColumn("twin", F.coalesce("twin", F.lit(0))).drop("hash")), True
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes of every text.
 
     A byte is removed if a run of ``LENGTH`` bytes over it also starts in a
-    document with a smaller id.  Null texts are empty.  Documents with equal
-    ids count as one document, so they take nothing from each other; a null id
-    comes before all others.
+    document with a smaller id.  Null texts are empty.  Texts with equal ids
+    take nothing from each other, and each is cut by itself; a null id comes
+    before all others.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id), F.lit(-(1 << 63))).alias("row"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
-    spans = repeated_runs(rows).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
-    joined = rows.join(spans, "row", "left")
+    rows, twins = with_twins(rows)
+    spans = repeated_runs(rows, twins).groupBy("row", "twin").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
+    joined = rows.join(spans, ["row", "twin"], "left")
 
     @F.pandas_udf("n_bytes long, spans array<struct<start:long,stop:long>>, kept binary")
     def cut(frames: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:

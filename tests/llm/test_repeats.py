@@ -64,5 +64,15 @@ def test_documents(spark, sf001):
     assert any(row.spans for row in rows)
 
 
+def test_texts_that_share_an_id_are_cut_by_themselves(spark):
+    rng = random.Random(7)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    known, own = letters(120), letters(400)
+    rows = [(1, known), (5, letters(30) + known), (5, own), (5, own), (5, None), (None, own[:60]), (None, letters(90)), (7, own)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    left = sorted(((row.doc_id or 0), bytes(row.kept).decode()) for row in found)
+    assert left == sorted([(1, known), (5, rows[1][1][:30]), (5, own[60:]), (5, own[60:]), (5, ""), (0, own[:60]), (0, rows[6][1]), (7, "")])
+
+
 def test_empty_table(documents):
     assert repeats.remove_repeats(documents(["x"]).limit(0)).count() == 0
