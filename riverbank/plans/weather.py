@@ -95,14 +95,14 @@ def load_weather(spark: SparkSession, responses: DataFrame, landing_path: str, t
     """Fetched responses to the weather serving table.
 
     ``responses`` are those of one run.  Their successful forecasts are
-    landed first, and all that follows reads the landed copy: the latest
-    payload of each location replaces the stored one, and every document is
-    flattened and appended once.
+    landed first, beside ``landing_path``, and all that follows reads the
+    landed copy: the latest payload of each location replaces the one stored
+    under ``landing_path``, and every document is flattened and appended once.
     """
-    landed = f"{landing_path}/payloads/run={uuid.uuid4().hex}"
+    landed = f"{landing_path.rstrip('/')}_payloads/run={uuid.uuid4().hex}"
     successful(responses, "forecast").write.parquet(landed)
     payloads = spark.read.schema(responses.schema).parquet(landed)
-    land_snapshot(latest_snapshots(payloads), f"{landing_path}/latest")
+    land_snapshot(latest_snapshots(payloads), landing_path)
     rows = flatten_forecasts(payloads)
     return append_or_create(weather_location(rows) if locations_only else rows, table)
 

@@ -75,7 +75,7 @@ def test_a_table_rebuilt_from_itself_is_written_once(spark):
     tables.publish_table(spark.range(3), table)
     tables.replace_table_from(spark, spark.table(table).selectExpr("id + 1 as id"), table)
     assert sorted(row.id for row in spark.table(table).collect()) == [1, 2, 3]
-    assert [row.tableName for row in spark.sql(f"SHOW TABLES IN {table.split('.')[0]}").collect()] == ["t"]
+    assert [row.tableName for row in spark.sql(f"SHOW TABLES IN {table.split('.')[0]}").where("not isTemporary").collect()] == ["t"]
 
 
 def test_a_failed_rebuild_leaves_the_table(spark):
