@@ -310,8 +310,10 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id), F.lit(-(1 << 63))).alias("row"),
                        F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows, twins = with_twins(rows)
-    spans = repeated_runs(rows, twins).groupBy("row", "twin").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
-    joined = rows.join(spans, ["row", "twin"], "left")
+    # A constant twin among the keys would cost the spans a second shuffle.
+    keys = ["row", "twin"] if twins else ["row"]
+    spans = repeated_runs(rows, twins).groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("runs"))
+    joined = rows.join(spans, keys, "left")
 
     @F.pandas_udf("n_bytes long, spans array<struct<start:long,stop:long>>, kept binary")
     def cut(frames: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
