@@ -1,14 +1,20 @@
 """Language-model scores by logistic mixing of bit predictors.
 
-Texts are scored word by word.  A word is predicted bit by bit: one predictor
-for each length of preceding letters looks up, in a hashed table, how often
-the next bit was one.  A gated set of weights mixes their votes, the weights
-learn online from one batch of words after another, and a last table corrects
+A text is scored word by word, and a word bit by bit.  Its first letter is
+predicted from the end of the word before, the other letters from those
+already read.  Each predictor looks up, in a hashed table, how often the next
+bit was one in its context; a gated set of weights mixes their votes, the
+weights learn online from one batch after another, and a last table corrects
 the mixed probabilities by how they turned out.
 
-The tables are filled from the counts of all training words.  As a word's
-probability does not depend on its document, each distinct word is scored
-once, however often it occurs.
+Contexts of up to three letters are as many as the alphabet allows, and share
+one set of tables.  Contexts that reach back to the start of the word grow in
+number with the corpus: words are sorted over the tasks, so that those with
+the same beginning meet, and each task counts the contexts of its own words.
+
+Two things are scored, each distinct one once, however often it occurs: words
+without their first letter, and *links*, which are the last letters of a word,
+a space and the first letter of the next word.
 """
 
 from __future__ import annotations
@@ -16,7 +22,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -26,17 +31,22 @@ from pyspark.sql import functions as F
 
 from riverbank.llm.storage import stored
 
-#: Bytes of context that each predictor sees; a byte beyond the word's start counts as zero.
-ORDERS = (0, 1, 2, 3, 5, 7)
-TABLE_BITS = 18
-#: Distinct words in each step of the tables' and weights' training.
-BATCH = 8192
-GATES = 4 * (len(ORDERS) + 1)
+#: Bytes of context that the predictors with shared tables see; a byte beyond the start counts as zero.
+ORDERS = (0, 1, 2, 3)
+#: One more predictor sees everything since the start of the word or link.
+PREDICTORS = len(ORDERS) + 1
+TABLE_BITS = 19
+SHARED = len(ORDERS) << TABLE_BITS
+#: Letters of the word before that the first letter of a word depends on.
+LINKED = 4
+#: Distinct words in each online step, and in each step of scoring.
+STEP, BATCH = 2048, 8192
+GATES = 4 * (PREDICTORS + 1)
 BINS = 33
-#: So many frequent words travel to every task; the rest of the words meet their scores in a join.
-FREQUENT_WORDS = 100_000
+#: So many frequent words and links travel to every task; the rest meet their scores in a join.
+FREQUENT_WORDS = 150_000
 LONGEST_FREQUENT = 64
-WORDS_PER_TASK = 250_000
+WORDS_PER_TASK = 60_000
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 200_000
 #: Parts in which tables are added up.
@@ -52,45 +62,70 @@ def squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -14, 14)))
 
 
-def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All bytes of the words, each word ended by a space.
+@dataclass
+class Letters:
+    """The bytes to predict: their word, place in it (up to 3), value and hashed contexts, one row a predictor."""
+
+    word: np.ndarray
+    place: np.ndarray
+    value: np.ndarray
+    seen: np.ndarray
+
+
+def spell(words: list[bytes]) -> Letters:
+    """The bytes to predict in words and links.
 
-    Returns for every byte its word, its place in the word (up to 3), its
-    value and the seven bytes before it, the nearest one lowest.
+    These are all but the first of a word and the space after it, and the
+    last of a link.  Only links hold a space.
     """
-    lengths = np.array([len(word) + 1 for word in words])
-    data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
+    link = np.array([b" " in word for word in words], bool)
+    lengths = np.array([len(word) + 1 for word in words]) - link
+    data = np.frombuffer(b"".join(word if is_link else word + b" " for word, is_link in zip(words, link)), np.uint8)
+    data = data.astype(np.uint64)
     word = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    start = (np.cumsum(lengths) - lengths)[word]
+    place = np.arange(len(data)) - start
     context = np.zeros(len(data), np.uint64)
-    for back in range(1, 8):
+    for back in range(1, max(ORDERS) + 1):
         before = np.zeros(len(data), np.uint64)
         before[back:] = data[:-back]
         before[place < back] = 0
         context |= before << np.uint64(8 * (back - 1))
-    return word, np.minimum(place, 3), data.astype(np.uint64), context
-
-
-def slots(context: np.ndarray, value: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bit of the bytes, from the highest: the table slots of every predictor (rows), and the bits."""
+    # A sum over the bytes before, each times a number that depends on its place: overflow does no harm.
+    powers = np.cumprod(np.full(lengths.max(), 0x9E3779B97F4A7C15, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[place])])
     masks = np.array([(1 << 8 * order) - 1 for order in ORDERS], np.uint64)[:, None]
-    seen = (context & masks) * np.uint64(0xD6E8FEB86659FD93)
+    told = np.flatnonzero(np.where(link[word], place == lengths[word] - 1, place > 0))
+    seen = np.vstack([context[told] & masks, sums[told] - sums[start[told]]]) * np.uint64(0xD6E8FEB86659FD93)
     seen = ((seen ^ seen >> np.uint64(32)) * np.uint64(0xFF51AFD7ED558CCD) >> np.uint64(32)).astype(np.uint32)
-    tables = np.arange(len(ORDERS), dtype=np.uint32)[:, None] << np.uint32(TABLE_BITS)
-    value = value.astype(np.uint32)
+    return Letters(word[told], np.where(link[word], 0, np.minimum(place, 3))[told], data[told].astype(np.uint32), seen)
+
+
+def slots(letters: Letters, own_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit of the bytes, from the highest: the table slots of every predictor (rows), and the bits.
+
+    The shared tables come first, then that of whole beginnings with ``2 ** own_bits`` slots.
+    """
+    tables = (np.arange(PREDICTORS) << TABLE_BITS)[:, None]
+    shifts = np.array([32 - TABLE_BITS] * len(ORDERS) + [32 - own_bits], np.uint32)[:, None]
     for bit in range(8):
-        node = (np.uint32(1 << bit) | value >> np.uint32(8 - bit)) * np.uint32(0x9E3779B1)
-        at = (seen + node >> np.uint32(32 - TABLE_BITS)) + tables
-        yield at.astype(np.int64), (value >> np.uint32(7 - bit) & np.uint32(1)).astype(np.int64)
+        node = (np.uint32(1 << bit) | letters.value >> np.uint32(8 - bit)) * np.uint32(0x9E3779B1)
+        yield (letters.seen + node >> shifts) + tables, (letters.value >> np.uint32(7 - bit) & np.uint32(1)).astype(np.int64)
+
+
+def count_bits(words: list[bytes], counts: np.ndarray, own_bits: int, predictors: slice) -> np.ndarray:
+    """How often each slot of some predictors was visited, and how often the bit was one."""
+    letters = spell(words)
+    first, size = (0, SHARED) if predictors == SHORT else (SHARED, 1 << own_bits)
+    times = counts[letters.word].astype(float)
+    found = np.zeros((2, size))
+    for at, one in slots(letters, own_bits):
+        for row in at[predictors] - first:
+            found += np.bincount(row + one * size, times, 2 * size).reshape(2, size)
+    return np.array([found.sum(0), found[1]], np.float32)
 
 
-def count_bits(words: list[bytes], counts: np.ndarray) -> np.ndarray:
-    """How often each slot was visited, and how often the bit was one."""
-    word, _, value, context = spell(words)
-    size = len(ORDERS) << TABLE_BITS
-    at = np.concatenate([(at + one * size).ravel() for at, one in slots(context, value)])
-    zeros, ones = np.bincount(at, np.tile(counts[word].astype(float), 8 * len(ORDERS)), 2 * size).reshape(2, size)
-    return np.array([zeros + ones, ones], np.float32)
+SHORT, WHOLE = slice(0, len(ORDERS)), slice(len(ORDERS), None)
 
 
 def cell_of(mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
@@ -105,36 +140,44 @@ class Mixer:
     table: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
-
-    @cached_property
-    def votes(self) -> np.ndarray:
-        """Each slot's vote: as it stands, and in training without the bit itself, by its value (0 or 1)."""
-        n, n1 = self.table.astype(float)
-        chances = [(np.clip(n1 - own, 0, np.maximum(n - less, 0)) + 0.2) / (np.maximum(n - less, 0) + 0.4)
-                   for less, own in ((0, 0), (1, 0), (1, 1))]
-        return stretch(np.clip(chances, 1e-6, 1 - 1e-6)).astype(np.float32)
-
-    @cached_property
-    def known(self) -> np.ndarray:
-        """Whether each slot was visited at least twice; in training (row 1) not counting the bit itself."""
-        return np.array([self.table[0] >= 2, self.table[0] >= 3]).view(np.int8)
-
-    def mix(self, at: np.ndarray, place: np.ndarray, votes: np.ndarray, training: bool) -> tuple[np.ndarray, np.ndarray]:
-        """The mixed vote and its gate: the place in the word and how many predictors know the context."""
-        gate = place * (len(ORDERS) + 1) + self.known[int(training)].take(at).sum(0)
-        return (self.weights.take(gate, axis=1) * votes).sum(0), gate
+    own_bits: int = 0
+
+    @classmethod
+    def untrained(cls, table: np.ndarray) -> Mixer:
+        return cls(table, np.full((PREDICTORS, GATES), 0.3, np.float32), np.zeros((2, GATES * BINS)))
+
+    def knowing(self, words: list[bytes], counts: np.ndarray) -> Mixer:
+        """This mixer with a table of whole beginnings, as large as the words of a task need."""
+        letters = sum(len(word) for word, n in zip(words, counts) if n > 0)
+        own_bits = max(10, (4 * letters).bit_length())
+        own = np.zeros((2, 1 << own_bits), np.float32)
+        seen = np.flatnonzero(counts > 0)
+        if len(seen):
+            own = count_bits([words[i] for i in seen], counts[seen], own_bits, WHOLE)
+        return Mixer(np.hstack([self.table, own]), self.weights, self.refined, own_bits)
+
+    def mix(self, letters: Letters, at: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All votes, the mixed vote and its gate: the place in the word and how many predictors know the context.
+
+        In training, ``own`` holds the bits themselves, which then do not count.
+        """
+        n, ones = self.table[0].take(at), self.table[1].take(at)
+        if own is not None:
+            n, ones = np.maximum(n - 1, 0), np.maximum(ones - own.astype(np.float32), 0)
+        votes = np.log((ones + np.float32(0.2)) / (np.maximum(n - ones, 0) + np.float32(0.2)))
+        gate = letters.place * (PREDICTORS + 1) + (n >= 2).sum(0)
+        return votes, (self.weights.take(gate, axis=1) * votes).sum(0), gate
 
     def learn(self, words: list[bytes], counts: np.ndarray, moments: np.ndarray, step: int) -> None:
         """One online step of the weights, and of the table of outcomes."""
-        word, place, value, context = spell(words)
-        times = counts[word].astype(float)
-        slope, total = np.zeros_like(self.weights), np.full(GATES, 1e-9)
-        for at, one in slots(context, value):
-            vote = self.votes.take(at + (1 + one) * self.votes.shape[1])
-            mixed, gate = self.mix(at, place, vote, True)
+        letters = spell(words)
+        times = counts[letters.word].astype(float)
+        slope, total = np.zeros(self.weights.shape), np.full(GATES, 1e-9)
+        for at, one in slots(letters, self.own_bits):
+            votes, mixed, gate = self.mix(letters, at, one)
             error = (one - squash(mixed)) * times
-            for k in range(len(ORDERS)):
-                slope[k] += np.bincount(gate, error * vote[k], GATES)
+            for k in range(PREDICTORS):
+                slope[k] += np.bincount(gate, error * votes[k], GATES)
             total += np.bincount(gate, times, GATES)
             cell = cell_of(mixed, gate)
             self.refined[0] += np.bincount(cell, times, GATES * BINS)
@@ -146,25 +189,32 @@ class Mixer:
         self.weights += (rate * moments[0] / (np.sqrt(moments[1] / (1 - 0.95 ** (step + 1))) + 1e-4)).astype(np.float32)
 
     def log2(self, words: list[bytes]) -> np.ndarray:
-        """The log2 probability of each word and the space after it."""
-        word, place, value, context = spell(words)
-        total = np.zeros(len(value))
+        """The log2 probability of the predicted letters of each word or link."""
+        letters = spell(words)
+        total = np.zeros(len(letters.value))
         trust = np.where(self.refined[0] >= 1000, 0.25, 0.0)
         outcome = trust * stretch((self.refined[1] + 0.5) / (self.refined[0] + 1))
-        for at, one in slots(context, value):
-            mixed, gate = self.mix(at, place, self.votes[0].take(at), False)
+        for at, one in slots(letters, self.own_bits):
+            _, mixed, gate = self.mix(letters, at)
             cell = cell_of(mixed, gate)
             vote = np.clip((1 - trust).take(cell) * mixed + outcome.take(cell), -14, 14)
             total -= np.log1p(np.exp(np.where(one == 1, -vote, vote)))
-        return np.bincount(word, total, len(words)) / np.log(2)
+        return np.bincount(letters.word, total, len(words)) / np.log(2)
 
 
-def in_batches(frames: Iterator[pd.DataFrame], use: Callable[[list[bytes], np.ndarray], None]) -> None:
-    """Pass words and counts on in steps of at most ``BATCH`` words."""
+def whole(frames: Iterator[pd.DataFrame]) -> tuple[list[bytes], np.ndarray]:
+    """All words of a task, about ``WORDS_PER_TASK``, and their counts."""
+    words, counts = [], [np.zeros(0)]
     for frame in frames:
-        for at in range(0, len(frame), BATCH):
-            part = frame.iloc[at:at + BATCH]
-            use(part["word"].tolist(), part["count"].to_numpy(float))
+        words += frame["word"].tolist()
+        counts.append(frame["count"].to_numpy(float))
+    return words, np.concatenate(counts)
+
+
+def steps(words: list[bytes], counts: np.ndarray, size: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Words and counts, at most ``size`` at a time."""
+    for at in range(0, len(words), size):
+        yield words[at:at + size], counts[at:at + size]
 
 
 def in_pieces(array: np.ndarray) -> pd.DataFrame:
@@ -187,44 +237,51 @@ def summed(parts: DataFrame) -> np.ndarray | None:
     return np.concatenate(data) if data else None
 
 
-def train(words: DataFrame) -> Mixer:
-    """Learn from the distinct ``word`` values and their ``count``; every word takes part.
+def sorted_over_tasks(words: DataFrame, rows: int) -> DataFrame:
+    """Words dealt over tasks in order, so that those with the same beginning are together.
 
-    Each task fills tables from its words, and the tables are added up.  Then
-    each task learns mixing weights online, which are averaged.
+    Where one task ends and the next begins, a beginning may be counted in two parts.
     """
-    def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = np.zeros((2, len(ORDERS) << TABLE_BITS), np.float32)
+    return words.repartitionByRange(rows // WORDS_PER_TASK + 1, "word")
 
-        def add(batch: list[bytes], counts: np.ndarray) -> None:
-            np.add(table, count_bits(batch, counts), out=table)
 
-        in_batches(frames, add)
+def train(words: DataFrame, rows: int) -> Mixer:
+    """Learn from ``rows`` distinct values of ``word`` and their ``count``; every word takes part.
+
+    Each task fills the shared tables from its words, and the tables are added
+    up.  Then each task learns mixing weights online, which are averaged.
+    """
+    def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        table = np.zeros((2, SHARED), np.float32)
+        for frame in frames:
+            for part in steps(frame["word"].tolist(), frame["count"].to_numpy(float), 4 * BATCH):
+                table += count_bits(*part, 1, SHORT)
         if table.any():
             yield in_pieces(table.ravel())
 
     seen = words.where("count > 0").select("word", "count")
     table = summed(seen.mapInPandas(fill, "part int, data binary"))
-    table = np.zeros((2, len(ORDERS) << TABLE_BITS), np.float32) if table is None else table.reshape(2, -1)
-    shared = words.sparkSession.sparkContext.broadcast(table)
+    start = Mixer.untrained(np.zeros((2, SHARED), np.float32) if table is None else table.reshape(2, -1))
+    shared = words.sparkSession.sparkContext.broadcast(start)
 
     def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        mixer = Mixer(shared.value, np.full((len(ORDERS), GATES), 0.3, np.float32), np.zeros((2, GATES * BINS)))
-        moments, steps = np.zeros((2, *mixer.weights.shape)), [0]
-
-        def step(batch: list[bytes], counts: np.ndarray) -> None:
-            mixer.learn(batch, counts, moments, steps[0])
-            steps[0] += 1
-
-        in_batches(frames, step)
-        if steps[0]:
-            yield in_pieces(np.concatenate([[steps[0]], mixer.weights.ravel() * steps[0], mixer.refined.ravel()]))
-
-    learned = summed(seen.mapInPandas(learn, "part int, data binary"))
+        words, counts = whole(frames)
+        if not words:
+            return
+        mixer = shared.value.knowing(words, counts)
+        mixer.weights, mixer.refined = mixer.weights.copy(), mixer.refined.copy()
+        moments = np.zeros((2, *mixer.weights.shape))
+        # Neighbours in the alphabet are much alike: each step takes words from all over the task.
+        mixed = np.random.default_rng(len(words)).permutation(len(words))
+        for step, part in enumerate(steps([words[i] for i in mixed], counts[mixed], STEP)):
+            mixer.learn(*part, moments, step)
+        yield in_pieces(np.concatenate([[len(words)], mixer.weights.ravel() * len(words), mixer.refined.ravel()]))
+
+    learned = summed(sorted_over_tasks(seen, rows).mapInPandas(learn, "part int, data binary"))
     if learned is None:
-        return Mixer(table, np.full((len(ORDERS), GATES), 0.3, np.float32), np.zeros((2, GATES * BINS)))
-    weights, refined = np.split(learned[1:], [len(ORDERS) * GATES])
-    return Mixer(table, (weights / learned[0]).reshape(-1, GATES), refined.reshape(2, -1).astype(float))
+        return start
+    weights, refined = np.split(learned[1:], [PREDICTORS * GATES])
+    return Mixer(start.table, (weights / learned[0]).reshape(-1, GATES), refined.reshape(2, -1).astype(float))
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -232,8 +289,13 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
+def links_of(words: list[bytes]) -> list[bytes]:
+    """For each word: the last letters of the one before, a space, and its first letter (a space at the end)."""
+    return [before[-LINKED:] + b" " + (word[:1] or b" ") for before, word in zip([b"", *words], words)]
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word``, its ``count`` in the texts that are not ``held_out`` and its ``uses`` in all."""
+    """``word`` (or link), its ``count`` in the texts that are not ``held_out`` and its ``uses`` in all."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[bool, Counter[bytes]] = {True: Counter(), False: Counter()}
 
@@ -246,7 +308,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
         for frame in frames:
             for text, held_out in zip(frame["text"], frame["held_out"]):
-                counts[held_out].update(words_of(text))
+                words = words_of(text)
+                counts[held_out].update(words)
+                counts[held_out].update(links_of(words))
                 if len(counts[held_out]) >= COUNTED_WORDS:
                     yield counted(held_out)
         yield from map(counted, counts)
@@ -255,6 +319,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
 
 
+#: Columns of the table of scored words and links.
+SCORED = {"word": "binary", "uses": "long", "known": "boolean", "base": "double", "model": "double"}
+
+
 def score_texts(docs: DataFrame, in_training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text under a model of the texts that ``in_training`` marks.
 
@@ -262,26 +330,33 @@ def score_texts(docs: DataFrame, in_training: Column, doc_id: str = "doc_id", te
     ``n_known`` (seen in training), ``train_tokens``, ``base_score`` (log10 by
     smoothed word counts), ``score`` (log10 by the mixed model) and
     ``bits_per_byte``.  Null and empty texts consist of their end.  Rows with
-    equal ids are scored apart.
+    equal ids are scored apart.  ``score`` can differ in its third digit from
+    run to run, as Spark estimates where to divide the sorted words.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(~in_training, F.lit(True)).alias("held_out"))
     counted = stored(word_counts(docs), "word-counts")
-    totals = counted.agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v"), F.count("*").alias("words")).first()
+    is_word = ~F.contains("word", F.lit(b" "))
+    totals = counted.agg(F.sum(F.when(is_word, F.col("count"))).alias("n"), F.count_if(is_word & (F.col("count") > 0)).alias("v"),
+                         F.count("*").alias("rows")).first()
     n, v = totals["n"] or 0, totals["v"] or 0
-    # The table is small in bytes but costs much time for each word.
-    counted = counted.repartition(totals["words"] // WORDS_PER_TASK + 1, "word")
-    model = docs.sparkSession.sparkContext.broadcast(train(counted))
+    model = docs.sparkSession.sparkContext.broadcast(train(counted, totals["rows"]))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [model.value.log2(frame["word"].iloc[at:at + BATCH].tolist()) / LOG2_10 for at in range(0, len(frame), BATCH)]
-            yield frame.assign(
-                base=np.log10((frame["count"] + 0.5) / (n + 0.5 * (v + 1))), model=np.concatenate(found or [[]]))
-
-    scored = stored(counted.mapInPandas(score, "word binary, count long, uses long, base double, model double"), "word-scores")
+        frame = pd.concat([pd.DataFrame({"word": [], "count": [], "uses": []}), *frames])
+        if frame.empty:
+            return
+        words, counts = frame["word"].tolist(), frame["count"].to_numpy(float)
+        mixer = model.value.knowing(words, counts)
+        scores = np.concatenate([mixer.log2(part) for part, _ in steps(words, counts, BATCH)]) / LOG2_10
+        link = np.array([b" " in word for word in words], bool)
+        yield frame.assign(known=(counts > 0) & ~link, model=scores,
+                           base=np.where(link, 0, np.log10((counts + 0.5) / (n + 0.5 * (v + 1)))))[list(SCORED)]
+
+    scored = stored(sorted_over_tasks(counted, totals["rows"]).mapInPandas(
+        score, ", ".join(f"{name} {kind}" for name, kind in SCORED.items())), "word-scores")
     top = (scored.where(F.octet_length("word") <= LONGEST_FREQUENT).orderBy(F.desc("uses"), "word")
            .limit(FREQUENT_WORDS).collect())
-    values = np.array([(row["count"] > 0, row["base"], row["model"]) for row in top] + [(0, 0, 0)], float)
+    values = np.array([(row["known"], row["base"], row["model"]) for row in top] + [(0, 0, 0)], float)
     frequent = docs.sparkSession.sparkContext.broadcast(({bytes(row["word"]): i for i, row in enumerate(top)}, values))
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -290,10 +365,11 @@ def score_texts(docs: DataFrame, in_training: Column, doc_id: str = "doc_id", te
             rows = []
             for text in frame["text"]:
                 words = words_of(text)
-                at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))  # -1: the row of zeros
+                parts = words + links_of(words)
+                at = np.fromiter(map(places.get, parts, repeat(-1)), np.int64, len(parts))  # -1: the row of zeros
                 known, base, model = values.take(at, axis=0).sum(0)
                 rows.append((len(words), len((text or "").encode()) + 1, int(known), base, model,
-                             [words[i] for i in np.flatnonzero(at < 0)]))
+                             [parts[i] for i in np.flatnonzero(at < 0)]))
             yield pd.concat([frame[["row", "doc_id", "held_out"]].reset_index(drop=True), pd.DataFrame(
                 rows, columns=["n_tokens", "n_bytes", "known", "base", "model", "rest"])], axis=1)
 
@@ -302,8 +378,8 @@ def score_texts(docs: DataFrame, in_training: Column, doc_id: str = "doc_id", te
         add_up, "row long, doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", held_out boolean, n_tokens long, "
         "n_bytes long, known long, base double, model double, rest array<binary>"), "text-sums")
     others = (sums.select("row", F.explode("rest").alias("word"))
-              .join(scored.select("word", "count", F.col("base").alias("b"), F.col("model").alias("m")), "word")
-              .groupBy("row").agg(F.count_if(F.col("count") > 0).alias("more_known"),
+              .join(scored.select("word", F.col("known").alias("k"), F.col("base").alias("b"), F.col("model").alias("m")), "word")
+              .groupBy("row").agg(F.count_if("k").alias("more_known"),
                                   F.sum("b").alias("more_base"), F.sum("m").alias("more_model")))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return sums.drop("rest").join(others, "row", "left").select(

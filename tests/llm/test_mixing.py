@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -49,3 +50,20 @@ def test_unseen_documents_cost_few_bits(spark, sf001):
     unseen = [row for row in rows if row.held_out]
     assert sum(row.bits_per_byte for row in unseen) / len(unseen) < 2.7
     assert all(row.bits_per_byte > 0 for row in unseen)
+
+
+def test_shuffled_words_score_lower(documents):
+    """Every text is a made-up sentence whose words follow each other in one order only."""
+    sentence = "she sells many old books near our green garden today".split()
+    texts = [" ".join(sentence[at:] + sentence[:at]) for at in range(10)] * 20
+    texts += [" ".join(sentence), " ".join(random.Random(3).sample(sentence, len(sentence)))]
+    scores = {row.doc_id: row.score for row in mixing.score_texts(documents(texts), F.col("doc_id") < 200).collect()}
+    assert scores[200] > scores[201] + 3
+
+
+def test_scores_hardly_depend_on_how_words_are_dealt(spark, sf001, monkeypatch):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    one = {row.doc_id: row.score for row in mixing.score_texts(docs, F.lit(True)).collect()}
+    monkeypatch.setattr(mixing, "WORDS_PER_TASK", 2000)
+    many = {row.doc_id: row.score for row in mixing.score_texts(docs, F.lit(True)).collect()}
+    assert abs(sum(many.values()) / sum(one.values()) - 1) < 0.05
