@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from riverbank.functions.scalars import month_start, parse_date, to_money
 from riverbank.session import use_utc
-from riverbank.sinks.tables import append_by_month, create_monthly_table, month_column
+from riverbank.sinks.tables import append_by_month, compact_months, create_monthly_table, month_column, month_files
 from riverbank.sources.files import read_csv, read_parquet
 
 CSV_SCHEMA = StructType([
@@ -153,3 +153,21 @@ def load_transactions(spark: SparkSession, csv_path: str, raw_path: str, table:
     create_monthly_table(spark, table, TABLE_COLUMNS, "dt")
     append_by_month(typed, table, "dt", files_per_month)
     return typed, report
+
+
+def compact_transactions(spark: SparkSession, table: str) -> DataFrame:
+    """Merge the small files that repeated loads left in the table.
+
+    Returns one row per month: its rows and amount as stored afterwards, and
+    its number of files before and after.
+    """
+    files = "month date, files long"
+    before = spark.createDataFrame(month_files(spark, table, "dt").select("month", "files").collect(), files)
+    compact_months(spark, table, "dt")
+    spark.catalog.refreshTable(table)
+    after = month_files(spark, table, "dt")
+    months = spark.table(table).groupBy(F.col(MONTH_COLUMN).alias("month")).agg(
+        F.count("*").alias("row_count"), F.sum("amount").cast("decimal(38,2)").alias("total_amount"))
+    same = lambda other: months["month"].eqNullSafe(other["month"])
+    return months.join(before, same(before)).join(after, same(after)).select(
+        months["month"], "row_count", "total_amount", before["files"].alias("files_before"), after["files"].alias("files_after"))

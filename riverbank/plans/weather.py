@@ -18,6 +18,7 @@ from riverbank.functions.documents import is_json_object, is_valid_json, json_do
 from riverbank.functions.scalars import default_value, hour_start, utc_date
 from riverbank.operators.filters import json_array_rows
 from riverbank.operators.sequences import number_rows
+from riverbank.operators.payloads import payload_fields
 from riverbank.session import fresh_namespace, run_dir, use_utc
 from riverbank.sinks.tables import append_table, publish_table
 from riverbank.sources.files import read_json_documents, read_source
@@ -296,3 +297,9 @@ def weather_current_conditions(spark: SparkSession, source_dir: str) -> DataFram
     path = run_dir(spark, "weather_documents")
     store_documents(latest_snapshots(responses(spark, source_dir)), path)
     return current_conditions(spark, path)
+
+
+def api_payload_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields and types of all documents that the API returned, to notice when it changes them."""
+    use_utc(spark)
+    return payload_fields(read_source(spark, source_dir, "api_responses"))

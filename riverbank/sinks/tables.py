@@ -187,6 +187,46 @@ def replace_month(df: DataFrame, table: str, date_col: str, month: dt.date) -> N
         spark.catalog.dropTempView(view)
 
 
+def month_files(spark: SparkSession, table: str, date_col: str) -> DataFrame:
+    """``month``, ``files`` and ``bytes`` of a month-partitioned table; only file footers are read."""
+    files = spark.table(table).select(F.col(month_column(date_col)).alias("month"), "_metadata.file_path", "_metadata.file_size")
+    return (files.groupBy("month", "file_path").agg(F.first("file_size").alias("size"))
+            .groupBy("month").agg(F.count("*").alias("files"), F.sum("size").alias("bytes")))
+
+
+def compact_months(spark: SparkSession, table: str, date_col: str, file_bytes: int = 128 << 20) -> list[dt.date | None]:
+    """Merge the small files of a month-partitioned table; returns the months rewritten.
+
+    A month that fits into ``file_bytes`` ends with one file.  A larger one is
+    rewritten, into files of about that size, if it has more than twice as
+    many as it needs.  All other months keep their files, so a second run finds
+    nothing to do.  Rows are written beside the old files, which go once the
+    new ones are complete.  Nothing else may write to these months meanwhile.
+    """
+    hidden = month_column(date_col)
+    needed = F.ceil(F.col("bytes") / file_bytes)
+    wanted = {row["month"]: row["needed"] for row in month_files(spark, table, date_col)  # one row a month
+              .where((F.col("files") > 1) & ((needed <= 1) | (F.col("files") > 2 * needed)))
+              .select("month", needed.alias("needed")).collect()}
+    if not wanted:
+        return []
+    dated = [month for month in wanted if month is not None]
+    chosen = F.col(hidden).isin(dated) if dated else F.lit(False)
+    if None in wanted:
+        chosen = chosen | F.col(hidden).isNull()
+    parts = F.lit(1)
+    for month, files in wanted.items():
+        if files > 1:
+            parts = F.when(F.col(hidden).eqNullSafe(F.lit(month)), files).otherwise(parts)
+    # A row's place in its file deals even equal rows evenly, and alike if a task runs again.
+    part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), parts)
+    rows = spark.table(table)
+    moved = rows.where(chosen).select(*rows.columns, part.alias("_part")).repartition(hidden, "_part").drop("_part")
+    with overwrite_mode(spark, "dynamic"):
+        moved.write.mode("overwrite").insertInto(table)
+    return list(wanted)
+
+
 @contextmanager
 def overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
     """Overwrite only partitions with new rows (``dynamic``) or all named ones (``static``) inside the block."""
