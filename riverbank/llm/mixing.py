@@ -37,6 +37,8 @@ ORDERS = (0, 1, 2, 3)
 PREDICTORS = len(ORDERS) + 1
 TABLE_BITS = 19
 SHARED = len(ORDERS) << TABLE_BITS
+#: The predictors with shared tables, and the one with a table in each task.
+SHORT, WHOLE = slice(0, len(ORDERS)), slice(len(ORDERS), None)
 #: Letters of the word before that the first letter of a word depends on.
 LINKED = 4
 #: Distinct words in each online step, and in each step of scoring.
@@ -117,17 +119,12 @@ def count_bits(words: list[bytes], counts: np.ndarray, own_bits: int, predictors
     """How often each slot of some predictors was visited, and how often the bit was one."""
     letters = spell(words)
     first, size = (0, SHARED) if predictors == SHORT else (SHARED, 1 << own_bits)
-    times = counts[letters.word].astype(float)
-    found = np.zeros((2, size))
-    for at, one in slots(letters, own_bits):
-        for row in at[predictors] - first:
-            found += np.bincount(row + one * size, times, 2 * size).reshape(2, size)
+    visits = [at[predictors] - first + one * size for at, one in slots(letters, own_bits)]
+    times = np.tile(counts[letters.word].astype(float), 8 * len(visits[0]))
+    found = np.bincount(np.concatenate(visits, axis=None), times, 2 * size).reshape(2, size)
     return np.array([found.sum(0), found[1]], np.float32)
 
 
-SHORT, WHOLE = slice(0, len(ORDERS)), slice(len(ORDERS), None)
-
-
 def cell_of(mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
     """Place of each mixed vote in the table of outcomes."""
     return gate * BINS + np.clip(np.rint(mixed * 2) + BINS // 2, 0, BINS - 1).astype(int)
@@ -254,7 +251,7 @@ def train(words: DataFrame, rows: int) -> Mixer:
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = np.zeros((2, SHARED), np.float32)
         for frame in frames:
-            for part in steps(frame["word"].tolist(), frame["count"].to_numpy(float), 4 * BATCH):
+            for part in steps(frame["word"].tolist(), frame["count"].to_numpy(float), BATCH):
                 table += count_bits(*part, 1, SHORT)
         if table.any():
             yield in_pieces(table.ravel())
