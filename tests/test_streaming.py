@@ -135,6 +135,14 @@ def test_fan_out_counts_each_route(spark, odd_dir, scratch):
     assert got == {"input": batch.count(), "raw": batch.count(), "validated": sensors.validated_readings(batch).count()}
 
 
+def test_batch_counts_are_part_of_the_plan(spark, capsys):
+    from riverbank.streaming.sinks import BatchMetrics
+    counts = BatchMetrics(spark, None).table({"input": 3, "raw": 2})
+    counts.explain()
+    assert "LocalTableScan" in capsys.readouterr().out
+    assert [tuple(row) for row in counts.collect()] == [("input", 3), ("raw", 2)]
+
+
 def test_stateful_reports_on_a_stream_equal_the_batch(spark, odd_dir, scratch):
     messages = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
     land(messages, f"{scratch}/topic")
