@@ -1,6 +1,7 @@
 """Byte-pair encoding and decoding with a given vocabulary file.
 
-The distinct words of a batch are encoded together.  An index lists, for each
+Short words are merged one by one, each time the neighbours of lowest rank.
+The long words of a batch are encoded together.  An index lists, for each
 pair of neighbouring symbols that can merge, all its positions in the batch;
 merges are applied in ascending rank to all positions of a pair at once, and
 each merge updates the lists of the pairs around it.
@@ -24,6 +25,10 @@ from pyspark.sql import functions as F
 
 #: Words whose codes a task remembers at a time.
 REMEMBERED_WORDS = 400_000
+#: Bytes of a word up to which looking through all its pairs is faster than an index of them.
+SHORT_WORD = 32
+#: Stands for neighbours that do not merge; above every rule.
+NO_RULE = 1 << 62
 
 
 def byte_symbols() -> list[str]:
@@ -61,6 +66,11 @@ class Codec:
         of = self.vocab
         return {(of[a], of[b]): (rank, of[a + b]) for rank, (a, b) in enumerate(self.merges)}
 
+    @cached_property
+    def ordered_rules(self) -> dict[tuple[int, int], int]:
+        """(left id, right id) -> a number that sorts by rank and holds the merged id in its lower 32 bits."""
+        return {pair: rank << 32 | merged for pair, (rank, merged) in self.rules.items()}
+
     @cached_property
     def strings(self) -> dict[int, str]:
         return {i: token for token, i in [*self.vocab.items(), *self.special.items()]}
@@ -89,12 +99,34 @@ class Codec:
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """The ids of each word."""
+        data = [word.encode() for word in words]
+        long = iter(self.encode_long([each for each in data if len(each) > SHORT_WORD]))
+        return [next(long) if len(each) > SHORT_WORD else self.encode_short(each) for each in data]
+
+    def encode_short(self, data: bytes) -> list[int]:
+        """The ids of one word, given as UTF-8; the time grows with the square of its length."""
+        inner, last = self.first_ids
+        rule_of = self.ordered_rules.get
+        ids = [inner[b] for b in data]
+        ids[-1] = last[data[-1]]
+        rules = [rule_of(pair, NO_RULE) for pair in zip(ids, ids[1:])]
+        while rules and (rule := min(rules)) != NO_RULE:
+            i = rules.index(rule)
+            ids[i] = merged = rule & 0xFFFFFFFF
+            del ids[i + 1], rules[i]
+            if i:
+                rules[i - 1] = rule_of((ids[i - 1], merged), NO_RULE)
+            if i < len(rules):
+                rules[i] = rule_of((merged, ids[i + 1]), NO_RULE)
+        return ids
+
+    def encode_long(self, words: list[bytes]) -> list[list[int]]:
+        """The ids of each word, given as UTF-8, by an index over all of them."""
         inner, last = self.first_ids
         symbols: list[int] = []
         after: list[int] = []
         starts = []
-        for word in words:
-            data = word.encode()
+        for data in words:
             starts.append(len(symbols))
             symbols += [inner[b] for b in data[:-1]]
             symbols.append(last[data[-1]])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import numpy as np
@@ -40,3 +41,14 @@ def test_documents(spark, sf001, path):
 def test_empty_table(documents, path):
     docs = documents(["x"])
     assert bpe.encode(docs.limit(0), bpe.Codec.load(docs.sparkSession, path)).count() == 0
+
+
+def test_short_and_long_words_merge_alike():
+    # A made-up vocabulary in which merges compete.
+    pairs = [("a", "b"), ("b", "a"), ("ab", "ab"), ("a", "a"), ("ab", "a</w>"), ("aa", "b"), ("b", "b</w>")]
+    tokens = [*bpe.byte_symbols(), *[s + "</w>" for s in bpe.byte_symbols()], *["".join(pair) for pair in pairs]]
+    codec = bpe.Codec({token: i for i, token in enumerate(tokens)}, pairs, "</w>", r"\S+", {})
+    words = ["".join(letters) for n in range(1, 9) for letters in itertools.product("ab", repeat=n)]
+    assert [codec.encode_short(word.encode()) for word in words] == codec.encode_long([word.encode() for word in words])
+    longer = ["ab" * bpe.SHORT_WORD, "a", "ba" * bpe.SHORT_WORD]
+    assert codec.encode_words(longer) == [codec.encode_short(word.encode()) for word in longer]
