@@ -190,11 +190,12 @@ class Mixer:
         letters = spell(words)
         total = np.zeros(len(letters.value))
         trust = np.where(self.refined[0] >= 1000, 0.25, 0.0)
-        outcome = trust * stretch((self.refined[1] + 0.5) / (self.refined[0] + 1))
+        outcome = (trust * stretch((self.refined[1] + 0.5) / (self.refined[0] + 1))).astype(np.float32)
+        kept = (1 - trust).astype(np.float32)
         for at, one in slots(letters, self.own_bits):
             _, mixed, gate = self.mix(letters, at)
             cell = cell_of(mixed, gate)
-            vote = np.clip((1 - trust).take(cell) * mixed + outcome.take(cell), -14, 14)
+            vote = np.clip(kept.take(cell) * mixed + outcome.take(cell), -14, 14)
             total -= np.log1p(np.exp(np.where(one == 1, -vote, vote)))
         return np.bincount(letters.word, total, len(words)) / np.log(2)
 
@@ -288,7 +289,8 @@ def words_of(text: str | None) -> list[bytes]:
 
 def links_of(words: list[bytes]) -> list[bytes]:
     """For each word: the last letters of the one before, a space, and its first letter (a space at the end)."""
-    return [before[-LINKED:] + b" " + (word[:1] or b" ") for before, word in zip([b"", *words], words)]
+    ends = [b"", *[word[-LINKED:] for word in words]]
+    return list(map(b" ".join, zip(ends, [word[:1] or b" " for word in words])))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -364,8 +366,8 @@ def score_texts(docs: DataFrame, in_training: Column, doc_id: str = "doc_id", te
                 words = words_of(text)
                 parts = words + links_of(words)
                 at = np.fromiter(map(places.get, parts, repeat(-1)), np.int64, len(parts))  # -1: the row of zeros
-                known, base, model = values.take(at, axis=0).sum(0)
-                rows.append((len(words), len((text or "").encode()) + 1, int(known), base, model,
+                known, base, model = np.ones(len(at)) @ values.take(at, axis=0)
+                rows.append((len(words), len((text or "").encode()) + 1, round(known), base, model,
                              [parts[i] for i in np.flatnonzero(at < 0)]))
             yield pd.concat([frame[["row", "doc_id", "held_out"]].reset_index(drop=True), pd.DataFrame(
                 rows, columns=["n_tokens", "n_bytes", "known", "base", "model", "rest"])], axis=1)
