@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 #: Words whose codes a task remembers at a time.
 REMEMBERED_WORDS = 400_000
+#: Texts that a task holds as words at a time.
+TEXTS = 100
 #: Bytes of a word up to which looking through all its pairs is faster than an index of them.
 SHORT_WORD = 32
 #: Stands for neighbours that do not merge; above every rule.
@@ -61,15 +63,10 @@ class Codec:
                    {token["content"]: token["id"] for token in spec["added_tokens"]})
 
     @cached_property
-    def rules(self) -> dict[tuple[int, int], tuple[int, int]]:
-        """(left id, right id) -> (rank, merged id)."""
-        of = self.vocab
-        return {(of[a], of[b]): (rank, of[a + b]) for rank, (a, b) in enumerate(self.merges)}
-
-    @cached_property
-    def ordered_rules(self) -> dict[tuple[int, int], int]:
+    def rules(self) -> dict[tuple[int, int], int]:
         """(left id, right id) -> a number that sorts by rank and holds the merged id in its lower 32 bits."""
-        return {pair: rank << 32 | merged for pair, (rank, merged) in self.rules.items()}
+        of = self.vocab
+        return {(of[a], of[b]): rank << 32 | of[a + b] for rank, (a, b) in enumerate(self.merges)}
 
     @cached_property
     def strings(self) -> dict[int, str]:
@@ -106,7 +103,7 @@ class Codec:
     def encode_short(self, data: bytes) -> list[int]:
         """The ids of one word, given as UTF-8; the time grows with the square of its length."""
         inner, last = self.first_ids
-        rule_of = self.ordered_rules.get
+        rule_of = self.rules.get
         ids = [inner[b] for b in data]
         ids[-1] = last[data[-1]]
         rules = [rule_of(pair, NO_RULE) for pair in zip(ids, ids[1:])]
@@ -140,7 +137,7 @@ class Codec:
 
         def note(i: int, j: int) -> None:
             rule = rules.get((symbols[i], symbols[j]))
-            if rule:
+            if rule is not None:
                 if rule not in places:
                     places[rule] = []
                     heapq.heappush(active, rule)
@@ -151,7 +148,7 @@ class Codec:
                 note(i, j)
         while active:
             rule = heapq.heappop(active)
-            merged = rule[1]
+            merged = rule & 0xFFFFFFFF
             for i, a, b in sorted(places.pop(rule)):
                 j = after[i]
                 if j < 0 or symbols[i] != a or symbols[j] != b:
@@ -178,8 +175,8 @@ def encode(docs: DataFrame, codec: Codec, text: str = "text") -> DataFrame:
         known: dict[str, bytes] = {}
         for texts in batches:
             out = []
-            for at in range(0, len(texts), 500):
-                split = [codec.words(each or "") for each in texts.iloc[at:at + 500]]
+            for at in range(0, len(texts), TEXTS):
+                split = [codec.words(each or "") for each in texts.iloc[at:at + TEXTS]]
                 new = list({word for words in split for word in words if word not in known})
                 if len(known) + len(new) > REMEMBERED_WORDS:
                     known.clear()
@@ -196,9 +193,10 @@ def encode(docs: DataFrame, codec: Codec, text: str = "text") -> DataFrame:
 
 def decode(ids: Column, codec: Codec) -> Column:
     """The token strings of packed ``ids``, joined by spaces; empty for null."""
+    strings = codec.strings  # all that tasks need of the codec
+
     @F.pandas_udf("string")
     def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        strings = codec.strings
         for rows in batches:
             yield pd.Series([" ".join(map(strings.__getitem__, np.frombuffer(row or b"", "<u4").tolist()))
                              for row in rows], dtype=object)
