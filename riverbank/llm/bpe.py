@@ -174,7 +174,6 @@ def encode(docs: DataFrame, codec: Codec, text: str = "text") -> DataFrame:
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, bytes] = {}
         for texts in batches:
-            out = []
             for at in range(0, len(texts), TEXTS):
                 split = [codec.words(each or "") for each in texts.iloc[at:at + TEXTS]]
                 new = list({word for words in split for word in words if word not in known})
@@ -185,8 +184,7 @@ def encode(docs: DataFrame, codec: Codec, text: str = "text") -> DataFrame:
                 new = [word for word in new if word not in codec.special]
                 for word, ids in zip(new, codec.encode_words(new)):
                     known[word] = np.array(ids, "<u4").tobytes()
-                out += [b"".join(map(known.__getitem__, words)) for words in split]
-            yield pd.Series(out, dtype=object)
+                yield pd.Series([b"".join(map(known.__getitem__, words)) for words in split], dtype=object)
 
     return docs.withColumn("ids", packed(F.col(text)))
 
@@ -198,7 +196,8 @@ def decode(ids: Column, codec: Codec) -> Column:
     @F.pandas_udf("string")
     def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
-            yield pd.Series([" ".join(map(strings.__getitem__, np.frombuffer(row or b"", "<u4").tolist()))
-                             for row in rows], dtype=object)
+            for at in range(0, len(rows), TEXTS):
+                yield pd.Series([" ".join(map(strings.__getitem__, np.frombuffer(row or b"", "<u4").tolist()))
+                                 for row in rows.iloc[at:at + TEXTS]], dtype=object)
 
     return joined(ids)
