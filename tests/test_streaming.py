@@ -305,3 +305,17 @@ def test_batch_sample_holds_up_to_five_messages_of_each_batch(spark, odd_dir, sc
     assert {row.batch_id: row["count"] for row in sample.groupBy("batch_id").count().collect()} == {
         batch: min(5, size) for batch, size in sizes.items()}
     assert sample.drop("batch_id").exceptAll(stream_jobs.raw_rows(messages)).isEmpty()
+
+
+def test_messages_are_decoded_by_the_stream_and_not_built_anew_for_each_batch(spark, odd_dir, scratch, monkeypatch):
+    messages = spark.read.parquet(f"{odd_dir}/sensor_messages.parquet")
+    land(messages, f"{scratch}/topic")
+    built, decode = [], sensors.decode
+    monkeypatch.setattr(sensors, "decode", lambda *args: built.append(1) or decode(*args))
+    paths = stream_jobs.StreamPaths(f"{scratch}/job")
+    stream_jobs.run_sensors(spark, TopicSource(path=f"{scratch}/topic", max_per_trigger=CAP), paths.sink("serving"), paths)
+    counts = stream_jobs.batch_counts(spark, paths).collect()
+    assert len(counts) > 1 and len(built) == 1
+    assert sum(row.row_count for row in counts) == messages.count()
+    delivered = paths.sink("serving").read(spark).count()
+    assert [row.rows for row in stream_jobs.sink_totals(spark, paths, ["validated"]).collect()] == [delivered]
