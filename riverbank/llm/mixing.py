@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -51,6 +51,8 @@ LONGEST_FREQUENT = 64
 WORDS_PER_TASK = 60_000
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 200_000
+#: Texts whose links are built together.
+TEXTS = 200
 #: Parts in which tables are added up.
 PIECES = 64
 LOG2_10 = np.log2(10)
@@ -287,31 +289,54 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), b""]
 
 
-def links_of(words: list[bytes]) -> list[bytes]:
-    """For each word: the last letters of the one before, a space, and its first letter (a space at the end)."""
-    ends = [b"", *[word[-LINKED:] for word in words]]
-    return list(map(b" ".join, zip(ends, [word[:1] or b" " for word in words])))
+def links_of(words: list[bytes]) -> np.ndarray:
+    """For each word its link, as a number: the last letters of the word before, and its first letter (a space at the end).
+
+    The words of several texts may follow each other, as every text ends in an empty word.
+    """
+    data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8)
+    spaces = np.flatnonzero(data == ord(" "))[:-1]  # the one before each word
+    known = np.minimum(np.diff(spaces, prepend=-1) - 1, LINKED)
+    links = known << 8 | data[spaces + 1]
+    for back in range(1, LINKED + 1):
+        links = links << 8 | np.where(known >= back, data.take(spaces - back, mode="clip"), 0)
+    return links
+
+
+def link_bytes(link: int) -> bytes:
+    """The letters of a link: the end of a word, a space and the first letter of the next word."""
+    known, first, *before = link.to_bytes(LINKED + 2, "big")
+    return bytes([*before[:known][::-1], ord(" "), first])
+
+
+def link_number(link: bytes) -> int:
+    """The number that :func:`links_of` gives to these letters."""
+    return int.from_bytes(bytes([len(link) - 2, link[-1], *link[-3::-1]]).ljust(LINKED + 2, b"\0"), "big")
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """``word`` (or link), its ``count`` in the texts that are not ``held_out`` and its ``uses`` in all."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[bool, Counter[bytes]] = {True: Counter(), False: Counter()}
+        counts: dict[bool, tuple[Counter[bytes], Counter[int]]] = {known: (Counter(), Counter()) for known in (True, False)}
 
         def counted(held_out: bool) -> pd.DataFrame:
-            words = counts[held_out]
-            uses = np.fromiter(words.values(), np.int64, len(words))
-            frame = pd.DataFrame({"word": list(words), "count": uses * (not held_out), "uses": uses})
+            words, links = counts[held_out]
+            uses = np.fromiter(chain(words.values(), links.values()), np.int64, len(words) + len(links))
+            frame = pd.DataFrame({"word": [*words, *map(link_bytes, links)], "count": uses * (not held_out), "uses": uses})
             words.clear()
+            links.clear()
             return frame
 
         for frame in frames:
-            for text, held_out in zip(frame["text"], frame["held_out"]):
-                words = words_of(text)
-                counts[held_out].update(words)
-                counts[held_out].update(links_of(words))
-                if len(counts[held_out]) >= COUNTED_WORDS:
-                    yield counted(held_out)
+            for held_out, texts in frame.groupby("held_out")["text"]:
+                words, links = counts[held_out]
+                for at in range(0, len(texts), TEXTS):
+                    part = list(chain.from_iterable(map(words_of, texts.iloc[at:at + TEXTS])))
+                    words.update(part)
+                    found, times = np.unique(links_of(part), return_counts=True)
+                    links.update(dict(zip(found.tolist(), times.tolist())))
+                    if len(words) + len(links) >= COUNTED_WORDS:
+                        yield counted(held_out)
         yield from map(counted, counts)
 
     return (docs.select("text", "held_out").mapInPandas(count, "word binary, count long, uses long")
@@ -356,21 +381,31 @@ def score_texts(docs: DataFrame, in_training: Column, doc_id: str = "doc_id", te
     top = (scored.where(F.octet_length("word") <= LONGEST_FREQUENT).orderBy(F.desc("uses"), "word")
            .limit(FREQUENT_WORDS).collect())
     values = np.array([(row["known"], row["base"], row["model"]) for row in top] + [(0, 0, 0)], float)
-    frequent = docs.sparkSession.sparkContext.broadcast(({bytes(row["word"]): i for i, row in enumerate(top)}, values))
+    places = {bytes(row["word"]): i for i, row in enumerate(top)}
+    links = {link_number(word): i for word, i in places.items() if b" " in word}
+    frequent = docs.sparkSession.sparkContext.broadcast(
+        (places, np.array([*links, -1], np.int64), np.array([*links.values(), -1], np.int64), values))
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, values = frequent.value
-        for frame in frames:
-            rows = []
-            for text in frame["text"]:
-                words = words_of(text)
-                parts = words + links_of(words)
-                at = np.fromiter(map(places.get, parts, repeat(-1)), np.int64, len(parts))  # -1: the row of zeros
-                known, base, model = np.ones(len(at)) @ values.take(at, axis=0)
-                rows.append((len(words), len((text or "").encode()) + 1, round(known), base, model,
-                             [parts[i] for i in np.flatnonzero(at < 0)]))
-            yield pd.concat([frame[["row", "doc_id", "held_out"]].reset_index(drop=True), pd.DataFrame(
-                rows, columns=["n_tokens", "n_bytes", "known", "base", "model", "rest"])], axis=1)
+        places, links, link_places, values = frequent.value  # place -1: the row of zeros
+        links = pd.Index(links)
+        for frame in (frame.iloc[at:at + TEXTS] for frame in frames for at in range(0, len(frame), TEXTS)):
+            texts = [words_of(text) for text in frame["text"]]
+            sizes = np.array([len(words) for words in texts])
+            words = list(chain.from_iterable(texts))
+            numbers = links_of(words)
+            word_at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
+            link_at = link_places.take(links.get_indexer(numbers))
+            sums = np.add.reduceat(values.take(word_at, axis=0) + values.take(link_at, axis=0), np.cumsum(sizes) - sizes)
+            rest: list[list[bytes]] = [[] for _ in texts]
+            text_of = np.repeat(np.arange(len(texts)), sizes)
+            for i in np.flatnonzero(word_at < 0):
+                rest[text_of[i]].append(words[i])
+            for i in np.flatnonzero(link_at < 0):
+                rest[text_of[i]].append(link_bytes(int(numbers[i])))
+            yield frame[["row", "doc_id", "held_out"]].assign(
+                n_tokens=sizes, n_bytes=[len((text or "").encode()) + 1 for text in frame["text"]],
+                known=np.rint(sums[:, 0]).astype(int), base=sums[:, 1], model=sums[:, 2], rest=rest)
 
     # Once written, a row keeps its number.
     sums = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(

@@ -40,6 +40,15 @@ def test_odd_texts(documents, monkeypatch, frequent):
     check(docs.unionAll(docs), F.col("doc_id") == 5)
 
 
+def test_links_are_numbers_that_keep_all_letters():
+    texts = [mixing.words_of(text) for text in ["", "a", "\0ab c \0\0 ab", "spelling \0x é longer words", None]]
+    slow = [before[-mixing.LINKED:] + b" " + (word[:1] or b" ")
+            for words in texts for before, word in zip([b"", *words], words)]
+    numbers = mixing.links_of([word for words in texts for word in words]).tolist()
+    assert [mixing.link_bytes(number) for number in numbers] == slow
+    assert [mixing.link_number(link) for link in slow] == numbers
+
+
 def test_no_training_texts_and_no_texts(documents):
     check(documents(["a", "b"]), F.lit(True))
     assert mixing.score_texts(documents(["a"]).limit(0), F.lit(True)).count() == 0
