@@ -19,13 +19,14 @@ a space and the first letter of the next word.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,8 +42,8 @@ SHARED = len(ORDERS) << TABLE_BITS
 SHORT, WHOLE = slice(0, len(ORDERS)), slice(len(ORDERS), None)
 #: Letters of the word before that the first letter of a word depends on.
 LINKED = 4
-#: Distinct words in each online step, and in each step of scoring.
-STEP, BATCH = 2048, 8192
+#: Distinct words in each online step, in each step of scoring, and in each step of filling the shared tables.
+STEP, BATCH, FILLED = 2048, 8192, 32768
 GATES = 4 * (PREDICTORS + 1)
 BINS = 33
 #: So many frequent words and links travel to every task; the rest meet their scores in a join.
@@ -50,9 +51,9 @@ FREQUENT_WORDS = 150_000
 LONGEST_FREQUENT = 64
 WORDS_PER_TASK = 60_000
 #: Distinct words that a task counts before it passes them on.
-COUNTED_WORDS = 200_000
-#: Texts whose links are built together.
-TEXTS = 200
+COUNTED_WORDS = 500_000
+#: Texts whose words are counted together, and looked up together.
+TEXTS, LOOKED_UP = 200, 500
 #: Parts in which tables are added up.
 PIECES = 64
 LOG2_10 = np.log2(10)
@@ -105,26 +106,35 @@ def spell(words: list[bytes]) -> Letters:
     return Letters(word[told], np.where(link[word], 0, np.minimum(place, 3))[told], data[told].astype(np.uint32), seen)
 
 
-def slots(letters: Letters, own_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bit of the bytes, from the highest: the table slots of every predictor (rows), and the bits.
+def slots(letters: Letters, own_bits: int, predictors: slice = slice(None)) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each bit of the bytes, from the highest: the table slots of the predictors (rows), and the bits.
 
     The shared tables come first, then that of whole beginnings with ``2 ** own_bits`` slots.
     """
-    tables = (np.arange(PREDICTORS) << TABLE_BITS)[:, None]
-    shifts = np.array([32 - TABLE_BITS] * len(ORDERS) + [32 - own_bits], np.uint32)[:, None]
+    seen, tables = letters.seen[predictors], (np.arange(PREDICTORS) << TABLE_BITS)[predictors, None]
+    shifts = np.array([32 - TABLE_BITS] * len(ORDERS) + [32 - own_bits], np.uint32)[predictors, None]
     for bit in range(8):
         node = (np.uint32(1 << bit) | letters.value >> np.uint32(8 - bit)) * np.uint32(0x9E3779B1)
-        yield (letters.seen + node >> shifts) + tables, (letters.value >> np.uint32(7 - bit) & np.uint32(1)).astype(np.int64)
+        yield (seen + node >> shifts) + tables, (letters.value >> np.uint32(7 - bit) & np.uint32(1)).astype(np.int64)
 
 
 def count_bits(words: list[bytes], counts: np.ndarray, own_bits: int, predictors: slice) -> np.ndarray:
     """How often each slot of some predictors was visited, and how often the bit was one."""
     letters = spell(words)
-    first, size = (0, SHARED) if predictors == SHORT else (SHARED, 1 << own_bits)
-    visits = [at[predictors] - first + one * size for at, one in slots(letters, own_bits)]
-    times = np.tile(counts[letters.word].astype(float), 8 * len(visits[0]))
-    found = np.bincount(np.concatenate(visits, axis=None), times, 2 * size).reshape(2, size)
-    return np.array([found.sum(0), found[1]], np.float32)
+    places, ones = zip(*slots(letters, own_bits, predictors))
+    times, one = np.tile(counts[letters.word].astype(float), 8), np.concatenate(ones)
+    tables = []
+    for row, k in enumerate(range(PREDICTORS)[predictors]):  # one at a time: smaller tables are filled faster
+        size = 1 << (TABLE_BITS if k < len(ORDERS) else own_bits)
+        visits = np.concatenate([at[row] for at in places]) - (k << TABLE_BITS)
+        found = np.bincount(visits + one * size, times, 2 * size).reshape(2, size)
+        tables.append(np.array([found.sum(0), found[1]], np.float32))
+    return np.hstack(tables)
+
+
+def votes_of(n: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """The vote for a one, after ``n`` bits of which ``ones`` were one."""
+    return np.log((ones + np.float32(0.2)) / (np.maximum(n - ones, 0) + np.float32(0.2)))
 
 
 def cell_of(mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
@@ -155,25 +165,21 @@ class Mixer:
             own = count_bits([words[i] for i in seen], counts[seen], own_bits, WHOLE)
         return Mixer(np.hstack([self.table, own]), self.weights, self.refined, own_bits)
 
-    def mix(self, letters: Letters, at: np.ndarray, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All votes, the mixed vote and its gate: the place in the word and how many predictors know the context.
-
-        In training, ``own`` holds the bits themselves, which then do not count.
-        """
-        n, ones = self.table[0].take(at), self.table[1].take(at)
-        if own is not None:
-            n, ones = np.maximum(n - 1, 0), np.maximum(ones - own.astype(np.float32), 0)
-        votes = np.log((ones + np.float32(0.2)) / (np.maximum(n - ones, 0) + np.float32(0.2)))
-        gate = letters.place * (PREDICTORS + 1) + (n >= 2).sum(0)
-        return votes, (self.weights.take(gate, axis=1) * votes).sum(0), gate
+    def mix(self, letters: Letters, votes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mixed vote and its gate: the place in the word and how many predictors know the context."""
+        gate = letters.place * (PREDICTORS + 1) + known.sum(0)
+        return (self.weights.take(gate, axis=1) * votes).sum(0), gate
 
     def learn(self, words: list[bytes], counts: np.ndarray, moments: np.ndarray, step: int) -> None:
-        """One online step of the weights, and of the table of outcomes."""
+        """One online step of the weights, and of the table of outcomes; the bits themselves do not count."""
         letters = spell(words)
         times = counts[letters.word].astype(float)
         slope, total = np.zeros(self.weights.shape), np.full(GATES, 1e-9)
         for at, one in slots(letters, self.own_bits):
-            votes, mixed, gate = self.mix(letters, at, one)
+            own = one.astype(np.float32)
+            n, ones = np.maximum(self.table[0].take(at) - 1, 0), np.maximum(self.table[1].take(at) - own, 0)
+            votes = votes_of(n, ones)
+            mixed, gate = self.mix(letters, votes, n >= 2)
             error = (one - squash(mixed)) * times
             for k in range(PREDICTORS):
                 slope[k] += np.bincount(gate, error * votes[k], GATES)
@@ -189,17 +195,21 @@ class Mixer:
 
     def log2(self, words: list[bytes]) -> np.ndarray:
         """The log2 probability of the predicted letters of each word or link."""
-        letters = spell(words)
-        total = np.zeros(len(letters.value))
+        votes, known = votes_of(*self.table), self.table[0] >= 2  # once for each slot, not for each visit
         trust = np.where(self.refined[0] >= 1000, 0.25, 0.0)
         outcome = (trust * stretch((self.refined[1] + 0.5) / (self.refined[0] + 1))).astype(np.float32)
         kept = (1 - trust).astype(np.float32)
-        for at, one in slots(letters, self.own_bits):
-            _, mixed, gate = self.mix(letters, at)
-            cell = cell_of(mixed, gate)
-            vote = np.clip(kept.take(cell) * mixed + outcome.take(cell), -14, 14)
-            total -= np.log1p(np.exp(np.where(one == 1, -vote, vote)))
-        return np.bincount(letters.word, total, len(words)) / np.log(2)
+        found = [np.zeros(0)]
+        for start in range(0, len(words), BATCH):
+            letters = spell(words[start:start + BATCH])
+            total = np.zeros(len(letters.value))
+            for at, one in slots(letters, self.own_bits):
+                mixed, gate = self.mix(letters, votes.take(at), known.take(at))
+                cell = cell_of(mixed, gate)
+                vote = np.clip(kept.take(cell) * mixed + outcome.take(cell), -14, 14)
+                total -= np.log1p(np.exp(np.where(one == 1, -vote, vote)))
+            found.append(np.bincount(letters.word, total, len(words[start:start + BATCH])) / np.log(2))
+        return np.concatenate(found)
 
 
 def whole(frames: Iterator[pd.DataFrame]) -> tuple[list[bytes], np.ndarray]:
@@ -254,7 +264,7 @@ def train(words: DataFrame, rows: int) -> Mixer:
     def fill(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = np.zeros((2, SHARED), np.float32)
         for frame in frames:
-            for part in steps(frame["word"].tolist(), frame["count"].to_numpy(float), BATCH):
+            for part in steps(frame["word"].tolist(), frame["count"].to_numpy(float), FILLED):
                 table += count_bits(*part, 1, SHORT)
         if table.any():
             yield in_pieces(table.ravel())
@@ -314,32 +324,44 @@ def link_number(link: bytes) -> int:
     return int.from_bytes(bytes([len(link) - 2, link[-1], *link[-3::-1]]).ljust(LINKED + 2, b"\0"), "big")
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``word`` (or link), its ``count`` in the texts that are not ``held_out`` and its ``uses`` in all."""
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict[bool, tuple[Counter[bytes], Counter[int]]] = {known: (Counter(), Counter()) for known in (True, False)}
+def added_up(tallies: list[pa.Table]) -> pa.Table:
+    """One tally (distinct values of ``word`` and their ``uses``) of several, in order of first use."""
+    found = pa.concat_tables(tallies).combine_chunks()
+    words = found["word"].chunk(0).dictionary_encode()
+    return pa.table({"word": words.dictionary, "uses": np.bincount(words.indices, found["uses"]).astype(np.int64)})
 
-        def counted(held_out: bool) -> pd.DataFrame:
-            words, links = counts[held_out]
-            uses = np.fromiter(chain(words.values(), links.values()), np.int64, len(words) + len(links))
-            frame = pd.DataFrame({"word": [*words, *map(link_bytes, links)], "count": uses * (not held_out), "uses": uses})
-            words.clear()
-            links.clear()
-            return frame
 
-        for frame in frames:
-            for held_out, texts in frame.groupby("held_out")["text"]:
-                words, links = counts[held_out]
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` (or link), its ``count`` in the texts that are not ``held_out`` and its ``uses`` in all."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies: dict[bool, tuple[list[pa.Table], list[pa.Table]]] = {held_out: ([], []) for held_out in (True, False)}
+
+        def counted(held_out: bool) -> Iterator[pa.RecordBatch]:
+            words, links = map(added_up, tallies[held_out])
+            for parts in tallies[held_out]:
+                parts.clear()
+            letters = pa.array(map(link_bytes, links["word"].to_pylist()), pa.binary())
+            found = pa.concat_tables([words, links.set_column(0, "word", letters)])
+            yield from (found.add_column(1, "count", pc.multiply(found["uses"], int(not held_out)))
+                        .to_batches(max_chunksize=50_000))
+
+        for batch in batches:
+            for held_out, (words, links) in tallies.items():
+                texts = batch.column("text").filter(pc.equal(batch.column("held_out"), held_out)).to_pylist()
                 for at in range(0, len(texts), TEXTS):
-                    part = list(chain.from_iterable(map(words_of, texts.iloc[at:at + TEXTS])))
-                    words.update(part)
-                    found, times = np.unique(links_of(part), return_counts=True)
-                    links.update(dict(zip(found.tolist(), times.tolist())))
-                    if len(words) + len(links) >= COUNTED_WORDS:
-                        yield counted(held_out)
-        yield from map(counted, counts)
-
-    return (docs.select("text", "held_out").mapInPandas(count, "word binary, count long, uses long")
+                    part = list(chain.from_iterable(map(words_of, texts[at:at + TEXTS])))
+                    found = pa.array(part, pa.binary()).value_counts()
+                    words.append(pa.table({"word": found.field("values"), "uses": found.field("counts")}))
+                    links.append(pa.table(dict(zip(("word", "uses"), np.unique(links_of(part), return_counts=True)))))
+                    if sum(map(len, words + links)) >= 2 * COUNTED_WORDS:
+                        words[:], links[:] = [added_up(words)], [added_up(links)]
+                        if len(words[0]) + len(links[0]) >= COUNTED_WORDS:
+                            yield from counted(held_out)
+        for held_out, (words, _) in tallies.items():
+            if words:
+                yield from counted(held_out)
+
+    return (docs.select("text", "held_out").mapInArrow(count, "word binary, count long, uses long")
             .groupBy("word").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses")))
 
 
@@ -371,44 +393,53 @@ def score_texts(docs: DataFrame, in_training: Column, doc_id: str = "doc_id", te
             return
         words, counts = frame["word"].tolist(), frame["count"].to_numpy(float)
         mixer = model.value.knowing(words, counts)
-        scores = np.concatenate([mixer.log2(part) for part, _ in steps(words, counts, BATCH)]) / LOG2_10
+        scores = mixer.log2(words) / LOG2_10
         link = np.array([b" " in word for word in words], bool)
         yield frame.assign(known=(counts > 0) & ~link, model=scores,
                            base=np.where(link, 0, np.log10((counts + 0.5) / (n + 0.5 * (v + 1)))))[list(SCORED)]
 
     scored = stored(sorted_over_tasks(counted, totals["rows"]).mapInPandas(
         score, ", ".join(f"{name} {kind}" for name, kind in SCORED.items())), "word-scores")
-    top = (scored.where(F.octet_length("word") <= LONGEST_FREQUENT).orderBy(F.desc("uses"), "word")
-           .limit(FREQUENT_WORDS).collect())
-    values = np.array([(row["known"], row["base"], row["model"]) for row in top] + [(0, 0, 0)], float)
-    places = {bytes(row["word"]): i for i, row in enumerate(top)}
-    links = {link_number(word): i for word, i in places.items() if b" " in word}
+    short = F.octet_length("word") <= LONGEST_FREQUENT
+    if totals["rows"] > FREQUENT_WORDS:
+        least = counted.agg(F.percentile_approx("uses", 1 - FREQUENT_WORDS / totals["rows"])).first()[0]
+        short &= F.col("uses") > least
+    top = scored.where(short).select("word", is_word.alias("is_word"), F.col("known").cast("double"), "base", "model").toArrow()
+    words, links = top.filter(top["is_word"]), top.filter(pc.invert(top["is_word"]))
+    numbers = pa.array(map(link_number, links["word"].to_pylist()), pa.int64())
+    values_of = lambda part: np.vstack([part.select(["known", "base", "model"]).to_pandas().to_numpy(float), np.zeros(3)])
     frequent = docs.sparkSession.sparkContext.broadcast(
-        (places, np.array([*links, -1], np.int64), np.array([*links.values(), -1], np.int64), values))
-
-    def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, links, link_places, values = frequent.value  # place -1: the row of zeros
-        links = pd.Index(links)
-        for frame in (frame.iloc[at:at + TEXTS] for frame in frames for at in range(0, len(frame), TEXTS)):
-            texts = [words_of(text) for text in frame["text"]]
-            sizes = np.array([len(words) for words in texts])
+        ((words["word"].combine_chunks(), values_of(words)), (numbers, values_of(links))))
+
+    def look_up(values: pa.Array, keys: pa.Array, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scores of words or links, zeros for those that are not frequent, and which these are."""
+        at = pc.fill_null(pc.index_in(values, keys), len(keys)).to_numpy(zero_copy_only=False)
+        return scores.take(at, axis=0), np.flatnonzero(at == len(keys))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent_words, frequent_links = frequent.value
+        for batch in (batch.slice(at, LOOKED_UP) for batch in batches for at in range(0, batch.num_rows, LOOKED_UP)):
+            texts = [words_of(text) for text in batch.column("text").to_pylist()]
+            ends = np.cumsum([len(words) for words in texts])
+            sizes = np.diff(ends, prepend=0)
             words = list(chain.from_iterable(texts))
-            numbers = links_of(words)
-            word_at = np.fromiter(map(places.get, words, repeat(-1)), np.int64, len(words))
-            link_at = link_places.take(links.get_indexer(numbers))
-            sums = np.add.reduceat(values.take(word_at, axis=0) + values.take(link_at, axis=0), np.cumsum(sizes) - sizes)
-            rest: list[list[bytes]] = [[] for _ in texts]
-            text_of = np.repeat(np.arange(len(texts)), sizes)
-            for i in np.flatnonzero(word_at < 0):
-                rest[text_of[i]].append(words[i])
-            for i in np.flatnonzero(link_at < 0):
-                rest[text_of[i]].append(link_bytes(int(numbers[i])))
-            yield frame[["row", "doc_id", "held_out"]].assign(
-                n_tokens=sizes, n_bytes=[len((text or "").encode()) + 1 for text in frame["text"]],
-                known=np.rint(sums[:, 0]).astype(int), base=sums[:, 1], model=sums[:, 2], rest=rest)
+            links, words = links_of(words), pa.array(words, pa.binary())
+            word_scores, rare_words = look_up(words, *frequent_words)
+            link_scores, rare_links = look_up(pa.array(links), *frequent_links)
+            sums = np.add.reduceat(word_scores + link_scores, ends - sizes)
+            rest = pa.concat_arrays([words.take(pa.array(rare_words)),
+                                     pa.array(map(link_bytes, links[rare_links].tolist()), pa.binary())])
+            places = np.concatenate([rare_words, rare_links])
+            order = np.argsort(places, kind="stable")
+            offsets = np.searchsorted(places[order], np.append(0, ends)).astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                **{name: batch.column(name) for name in ("row", "doc_id", "held_out")}, "n_tokens": sizes,
+                "n_bytes": pc.add(pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64()), 1),
+                "known": np.rint(sums[:, 0]).astype(np.int64), "base": sums[:, 1], "model": sums[:, 2],
+                "rest": pa.ListArray.from_arrays(pa.array(offsets), rest.take(pa.array(order)))})
 
     # Once written, a row keeps its number.
-    sums = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(
+    sums = stored(docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
         add_up, "row long, doc_id " + docs.schema["doc_id"].dataType.simpleString() + ", held_out boolean, n_tokens long, "
         "n_bytes long, known long, base double, model double, rest array<binary>"), "text-sums")
     others = (sums.select("row", F.explode("rest").alias("word"))

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,21 @@ def test_links_are_numbers_that_keep_all_letters():
     assert [mixing.link_number(link) for link in slow] == numbers
 
 
+@pytest.mark.parametrize("most", [1, mixing.COUNTED_WORDS])
+def test_word_counts_however_many_a_task_may_hold(documents, monkeypatch, most):
+    monkeypatch.setattr(mixing, "COUNTED_WORDS", most)
+    docs = documents(["b a b", "a c", "c"] * 4).coalesce(1).withColumn("held_out", F.col("doc_id") % 2 == 1)
+    rows = {bytes(row["word"]): (row["count"], row["uses"]) for row in mixing.word_counts(docs).collect()}
+    assert {word: rows[word] for word in (b"a", b"b", b"c", b"", b"b a", b"c  ")} == {
+        b"a": (4, 8), b"b": (4, 8), b"c": (4, 8), b"": (6, 12), b"b a": (2, 4), b"c  ": (4, 8)}
+
+
+def test_tallies_add_up_in_order_of_first_use():
+    tallies = [pa.table({"word": [b"b", b"a"], "uses": [1, 2]}), pa.table({"word": [b"c", b"b"], "uses": [3, 4]})]
+    assert mixing.added_up(tallies).to_pylist() == [
+        {"word": b"b", "uses": 5}, {"word": b"a", "uses": 2}, {"word": b"c", "uses": 3}]
+
+
 def test_no_training_texts_and_no_texts(documents):
     check(documents(["a", "b"]), F.lit(True))
     assert mixing.score_texts(documents(["a"]).limit(0), F.lit(True)).count() == 0
